@@ -48,14 +48,37 @@ def normalize(rows, digits=6):
     return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
 
 
-def assert_same(spark_df, con, sql, digits=6, columns=None):
+def _sort_key(row):
+    out = []
+    for v in row:
+        if isinstance(v, float):
+            out.append(("f", "" if v != v else f"{round(v, 3):.3f}"))
+        else:
+            out.append((type(v).__name__, str(v)))
+    return tuple(out)
+
+
+def _close(a, b, tol):
+    if isinstance(a, float) and isinstance(b, float):
+        if a != a or b != b:
+            return a != a and b != b
+        return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
+    return a == b
+
+
+def assert_same(spark_df, con, sql, digits=9, columns=None, tol=1e-6):
+    """Spark rows equal the SQL rows as multisets; floats agree within ``tol``."""
     cols = columns or spark_df.columns
-    got = normalize([tuple(r) for r in spark_df.select(*cols).collect()], digits)
-    rel = con.sql(sql)
-    want = normalize(rel.fetchall(), digits)
-    if got != want:
-        missing = list((want - got).elements())[:5]
-        extra = list((got - want).elements())[:5]
+    got = sorted((tuple(_norm(v, digits) for v in r) for r in spark_df.select(*cols).collect()),
+                 key=_sort_key)
+    want = sorted((tuple(_norm(v, digits) for v in r) for r in con.sql(sql).fetchall()),
+                  key=_sort_key)
+    bad = [(g, w) for g, w in zip(got, want)
+           if len(g) != len(w) or not all(_close(x, y, tol) for x, y in zip(g, w))]
+    if len(got) != len(want) or bad:
+        g, w = Counter(got), Counter(want)
         raise AssertionError(
-            f"rows differ: spark={sum(got.values())} sql={sum(want.values())}\n"
-            f"missing from spark: {missing}\nextra in spark: {extra}")
+            f"rows differ: spark={len(got)} sql={len(want)}\n"
+            f"first mismatches: {bad[:3]}\n"
+            f"missing from spark: {list((w - g).elements())[:5]}\n"
+            f"extra in spark: {list((g - w).elements())[:5]}")
