@@ -10,6 +10,7 @@ from gridpulse.functions import (DEFAULT_RULES, FACTORS, RiskRules, factor_condi
 from gridpulse.operators import timeseries as ts
 from gridpulse.operators.forecast import forecast_table
 from gridpulse.plans.models import MODELS_CTE, build_models, run_models
+from gridpulse.plans.weather import WEATHER_ENRICH_SQL, run_enrich
 from gridpulse.schemas import FORECAST_COLUMNS, METRICS
 from gridpulse.session import run_dir
 from gridpulse.sources.tables import TableStore
@@ -74,8 +75,6 @@ def observed_weather_forecast(spark: SparkSession, data_dir: str, horizon: int =
     In order: enrich outage records from the observations, build and check the
     models over that weather, then forecast and replace the forecast table.
     """
-    from gridpulse.plans.weather import run_enrich
-
     store = TableStore(spark, run_dir(spark, "observed-forecast"))
     enriched = run_enrich(spark, data_dir, store)
     joined = run_models(spark, data_dir, store, weather=enriched)
@@ -345,3 +344,8 @@ pairs AS (
 SELECT county, day, metric, count(*) AS hours, avg(abs(truth - fc)) AS mae
 FROM pairs WHERE truth IS NOT NULL AND fc IS NOT NULL GROUP BY ALL
 """
+
+# The forecast over weather enriched from the observation grid.
+OBSERVED_WEATHER_FORECAST_SQL = "WITH " + HOURLY_CTE.replace(
+    "  FROM outage_weather\n", "  FROM (\n" + WEATHER_ENRICH_SQL + ")\n", 1) + \
+    "\nSELECT * FROM county_weather_forecasts"

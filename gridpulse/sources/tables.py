@@ -63,9 +63,16 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(path)
 
-    def publish(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as the next version of ``name``; it becomes current on commit."""
+    def publish(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
+                epoch: int | None = None) -> str:
+        """Write ``df`` as the next version of ``name``; it becomes current on commit.
+
+        ``epoch`` (a stream batch id) is recorded in the version name, so a
+        replayed batch can see that its result is already committed.
+        """
         version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        if epoch is not None:
+            version += f"-e{epoch:012d}"
         path = os.path.join(self.root, name, version)
         writer = df.write.mode("errorifexists")
         if partition_by:
@@ -73,6 +80,54 @@ class TableStore:
         writer.parquet(path)
         return path
 
+    def current_epoch(self, name: str) -> int:
+        """Stream batch id recorded with the current version of ``name``, or -1."""
+        path = self.current(name)
+        if path is None or "-e" not in path.rsplit("/", 1)[-1]:
+            return -1
+        return int(path.rsplit("-e", 1)[-1])
+
+    # --- append-only logs: one committed part per stream batch -------------------
+
+    def _log_parts(self, name: str) -> dict[int, str]:
+        """Committed part of each stream batch in the log ``name`` (first one wins)."""
+        jpath, fs = self._fs(os.path.join(self.root, name))
+        parts: dict[int, str] = {}
+        if not fs.exists(jpath):
+            return parts
+        for status in sorted(fs.listStatus(jpath), key=lambda st: st.getPath().getName()):
+            child = status.getPath()
+            if not (status.isDirectory() and child.getName().startswith("e")):
+                continue
+            marker, _ = self._fs(child.toString() + "/" + _MARKER)
+            if fs.exists(marker):
+                parts.setdefault(int(child.getName()[1:13]), child.toString())
+        return parts
+
+    def append(self, df: DataFrame, name: str, epoch: int,
+               partition_by: list[str] | None = None) -> bool:
+        """Add ``df`` as the part of ``name`` for stream batch ``epoch``.
+
+        Each attempt writes its own folder; readers take one committed part per
+        batch, so replaying a batch never adds its rows twice and a failed
+        attempt is simply ignored.  Returns False when the part was already there.
+        """
+        if epoch in self._log_parts(name):
+            return False
+        path = os.path.join(self.root, name, f"e{epoch:012d}-{uuid.uuid4().hex[:8]}")
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        return True
+
+    def read_log(self, name: str, schema: T.StructType) -> DataFrame:
+        """All committed parts of the log ``name`` (empty when there are none)."""
+        parts = sorted(self._log_parts(name).values())
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*parts)
+
     def create_if_absent(self, name: str, schema: T.StructType) -> str:
         """Create an empty version of ``name`` with ``schema`` unless one exists."""
         path = self.current(name)

@@ -24,8 +24,7 @@ def test_odd_matches_sql(spark, odd, query, sql):
 
 
 def test_observed_weather_forecast_uses_enriched_weather(spark, small):
-    sql = forecast.COUNTY_RISK_FORECAST_SQL.replace(
-        "FROM outage_weather\n", "FROM (" + weather.WEATHER_ENRICH_SQL + ")\n", 1)
+    sql = forecast.OBSERVED_WEATHER_FORECAST_SQL
     assert sql != forecast.COUNTY_RISK_FORECAST_SQL
     assert_same(forecast.observed_weather_forecast(spark, small), duck(small), sql)
 
