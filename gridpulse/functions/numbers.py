@@ -25,8 +25,11 @@ def is_decimal_text(raw) -> Column:
 
 
 def coerce_count(raw) -> Column:
-    """Read a count sent as text: truncate toward zero; bad, huge or missing gives 0."""
-    exact = decimal_text(raw).try_cast("decimal(38,9)")
-    as_double = decimal_text(raw).try_cast("double")
-    whole = F.coalesce(exact.try_cast("bigint"), as_double.try_cast("bigint"))
+    """Read a count sent as text: truncate toward zero; bad, huge or missing gives 0.
+
+    The pattern is matched once; the matched text is read exactly as a decimal
+    (scale 18, so a fraction just under 1 cannot round up) and truncated.
+    """
+    number = F.regexp_extract(as_col(raw), DECIMAL_TEXT, 1)  # '' when it does not match
+    whole = number.try_cast("decimal(38,18)").try_cast("bigint")
     return F.coalesce(whole, F.lit(0).cast("bigint"))

@@ -6,9 +6,9 @@ rows, is refused (quarantined) for that poll.  A record's state is its valid
 row of the highest poll number.
 
 Plan shape: keyed rows are hash-partitioned by ``objectid`` once.  The
-per-poll distinct step, the per-(objectid, poll) version count and the
-latest-state reduction all require a clustering that this partitioning
-already satisfies, so the whole chain runs with a single shuffle.  A key
+per-(objectid, poll) consistency check and the latest-state reduction both
+require a clustering that this partitioning already satisfies, so the whole
+chain runs with a single shuffle.  A key
 holds at most one row per poll (plus page repeats), so no key can grow a hot
 partition beyond the number of polls; NULL keys are split off before the
 shuffle and counted per poll instead.
@@ -27,28 +27,27 @@ _VALUE_COLUMNS = [c for c in STATE_COLUMNS if c != "objectid"]
 def poll_versions(cleaned: DataFrame, with_source: bool = False) -> DataFrame:
     """One row per (objectid, poll_id) among rows with a key.
 
-    ``n_versions`` is the number of distinct cleaned rows the key has in that
-    poll and ``s`` the smallest of them as a struct of the state columns
-    (plus ``coord_code`` when ``with_source``).  A key is valid in a poll
-    exactly when ``n_versions == 1``.
+    ``consistent`` is true when every cleaned row of the key in that poll is
+    identical (the smallest and the largest row are equal), i.e. the key is
+    valid in that poll; ``s`` is the smallest row as a struct of the state
+    columns.  With ``with_source``, ``coord_code`` carries the smallest
+    coordinate-source code of the key's rows (not part of the identity).
     """
     keyed = cleaned.where(F.col("objectid").isNotNull()).repartition("objectid")
-    cols = ["poll_id", *STATE_COLUMNS]
+    row = F.struct(*_VALUE_COLUMNS)
+    aggs = [F.min(row).alias("s"), F.max(row).alias("_hi")]
     if with_source:
-        distinct = keyed.groupBy(*cols).agg(F.min("coord_code").alias("coord_code"))
-        payload = [*_VALUE_COLUMNS, "coord_code"]
-    else:
-        distinct = keyed.select(*cols).dropDuplicates()
-        payload = _VALUE_COLUMNS
-    return (distinct.groupBy("objectid", "poll_id")
-            .agg(F.count(F.lit(1)).alias("n_versions"),
-                 F.min(F.struct(*payload)).alias("s")))
+        aggs.append(F.min("coord_code").alias("coord_code"))
+    return (keyed.groupBy("objectid", "poll_id").agg(*aggs)
+            .withColumn("consistent", F.col("s").eqNullSafe(F.col("_hi")))
+            .drop("_hi"))
 
 
 def valid_rows(versions: DataFrame) -> DataFrame:
     """The accepted row of each key in each poll: poll_id plus the state columns."""
-    return (versions.where(F.col("n_versions") == 1)
-            .select("poll_id", "objectid", "s.*"))
+    extra = ["coord_code"] if "coord_code" in versions.columns else []
+    return (versions.where(F.col("consistent"))
+            .select("poll_id", "objectid", "s.*", *extra))
 
 
 def latest_state(valid: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -64,6 +63,8 @@ def refused_counts(cleaned: DataFrame, versions: DataFrame) -> DataFrame:
 
     ``null_key``: distinct cleaned rows without a key (keys = 0).
     ``conflicting_key``: distinct cleaned rows of keys with several versions.
+    Conflicts are rare, so only their rows are revisited to count versions;
+    adaptive execution broadcasts the conflicting keys when they are few.
     """
     null_key = (cleaned.where(F.col("objectid").isNull())
                 .select("poll_id", *STATE_COLUMNS).dropDuplicates()
@@ -71,15 +72,16 @@ def refused_counts(cleaned: DataFrame, versions: DataFrame) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("row_count"))
                 .select("poll_id", F.lit("null_key").alias("reason"), "row_count",
                         F.lit(0).cast("bigint").alias("keys")))
-    conflicting = (versions.where(F.col("n_versions") > 1)
+    conflicts = refused_keys(versions)
+    conflicting = (cleaned.join(conflicts, ["poll_id", "objectid"], "left_semi")
+                   .select("poll_id", *STATE_COLUMNS).dropDuplicates()
                    .groupBy("poll_id")
-                   .agg(F.sum("n_versions").cast("bigint").alias("row_count"),
-                        F.count(F.lit(1)).alias("keys"))
+                   .agg(F.count(F.lit(1)).alias("row_count"),
+                        F.count_distinct("objectid").alias("keys"))
                    .select("poll_id", F.lit("conflicting_key").alias("reason"), "row_count", "keys"))
     return null_key.unionByName(conflicting)
 
 
 def refused_keys(versions: DataFrame) -> DataFrame:
-    """Keys refused for carrying several versions: poll_id, objectid, n_versions."""
-    return (versions.where(F.col("n_versions") > 1)
-            .select("poll_id", "objectid", "n_versions"))
+    """Keys refused for carrying several versions in a poll: poll_id, objectid."""
+    return versions.where(~F.col("consistent")).select("poll_id", "objectid")
