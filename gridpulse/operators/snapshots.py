@@ -33,7 +33,7 @@ def poll_versions(cleaned: DataFrame, with_source: bool = False) -> DataFrame:
     columns.  With ``with_source``, ``coord_code`` carries the smallest
     coordinate-source code of the key's rows (not part of the identity).
     """
-    keyed = cleaned.where(F.col("objectid").isNotNull()).repartition("objectid")
+    keyed = keyed_rows(cleaned)
     row = F.struct(*_VALUE_COLUMNS)
     aggs = [F.min(row).alias("s"), F.max(row).alias("_hi")]
     if with_source:
@@ -58,13 +58,19 @@ def latest_state(valid: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
             .select("objectid", "s.*"))
 
 
-def refused_counts(cleaned: DataFrame, versions: DataFrame) -> DataFrame:
+def keyed_rows(cleaned: DataFrame) -> DataFrame:
+    """Rows with a key, hash-partitioned by it (the one shuffle of the snapshot rules)."""
+    return cleaned.where(F.col("objectid").isNotNull()).repartition("objectid")
+
+
+def refused_counts(cleaned: DataFrame) -> DataFrame:
     """Refused rows per poll and reason: poll_id, reason, row_count, keys.
 
     ``null_key``: distinct cleaned rows without a key (keys = 0).
     ``conflicting_key``: distinct cleaned rows of keys with several versions.
-    Conflicts are rare, so only their rows are revisited to count versions;
-    adaptive execution broadcasts the conflicting keys when they are few.
+    Versions are counted inside the key partitioning, so this adds no
+    shuffle of the rows beyond the one the snapshot rules already need
+    (and shares it when both run in one plan).
     """
     null_key = (cleaned.where(F.col("objectid").isNull())
                 .select("poll_id", *STATE_COLUMNS).dropDuplicates()
@@ -72,12 +78,12 @@ def refused_counts(cleaned: DataFrame, versions: DataFrame) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("row_count"))
                 .select("poll_id", F.lit("null_key").alias("reason"), "row_count",
                         F.lit(0).cast("bigint").alias("keys")))
-    conflicts = refused_keys(versions)
-    conflicting = (cleaned.join(conflicts, ["poll_id", "objectid"], "left_semi")
-                   .select("poll_id", *STATE_COLUMNS).dropDuplicates()
+    per_key = (keyed_rows(cleaned).select("poll_id", *STATE_COLUMNS).dropDuplicates()
+               .groupBy("objectid", "poll_id").agg(F.count(F.lit(1)).alias("n")))
+    conflicting = (per_key.where(F.col("n") > 1)
                    .groupBy("poll_id")
-                   .agg(F.count(F.lit(1)).alias("row_count"),
-                        F.count_distinct("objectid").alias("keys"))
+                   .agg(F.sum("n").cast("bigint").alias("row_count"),
+                        F.count(F.lit(1)).alias("keys"))
                    .select("poll_id", F.lit("conflicting_key").alias("reason"), "row_count", "keys"))
     return null_key.unionByName(conflicting)
 

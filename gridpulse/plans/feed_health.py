@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridpulse.functions import instant_to_utc, is_decimal_text, poll_slot_start
 from gridpulse.operators.cleaning import coord_source_label
 from gridpulse.operators.snapshots import latest_state, valid_rows
+from gridpulse.operators.sizing import broadcast_if_small
 from gridpulse.plans import inputs
 from gridpulse.plans.ingest import FEED_CLEAN_CTE, OUTAGE_DATA_CTE, feed_versions, outage_table
 
@@ -35,8 +36,8 @@ def coordinate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def timestamp_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records with impossible or implausible start or restore times, one row per reason."""
     t = outage_table(spark, data_dir)
-    landed = (inputs.feed(spark, data_dir).groupBy("poll_id")
-              .agg(instant_to_utc(F.min("polled_at")).alias("landed")))
+    landed = broadcast_if_small(inputs.feed(spark, data_dir).groupBy("poll_id")
+                                .agg(instant_to_utc(F.min("polled_at")).alias("landed")))
     j = t.join(landed, t["last_poll_id"] == landed["poll_id"], "left")
     reasons = F.array_compact(F.array(
         F.when(F.col("start_time") < F.expr("TIMESTAMP_NTZ'2000-01-01 00:00:00'"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridpulse.operators.sizing import broadcast_if_small
 from gridpulse.plans import inputs
 from gridpulse.plans.ingest import FEED_VALID_CTE, OUTAGE_DATA_CTE, outage_table, valid_feed_rows
 from gridpulse.schemas import STATE_COLUMNS
@@ -120,35 +121,51 @@ def statewide_customers_timeline(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def landed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct landed poll numbers, each with the next lower landed poll.
+    """Distinct landed poll numbers with the next lower and next higher landed poll.
 
     The list holds one row per poll; polls come from a fixed calendar
     (96 a day), so ordering it in one window is bounded by the span's length,
     not by the data volume.
     """
     polls = inputs.feed(spark, data_dir).select("poll_id").distinct()
-    return polls.withColumn("prev_poll", F.lag("poll_id").over(Window.orderBy("poll_id")))
+    w = Window.orderBy("poll_id")
+    return polls.select("poll_id", F.lag("poll_id").over(w).alias("prev_poll"),
+                        F.lead("poll_id").over(w).alias("next_poll"))
 
 
 def poll_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed poll (but the first), records added, dropped, changed and
-    unchanged against the previous landed poll."""
-    polls = landed_polls(spark, data_dir)
+    unchanged against the previous landed poll.
+
+    No snapshot is joined to the next one.  The accepted rows are already
+    partitioned by record, so a per-record window gives each row the
+    record's previous and next poll; comparing those with the poll's
+    neighbours in the landed list tells whether the record was present in
+    the previous landed poll (changed or unchanged, else added) and whether it
+    is present in the next one (else it is dropped there).
+    """
+    polls = broadcast_if_small(landed_polls(spark, data_dir))
     rows = valid_feed_rows(spark, data_dir)
-    payload = F.struct(*[c for c in STATE_COLUMNS if c != "objectid"])
-    cur = rows.select("poll_id", "objectid", payload.alias("cur"))
-    # Each row also speaks for the next landed poll, as its "previous" state.
-    nxt = polls.where(F.col("prev_poll").isNotNull()).select(
-        F.col("prev_poll").alias("poll_id"), F.col("poll_id").alias("next_poll"))
-    prev = (rows.join(nxt, "poll_id")
-            .select(F.col("next_poll").alias("poll_id"), "objectid", payload.alias("prev")))
-    both = cur.join(prev, ["poll_id", "objectid"], "full_outer")
-    counts = both.groupBy("poll_id").agg(
-        F.count_if(F.col("prev").isNull()).alias("added"),
-        F.count_if(F.col("cur").isNull()).alias("dropped"),
-        F.count_if(F.col("cur").isNotNull() & F.col("prev").isNotNull()
-                   & ~F.col("cur").eqNullSafe(F.col("prev"))).alias("changed"),
-        F.count_if(F.col("cur").eqNullSafe(F.col("prev"))).alias("unchanged"))
+    state = F.struct(*[c for c in STATE_COLUMNS if c != "objectid"])
+    w = Window.partitionBy("objectid").orderBy("poll_id")
+    seq = rows.select("objectid", "poll_id", state.alias("s"),
+                      F.lag("poll_id").over(w).alias("rec_prev"),
+                      F.lag(state).over(w).alias("prev_s"),
+                      F.lead("poll_id").over(w).alias("rec_next"))
+    seq = seq.join(polls, "poll_id")
+    kept = F.col("rec_prev").eqNullSafe(F.col("prev_poll")) & F.col("prev_poll").isNotNull()
+    here = seq.where(F.col("prev_poll").isNotNull()).select(
+        "poll_id",
+        F.when(~kept, 1).otherwise(0).alias("added"),
+        F.lit(0).alias("dropped"),
+        F.when(kept & ~F.col("s").eqNullSafe(F.col("prev_s")), 1).otherwise(0).alias("changed"),
+        F.when(kept & F.col("s").eqNullSafe(F.col("prev_s")), 1).otherwise(0).alias("unchanged"))
+    gone = seq.where(F.col("next_poll").isNotNull()
+                     & ~F.col("rec_next").eqNullSafe(F.col("next_poll"))).select(
+        F.col("next_poll").alias("poll_id"), F.lit(0).alias("added"), F.lit(1).alias("dropped"),
+        F.lit(0).alias("changed"), F.lit(0).alias("unchanged"))
+    counts = here.unionByName(gone).groupBy("poll_id").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("added", "dropped", "changed", "unchanged")])
     zero = F.lit(0).cast("bigint")
     return (polls.where(F.col("prev_poll").isNotNull()).select("poll_id")
             .join(counts, "poll_id", "left")

@@ -77,7 +77,7 @@ class IngestJob:
             # Stage: the cleaned batch of this run, replacing the previous one.
             self.store.publish(batch.select(*_STAGE_SCHEMA.fieldNames()), STAGE)
             stage = self.store.read(STAGE, _STAGE_SCHEMA)
-            refused = refused_counts(cleaned, versions)
+            refused = refused_counts(cleaned)
             self.store.publish(self.store.read(QUARANTINE, _QUARANTINE_SCHEMA)
                                .unionByName(refused), QUARANTINE)
             # Upsert: newest poll per key wins; the publish is the commit point.
@@ -121,7 +121,7 @@ def outage_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows the ingest refused, per poll and reason (null_key, conflicting_key)."""
     cleaned = clean_features(inputs.feed(spark, data_dir))
-    return refused_counts(cleaned, poll_versions(cleaned))
+    return refused_counts(cleaned)
 
 
 def _latest_poll(feed_rows: DataFrame) -> DataFrame:

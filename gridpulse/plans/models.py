@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,14 +43,19 @@ def run_models(spark: SparkSession, data_dir: str, store: TableStore,
     joined table in full, then run the checks against what was built and keep
     their verdicts and failing rows.  Checks never withhold the data."""
     m = build_models(spark, data_dir, weather)
-    m.stg_o.createOrReplaceTempView("stg_outage_data")
-    m.stg_w.createOrReplaceTempView("stg_weather_data")
-    store.publish(m.joined, JOINED)
-    joined = store.read(JOINED)
-    verdicts = checks.incident_id_checks(m.stg_o, m.stg_w, joined)
-    store.publish(verdicts, CHECKS)
-    store.publish(checks.not_null_failures(joined, "incident_id"), "failures_not_null_joined")
-    store.publish(checks.unique_failures(m.stg_o, "incident_id"), "failures_unique_stg_outage")
+    # The outage side feeds the join and two checks: compute it once per run.
+    stg_o = m.stg_o.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stg_o.createOrReplaceTempView("stg_outage_data")
+        m.stg_w.createOrReplaceTempView("stg_weather_data")
+        store.publish(join_outage_weather(stg_o, m.stg_w), JOINED)
+        joined = store.read(JOINED)
+        verdicts = checks.incident_id_checks(stg_o, m.stg_w, joined)
+        store.publish(verdicts, CHECKS)
+        store.publish(checks.not_null_failures(joined, "incident_id"), "failures_not_null_joined")
+        store.publish(checks.unique_failures(stg_o, "incident_id"), "failures_unique_stg_outage")
+    finally:
+        stg_o.unpersist()
     return joined
 
 

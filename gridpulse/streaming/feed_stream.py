@@ -64,7 +64,7 @@ class FeedStreamJob:
             versions = poll_versions(cleaned)
             batch = latest_state(valid_rows(versions))
             if store.current_epoch(TARGET) < epoch_id:
-                store.append(refused_counts(cleaned, versions), QUARANTINE_LOG, epoch_id)
+                store.append(refused_counts(cleaned), QUARANTINE_LOG, epoch_id)
                 merged = upsert_by_version(store.read(TARGET, OUTAGE_TABLE), batch)
                 store.publish(merged.select(*OUTAGE_TABLE.fieldNames()), TARGET, epoch=epoch_id)
             target = store.read(TARGET, OUTAGE_TABLE)

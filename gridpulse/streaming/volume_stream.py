@@ -65,7 +65,7 @@ class FeedVolumeJob:
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             cleaned = clean_features(rows)
-            refused = (refused_counts(cleaned, poll_versions(cleaned)).groupBy("poll_id")
+            refused = (refused_counts(cleaned).groupBy("poll_id")
                        .agg(F.sum("row_count").alias("refused")))
             per_poll = (rows.groupBy("poll_id").agg(F.count(F.lit(1)).alias("row_count"))
                         .join(refused, "poll_id", "left")
