@@ -30,16 +30,19 @@ def join_outage_weather(stg_o: DataFrame, stg_w: DataFrame) -> DataFrame:
 
     Many-to-many: an outage row pairs with every weather row of its incident;
     rows without a partner (or without an incident id) appear once with NULL
-    metrics.  Outage rows with a NULL id are routed around the join, so a
-    large share of NULL ids cannot pile up in one shuffle partition.  The
-    weather side grows with the outages and is not broadcast by force;
-    adaptive execution chooses the strategy and splits skewed partitions.
+    metrics.  An outage row with a NULL id gets a surrogate join key (a hash
+    of the row) flagged so it can never match: NULL ids then spread over the
+    shuffle like any other key instead of piling into one partition, however
+    many there are.  The weather side grows with the outages and is not
+    broadcast by force; the planner and adaptive execution choose the
+    strategy from measured sizes and split skewed partitions.
     """
-    null_metrics = [F.lit(None).cast("double").alias(m) for m in METRICS]
     outage_cols = [c for c in JOINED_COLUMNS if c not in METRICS]
-    no_id = stg_o.where(F.col("incident_id").isNull()).select(*outage_cols, *null_metrics)
-    weather = stg_w.where(F.col("incident_id").isNotNull()).select("incident_id", *METRICS)
-    with_id = (stg_o.where(F.col("incident_id").isNotNull()).select(*outage_cols)
-               .join(weather, "incident_id", "left")
-               .select(*JOINED_COLUMNS))
-    return with_id.unionByName(no_id)
+    missing = F.col("incident_id").isNull()
+    surrogate = F.xxhash64(*[F.col(c) for c in outage_cols]).cast("string")
+    outages = stg_o.select(*outage_cols,
+                           F.when(missing, surrogate).otherwise(F.col("incident_id")).alias("_key"),
+                           missing.alias("_surrogate"))
+    weather = stg_w.where(F.col("incident_id").isNotNull()).select(
+        F.col("incident_id").alias("_key"), F.lit(False).alias("_surrogate"), *METRICS)
+    return outages.join(weather, ["_key", "_surrogate"], "left").select(*JOINED_COLUMNS)

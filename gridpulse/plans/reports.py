@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridpulse.functions import cell_index, floor_hour, hours_between
-from gridpulse.operators.models import unplanned
 from gridpulse.plans import inputs
 from gridpulse.plans.ingest import OUTAGE_DATA_CTE, outage_table
 

@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,7 +26,7 @@ from gridpulse.operators.cleaning import clean_features
 from gridpulse.operators.snapshots import latest_state, poll_versions, valid_rows
 from gridpulse.operators.upsert import upsert_by_version
 from gridpulse.plans.ingest import TARGET
-from gridpulse.schemas import FEED_PAGES, OUTAGE_TABLE, STATE_COLUMNS
+from gridpulse.schemas import FEED_PAGES, OUTAGE_TABLE
 from gridpulse.sources.pages import file_rejects, page_features
 from gridpulse.sources.tables import TableStore
 from gridpulse.streaming.common import read_landed, start

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridpulse.functions import floor_hour, poll_slot_start
 from gridpulse.operators.cleaning import clean_features
-from gridpulse.operators.snapshots import poll_versions, refused_counts
+from gridpulse.operators.snapshots import refused_counts
 from gridpulse.plans.ingest import FEED_QUARANTINE_SQL
 from gridpulse.schemas import OUTAGE_FEED
 from gridpulse.sources.tables import TableStore

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from gridpulse.plans import feed_health, history, reports
 from tests.oracle import assert_same, duck
@@ -14,6 +13,7 @@ CASES = [
     (history.statewide_customers_timeline, history.STATEWIDE_TIMELINE_SQL),
     (history.poll_changes, history.POLL_CHANGES_SQL),
     (history.stale_open_outages, history.STALE_OPEN_OUTAGES_SQL),
+    (history.restore_estimate_accuracy, history.RESTORE_ESTIMATE_ACCURACY_SQL),
     (reports.county_outage_summary, reports.COUNTY_OUTAGE_SUMMARY_SQL),
     (reports.utility_summary, reports.UTILITY_SUMMARY_SQL),
     (reports.cause_breakdown, reports.CAUSE_BREAKDOWN_SQL),
