@@ -40,7 +40,7 @@ def hourly_first(rows: DataFrame, time_col: str = "ds") -> DataFrame:
 
 
 def _spans(first: DataFrame) -> DataFrame:
-    """Each sparse row with the number of hours until the county's next sparse row."""
+    """Each sparse row with ``_next``, the county's next sparse hour (NULL for the last)."""
     w = Window.partitionBy("county").orderBy("ds")
     nxt = F.lead("ds").over(w)
     return first.withColumn("_next", nxt)

@@ -68,26 +68,26 @@ class IngestJob:
         self.create_tables()
         applied = self.store.read(APPLIED, _APPLIED_SCHEMA)
         new_rows = feed_rows.join(applied, "poll_id", "left_anti")
-        cleaned = clean_features(new_rows)
-        versions = poll_versions(cleaned).persist(StorageLevel.MEMORY_AND_DISK)
+        # The cleaned batch feeds the staging table, the refusal log, the upsert
+        # and the applied-poll list: clean it once per run.
+        cleaned = clean_features(new_rows).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            batch = valid_rows(versions)
+            batch = valid_rows(poll_versions(cleaned))
             if batch.isEmpty():
                 return False
             # Stage: the cleaned batch of this run, replacing the previous one.
             self.store.publish(batch.select(*_STAGE_SCHEMA.fieldNames()), STAGE)
             stage = self.store.read(STAGE, _STAGE_SCHEMA)
-            refused = refused_counts(cleaned)
             self.store.publish(self.store.read(QUARANTINE, _QUARANTINE_SCHEMA)
-                               .unionByName(refused), QUARANTINE)
+                               .unionByName(refused_counts(cleaned)), QUARANTINE)
             # Upsert: newest poll per key wins; the publish is the commit point.
             merged = upsert_by_version(self.target(), latest_state(stage))
             self.store.publish(merged.select(*OUTAGE_TABLE.fieldNames()), TARGET)
-            polls = new_rows.select("poll_id").distinct()
+            polls = cleaned.select("poll_id").distinct()
             self.store.publish(applied.unionByName(polls).distinct(), APPLIED)
             return True
         finally:
-            versions.unpersist()
+            cleaned.unpersist()
 
 
 # --- batch results computed straight from the feed ---------------------------
