@@ -105,24 +105,29 @@ class TableStore:
         return parts
 
     def append(self, df: DataFrame, name: str, epoch: int,
-               partition_by: list[str] | None = None) -> bool:
+               cluster_by: list[str] | None = None) -> bool:
         """Add ``df`` as the part of ``name`` for stream batch ``epoch``.
 
         Each attempt writes its own folder; readers take one committed part per
         batch, so replaying a batch never adds its rows twice and a failed
-        attempt is simply ignored.  Returns False when the part was already there.
+        attempt is simply ignored.  ``cluster_by`` sorts the rows inside the
+        part, so the Parquet statistics let a filter on those columns skip
+        whole files and row groups.  Returns False when the part was already there.
         """
         if epoch in self._log_parts(name):
             return False
         path = os.path.join(self.root, name, f"e{epoch:012d}-{uuid.uuid4().hex[:8]}")
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        if cluster_by:
+            df = df.sortWithinPartitions(*cluster_by)
+        df.write.mode("errorifexists").parquet(path)
         return True
 
     def read_log(self, name: str, schema: T.StructType) -> DataFrame:
-        """All committed parts of the log ``name`` (empty when there are none)."""
+        """All committed parts of the log ``name`` (empty when there are none).
+
+        Filters on the columns a part was clustered by are pushed into the
+        Parquet reader and skip what cannot match.
+        """
         parts = sorted(self._log_parts(name).values())
         if not parts:
             return self.spark.createDataFrame([], schema)

@@ -6,8 +6,8 @@ their own window; no row is dropped for lateness.  Per batch:
 * per-poll figures (rows, refused rows) go to an append-only log, one part
   per batch id;
 * (window, objectid) pairs not seen before in their window go to a second
-  log, so distinct records are counted exactly without keeping all pairs in
-  memory;
+  log, clustered by hour, so distinct records are counted exactly and a
+  batch reads back only the pairs of the hours it touched;
 * the result rows of the windows the batch touched are recomputed from the
   logs and the table is republished, tagged with the batch id.
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from gridpulse.functions import floor_hour, poll_slot_start
+from gridpulse.functions import floor_hour, poll_slot_start, utc_seconds
 from gridpulse.operators.cleaning import clean_features
 from gridpulse.operators.snapshots import refused_counts
 from gridpulse.plans.ingest import FEED_QUARANTINE_SQL
@@ -38,8 +38,10 @@ RESULT = "feed_volume"
 _POLL_SCHEMA = T.StructType([
     T.StructField("poll_id", T.LongType()), T.StructField("window_start", T.TimestampNTZType()),
     T.StructField("row_count", T.LongType()), T.StructField("refused", T.LongType())])
+# The pair log is clustered by hour, so a batch reads back only its hours.
 _PAIR_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampNTZType()), T.StructField("objectid", T.LongType())])
+    T.StructField("window_start", T.TimestampNTZType()), T.StructField("objectid", T.LongType()),
+    T.StructField("hour_key", T.LongType())])
 RESULT_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampNTZType()), T.StructField("polls", T.LongType()),
     T.StructField("row_count", T.LongType()), T.StructField("records", T.LongType()),
@@ -50,6 +52,11 @@ def window_of(poll_id) -> F.Column:
     return floor_hour(poll_slot_start(poll_id))
 
 
+def hour_key(window_start) -> F.Column:
+    """Hours since 1970 of a window start: the pair log's clustering key."""
+    return F.floor(utc_seconds(window_start) / F.lit(3600)).cast("bigint")
+
+
 class FeedVolumeJob:
     def __init__(self, store: TableStore):
         self.store = store
@@ -73,18 +80,22 @@ class FeedVolumeJob:
                                 "row_count",
                                 F.coalesce("refused", F.lit(0)).cast("bigint").alias("refused")))
             store.append(per_poll, POLL_LOG, epoch_id)
-            touched = per_poll.select("window_start").distinct()
+            touched = per_poll.select("window_start").distinct().persist()
+            # A batch touches a handful of hours: list them to prune the log reads.
+            hours = [r[0] for r in touched.select(hour_key(F.col("window_start"))).collect()]
             pairs = (rows.where(F.col("attributes.OBJECTID").isNotNull())
                      .select(window_of(F.col("poll_id")).alias("window_start"),
-                             F.col("attributes.OBJECTID").alias("objectid")).distinct())
-            seen = store.read_log(PAIR_LOG, _PAIR_SCHEMA).join(touched, "window_start", "left_semi")
-            store.append(pairs.join(seen, ["window_start", "objectid"], "left_anti"),
-                         PAIR_LOG, epoch_id)
-            self._publish(touched, epoch_id)
+                             F.col("attributes.OBJECTID").alias("objectid")).distinct()
+                     .withColumn("hour_key", hour_key(F.col("window_start"))))
+            seen = store.read_log(PAIR_LOG, _PAIR_SCHEMA).where(F.col("hour_key").isin(hours))
+            store.append(pairs.join(seen, ["window_start", "objectid", "hour_key"], "left_anti"),
+                         PAIR_LOG, epoch_id, cluster_by=["hour_key"])
+            self._publish(touched, hours, epoch_id)
+            touched.unpersist()
         finally:
             rows.unpersist()
 
-    def _publish(self, touched: DataFrame, epoch_id: int) -> None:
+    def _publish(self, touched: DataFrame, hours: list[int], epoch_id: int) -> None:
         store = self.store
         polls = (store.read_log(POLL_LOG, _POLL_SCHEMA).join(touched, "window_start", "left_semi")
                  .dropDuplicates(["poll_id"])
@@ -92,7 +103,7 @@ class FeedVolumeJob:
                  .agg(F.count(F.lit(1)).alias("polls"),
                       F.sum("row_count").cast("bigint").alias("row_count"),
                       F.sum("refused").cast("bigint").alias("refused")))
-        records = (store.read_log(PAIR_LOG, _PAIR_SCHEMA).join(touched, "window_start", "left_semi")
+        records = (store.read_log(PAIR_LOG, _PAIR_SCHEMA).where(F.col("hour_key").isin(hours))
                    .groupBy("window_start").agg(F.count(F.lit(1)).alias("records")))
         fresh = (polls.join(records, "window_start", "left")
                  .select("window_start", "polls", "row_count",
