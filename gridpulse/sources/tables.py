@@ -78,7 +78,8 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return path
+        jpath, fs = self._fs(path)
+        return fs.makeQualified(jpath).toString()
 
     def current_epoch(self, name: str) -> int:
         """Stream batch id recorded with the current version of ``name``, or -1."""
