@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from gridpulse.operators.enrich import DEFAULT_ENRICHED_AT, dedup_observations, enrich
 from gridpulse.plans import inputs
-from gridpulse.plans.ingest import OUTAGE_DATA_CTE, outage_table
+from gridpulse.functions import cell_index, floor_hour, poll_slot_start, risk_flag
+from gridpulse.plans.ingest import FEED_VALID_CTE, OUTAGE_DATA_CTE, outage_table, valid_feed_rows
 from gridpulse.schemas import METRICS, WEATHER_OBS
 from gridpulse.session import run_dir
 from gridpulse.sources.feed import table_path
@@ -113,3 +114,57 @@ FROM outage_data o JOIN obs w
  AND w.hour = date_trunc('hour', o.start_time)
 WHERE o.latitude IS NOT NULL AND o.longitude IS NOT NULL AND o.start_time IS NOT NULL
 """
+
+
+def incident_weather_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per incident, the worst observed weather where and while its records were open.
+
+    A record is open at every poll that carries an accepted row for it; the
+    place is that row's 0.1-degree cell and the time the hour of the poll's
+    scheduled slot.  The (incident, cell, hour) triples are made distinct
+    before they meet the observations, so a long-lived record adds one row per
+    hour, not one per poll.  Incidents without any observed cell-hour are
+    left out.  risky_hours counts cell-hours where a risk rule fires.
+    """
+    rows = (valid_feed_rows(spark, data_dir)
+            .where(F.col("incident_id").isNotNull() & F.col("latitude").isNotNull()
+                   & F.col("longitude").isNotNull()))
+    exposure = rows.select(
+        "incident_id", cell_index("latitude").alias("cell_lat"),
+        cell_index("longitude").alias("cell_lon"),
+        floor_hour(poll_slot_start(F.col("poll_id"))).alias("hour")).distinct()
+    records = rows.groupBy("incident_id").agg(F.count_distinct("objectid").alias("records"))
+    seen = exposure.join(clean_observations(spark, data_dir), ["cell_lat", "cell_lon", "hour"])
+    return (seen.groupBy("incident_id").agg(
+        F.count(F.lit(1)).alias("cell_hours"),
+        F.max("windspeed_kph").alias("max_windspeed_kph"),
+        F.max("precip_mm").alias("max_precip_mm"),
+        F.min("temperature_c").alias("min_temperature_c"),
+        F.max("temperature_c").alias("max_temperature_c"),
+        F.count_if(risk_flag()).alias("risky_hours"))
+        .join(records, "incident_id")
+        .select("incident_id", "records", "cell_hours", "max_windspeed_kph", "max_precip_mm",
+                "min_temperature_c", "max_temperature_c", "risky_hours"))
+
+
+INCIDENT_WEATHER_EXPOSURE_SQL = "WITH " + FEED_VALID_CTE + r""",
+obs AS (""" + WEATHER_OBS_DEDUP_SQL + r"""),
+rows AS (SELECT * FROM feed_valid
+         WHERE incident_id IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL),
+exposure AS (
+  SELECT DISTINCT incident_id, CAST(floor(latitude * 10) AS BIGINT) AS cell_lat,
+    CAST(floor(longitude * 10) AS BIGINT) AS cell_lon,
+    date_trunc('hour', TIMESTAMP '2026-02-01 00:00:00' + poll_id * INTERVAL 15 MINUTE) AS hour
+  FROM rows),
+seen AS (SELECT e.incident_id, o.* FROM exposure e JOIN obs o USING (cell_lat, cell_lon, hour))
+SELECT s.incident_id, any_value(r.records) AS records, count(*) AS cell_hours,
+  max(windspeed_kph) AS max_windspeed_kph, max(precip_mm) AS max_precip_mm,
+  min(temperature_c) AS min_temperature_c, max(temperature_c) AS max_temperature_c,
+  count(*) FILTER (WHERE coalesce(windspeed_kph > 35, false) OR coalesce(precip_mm > 0.5, false)
+    OR coalesce(temperature_c < 0 OR temperature_c > 30, false)
+    OR coalesce(humidity_pct < 30 OR humidity_pct > 70, false)
+    OR coalesce(pressure_hpa < 1000 OR pressure_hpa > 1010, false)) AS risky_hours
+FROM seen s JOIN (SELECT incident_id, count(DISTINCT objectid) AS records FROM rows
+                  GROUP BY incident_id) r USING (incident_id)
+GROUP BY s.incident_id
+"""

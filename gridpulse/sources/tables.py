@@ -11,6 +11,7 @@ Old versions are kept; nothing is deleted.
 from __future__ import annotations
 
 import os
+import re
 import time
 import uuid
 
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _MARKER = "_SUCCESS"
+_EPOCH = re.compile(r"-epoch(\d+)$")
 
 
 class TableStore:
@@ -72,7 +74,7 @@ class TableStore:
         """
         version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         if epoch is not None:
-            version += f"-e{epoch:012d}"
+            version += f"-epoch{epoch:012d}"
         path = os.path.join(self.root, name, version)
         writer = df.write.mode("errorifexists")
         if partition_by:
@@ -84,9 +86,8 @@ class TableStore:
     def current_epoch(self, name: str) -> int:
         """Stream batch id recorded with the current version of ``name``, or -1."""
         path = self.current(name)
-        if path is None or "-e" not in path.rsplit("/", 1)[-1]:
-            return -1
-        return int(path.rsplit("-e", 1)[-1])
+        found = _EPOCH.search(path.rsplit("/", 1)[-1]) if path else None
+        return int(found.group(1)) if found else -1
 
     # --- append-only logs: one committed part per stream batch -------------------
 

@@ -38,3 +38,13 @@ def test_append_log_is_replay_safe(spark):
     assert not store.append(rows, "log", 0)                     # the same batch again
     assert store.append(rows.limit(0), "log", 1)
     assert sorted(tuple(r) for r in store.read_log("log", SCHEMA).collect()) == [(1, "a"), (2, "b")]
+
+
+def test_epoch_read_back_for_many_versions(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    empty = spark.createDataFrame([], SCHEMA)
+    for epoch in range(12):
+        store.publish(empty, "t", epoch=epoch)
+        assert store.current_epoch("t") == epoch
+    store.publish(empty, "t")
+    assert store.current_epoch("t") == -1

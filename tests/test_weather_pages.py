@@ -8,6 +8,7 @@ CASES = [
     (weather.weather_obs_quality, weather.WEATHER_OBS_QUALITY_SQL),
     (weather.weather_obs_dedup, weather.WEATHER_OBS_DEDUP_SQL),
     (weather.weather_enrich, weather.WEATHER_ENRICH_SQL),
+    (weather.incident_weather_exposure, weather.INCIDENT_WEATHER_EXPOSURE_SQL),
     (pages.feed_file_rejects, pages.FEED_FILE_REJECTS_SQL),
     (pages.feed_pages_ingest, pages.FEED_PAGES_INGEST_SQL),
 ]
