@@ -1,4 +1,4 @@
-"""Data-quality checks: failing rows, and their reduction to a verdict row."""
+"""Data-quality checks: failing rows, and their reduction to a outcome row."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ def unique_failures(df: DataFrame, column: str) -> DataFrame:
 
 
 def summarize(failures: DataFrame, check_name: str, model: str) -> DataFrame:
-    """One verdict row: check_name, model, failures, should_warn, should_error."""
+    """One outcome row: check_name, model, failures, should_warn, should_error."""
     n = F.count(F.lit(1))
     return failures.agg(n.alias("failures")).select(
         F.lit(check_name).alias("check_name"),
@@ -33,7 +33,7 @@ def summarize(failures: DataFrame, check_name: str, model: str) -> DataFrame:
 
 def incident_id_checks(stg_o: DataFrame, stg_w: DataFrame, joined: DataFrame,
                        column: str = "incident_id") -> DataFrame:
-    """The declared checks on the incident id, one verdict row each."""
+    """The declared checks on the incident id, one outcome row each."""
     return (summarize(not_null_failures(stg_o, column), "not_null", "stg_outage_data")
             .unionByName(summarize(not_null_failures(stg_w, column), "not_null", "stg_weather_data"))
             .unionByName(summarize(not_null_failures(joined, column), "not_null",

@@ -27,10 +27,15 @@ class Models:
     joined: DataFrame    # int_outage_weather_joined
 
 
-def build_models(spark: SparkSession, data_dir: str, weather: DataFrame | None = None) -> Models:
-    """The three model relations over the feed and a weather table
-    (the enrichment service's ``outage_weather`` unless ``weather`` is given)."""
-    outages = outage_table(spark, data_dir)
+def build_models(spark: SparkSession, data_dir: str, weather: DataFrame | None = None,
+                 outages: DataFrame | None = None) -> Models:
+    """The three model relations over the keyed outage table and a weather table.
+
+    ``outages`` is the keyed table as the ingest job publishes it; without it
+    the table is computed from the feed in ``data_dir``.  ``weather`` defaults
+    to the enrichment service's ``outage_weather``.
+    """
+    outages = outage_table(spark, data_dir) if outages is None else outages
     w = inputs.outage_weather(spark, data_dir) if weather is None else weather
     stg_o = stg_outages(outages)
     stg_w = stg_weather(w)
@@ -41,7 +46,7 @@ def run_models(spark: SparkSession, data_dir: str, store: TableStore,
                weather: DataFrame | None = None) -> DataFrame:
     """Build the models into ``store``: publish the staging views, replace the
     joined table in full, then run the checks against what was built and keep
-    their verdicts and failing rows.  Checks never withhold the data."""
+    their outcomes and failing rows.  Checks never withhold the data."""
     m = build_models(spark, data_dir, weather)
     # The outage side feeds the join and two checks: compute it once per run.
     stg_o = m.stg_o.persist(StorageLevel.MEMORY_AND_DISK)
@@ -50,8 +55,8 @@ def run_models(spark: SparkSession, data_dir: str, store: TableStore,
         m.stg_w.createOrReplaceTempView("stg_weather_data")
         store.publish(join_outage_weather(stg_o, m.stg_w), JOINED)
         joined = store.read(JOINED)
-        verdicts = checks.incident_id_checks(stg_o, m.stg_w, joined)
-        store.publish(verdicts, CHECKS)
+        outcomes = checks.incident_id_checks(stg_o, m.stg_w, joined)
+        store.publish(outcomes, CHECKS)
         store.publish(checks.not_null_failures(joined, "incident_id"), "failures_not_null_joined")
         store.publish(checks.unique_failures(stg_o, "incident_id"), "failures_unique_stg_outage")
     finally:
@@ -65,7 +70,7 @@ def outage_weather_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incident_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four incident-id verdicts (not_null x3, unique on the outage view)."""
+    """The four incident-id outcomes (not_null x3, unique on the outage view)."""
     m = build_models(spark, data_dir)
     return checks.incident_id_checks(m.stg_o, m.stg_w, m.joined)
 

@@ -12,13 +12,20 @@ from gridpulse.plans.ingest import OUTAGE_DATA_CTE, outage_table
 RESTORED = "Restored"
 
 
+def _table(spark: SparkSession, data_dir: str, outages: DataFrame | None) -> DataFrame:
+    """The keyed outage table: the one given (e.g. the ingest job's published
+    table), else computed from the feed in ``data_dir``."""
+    return outage_table(spark, data_dir) if outages is None else outages
+
+
 def _is_open():
     return ~F.coalesce(F.col("status") == F.lit(RESTORED), F.lit(False))
 
 
-def county_outage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def county_outage_summary(spark: SparkSession, data_dir: str,
+                          outages: DataFrame | None = None) -> DataFrame:
     """Per county: records, incidents, open records and customers affected."""
-    t = outage_table(spark, data_dir)
+    t = _table(spark, data_dir, outages)
     return t.groupBy("county").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("incident_id").alias("incidents"),
@@ -28,9 +35,10 @@ def county_outage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         .cast("bigint").alias("open_customers"))
 
 
-def utility_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def utility_summary(spark: SparkSession, data_dir: str,
+                    outages: DataFrame | None = None) -> DataFrame:
     """Per utility company: records, incidents, customers, counties, planned records."""
-    t = outage_table(spark, data_dir)
+    t = _table(spark, data_dir, outages)
     return t.groupBy("utility_company").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("incident_id").alias("incidents"),
@@ -39,14 +47,16 @@ def utility_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.coalesce(F.col("outage_type") == "Planned", F.lit(False))).alias("planned"))
 
 
-def cause_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def cause_breakdown(spark: SparkSession, data_dir: str,
+                    outages: DataFrame | None = None) -> DataFrame:
     """Records and customers per (cause, outage type)."""
-    return (outage_table(spark, data_dir).groupBy("cause", "outage_type")
+    return (_table(spark, data_dir, outages).groupBy("cause", "outage_type")
             .agg(F.count(F.lit(1)).alias("records"),
                  F.sum("customers_affected").cast("bigint").alias("customers")))
 
 
-def restore_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def restore_duration_stats(spark: SparkSession, data_dir: str,
+                           outages: DataFrame | None = None) -> DataFrame:
     """Estimated outage duration in hours per county and cause: count, mean,
     exact median and maximum.
 
@@ -55,7 +65,7 @@ def restore_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     window holds distinct durations, not records, so a county holding a third
     of all records does not put all of them in one task.
     """
-    t = outage_table(spark, data_dir)
+    t = _table(spark, data_dir, outages)
     d = (t.where(F.col("start_time").isNotNull() & F.col("end_time").isNotNull()
                  & (F.col("end_time") >= F.col("start_time")))
          .select("county", "cause", hours_between("start_time", "end_time").alias("h")))
@@ -82,9 +92,10 @@ def restore_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
                                            "max_hours")
 
 
-def outage_starts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def outage_starts_hourly(spark: SparkSession, data_dir: str,
+                         outages: DataFrame | None = None) -> DataFrame:
     """Records, unplanned records and customers by county and start hour."""
-    t = outage_table(spark, data_dir).where(F.col("start_time").isNotNull())
+    t = _table(spark, data_dir, outages).where(F.col("start_time").isNotNull())
     t_unplanned = F.col("outage_type").isNotNull() & (F.col("outage_type") != "Planned")
     return t.groupBy("county", floor_hour("start_time").alias("hour")).agg(
         F.count(F.lit(1)).alias("records"),
@@ -92,9 +103,10 @@ def outage_starts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("customers_affected").cast("bigint").alias("customers"))
 
 
-def enrichment_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrichment_backlog(spark: SparkSession, data_dir: str,
+                       outages: DataFrame | None = None) -> DataFrame:
     """Located outage records that have no weather row yet: the enrichment work list."""
-    t = outage_table(spark, data_dir).where(
+    t = _table(spark, data_dir, outages).where(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
         & F.col("start_time").isNotNull())
     done = inputs.outage_weather(spark, data_dir).select("objectid").distinct()
@@ -120,10 +132,11 @@ def approx_records_by_county(spark: SparkSession, data_dir: str, lg_config_k: in
                      F.hll_sketch_estimate("i").alias("incidents"))
 
 
-def approx_customer_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+def approx_customer_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000,
+                              outages: DataFrame | None = None) -> DataFrame:
     """Median, 90th and 99th percentile of customers affected per record, per county,
     from a mergeable quantile sketch (rank error at most n / ``accuracy``)."""
-    t = outage_table(spark, data_dir)
+    t = _table(spark, data_dir, outages)
     q = F.percentile_approx("customers_affected", [0.5, 0.9, 0.99], accuracy)
     return (t.groupBy("county").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select("county", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),

@@ -28,3 +28,11 @@ def test_odd_tables(spark, odd):
     con = duck(odd)
     assert_same(ingest.outage_table(spark, odd), con, ingest.OUTAGE_TABLE_SQL)
     assert_same(ingest.feed_quarantine(spark, odd), con, ingest.FEED_QUARANTINE_SQL)
+
+
+def test_reports_read_a_published_table(spark, small):
+    from gridpulse.plans import reports
+    published = ingest.outage_ingest(spark, small)
+    con = duck(small)
+    assert_same(reports.county_outage_summary(spark, small, outages=published), con,
+                reports.COUNTY_OUTAGE_SUMMARY_SQL)
