@@ -39,7 +39,10 @@ def test_odd_matches_sql(spark, odd, query, sql):
     assert_same(query(spark, odd), duck(odd), sql)
 
 
-def test_approx_records_within_bounds(spark, medium):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_records_within_bounds(spark, folder):
+    from tests.conftest import data_dir
+    medium = data_dir(folder)
     got = {r["county"]: r for r in reports.approx_records_by_county(spark, medium).collect()}
     exact = duck(medium).sql(reports.RECORDS_BY_COUNTY_EXACT_SQL).fetchall()
     assert set(got) == {c for c, _, _ in exact}
@@ -51,8 +54,11 @@ def test_approx_records_within_bounds(spark, medium):
                 assert abs(est - true) <= 0.05 * true
 
 
-def test_approx_quantiles_within_rank_bounds(spark, medium):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_quantiles_within_rank_bounds(spark, folder):
     import math
+    from tests.conftest import data_dir
+    medium = data_dir(folder)
     from gridpulse.plans.ingest import outage_table
     vals = {}
     for r in outage_table(spark, medium).select("county", "customers_affected").collect():
