@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridpulse.operators.sizing import broadcast_if_small
 from gridpulse.schemas import STATE_COLUMNS
 
 _VALUE_COLUMNS = [c for c in STATE_COLUMNS if c != "objectid"]
@@ -63,14 +64,16 @@ def keyed_rows(cleaned: DataFrame) -> DataFrame:
     return cleaned.where(F.col("objectid").isNotNull()).repartition("objectid")
 
 
-def refused_counts(cleaned: DataFrame) -> DataFrame:
+def refused_counts(cleaned: DataFrame, versions: DataFrame | None = None) -> DataFrame:
     """Refused rows per poll and reason: poll_id, reason, row_count, keys.
 
     ``null_key``: distinct cleaned rows without a key (keys = 0).
     ``conflicting_key``: distinct cleaned rows of keys with several versions.
-    Versions are counted inside the key partitioning, so this adds no
-    shuffle of the rows beyond the one the snapshot rules already need
-    (and shares it when both run in one plan).
+
+    Without ``versions`` the versions are counted inside the key partitioning
+    (no shuffle beyond the one the snapshot rules need).  A job that already
+    holds ``versions`` passes them: only the conflicting keys -- rare, and
+    broadcast when a count shows them small -- are matched back to their rows.
     """
     null_key = (cleaned.where(F.col("objectid").isNull())
                 .select("poll_id", *STATE_COLUMNS).dropDuplicates()
@@ -78,7 +81,12 @@ def refused_counts(cleaned: DataFrame) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("row_count"))
                 .select("poll_id", F.lit("null_key").alias("reason"), "row_count",
                         F.lit(0).cast("bigint").alias("keys")))
-    per_key = (keyed_rows(cleaned).select("poll_id", *STATE_COLUMNS).dropDuplicates()
+    if versions is None:
+        keyed = keyed_rows(cleaned)
+    else:
+        conflicts = broadcast_if_small(refused_keys(versions))
+        keyed = cleaned.join(conflicts, ["poll_id", "objectid"], "left_semi")
+    per_key = (keyed.select("poll_id", *STATE_COLUMNS).dropDuplicates()
                .groupBy("objectid", "poll_id").agg(F.count(F.lit(1)).alias("n")))
     conflicting = (per_key.where(F.col("n") > 1)
                    .groupBy("poll_id")

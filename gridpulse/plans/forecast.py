@@ -12,7 +12,7 @@ from gridpulse.operators.forecast import forecast_table
 from gridpulse.plans.models import MODELS_CTE, build_models, run_models
 from gridpulse.plans.weather import WEATHER_ENRICH_SQL, run_enrich
 from gridpulse.schemas import FORECAST_COLUMNS, METRICS
-from gridpulse.session import run_dir
+from gridpulse.session import materialize, run_dir
 from gridpulse.sources.tables import TableStore
 from gridpulse.sources.weather import nan_to_null
 
@@ -175,7 +175,7 @@ def persistence_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     a running last-non-NULL window reads the forecast at each marker, so no
     per-day recomputation and no pairing of hours is needed.
     """
-    first = _first(spark, data_dir)
+    first = materialize(spark, _first(spark, data_dir))  # read three times below
     markers = (first.select("county", utc_day("ds").alias("day")).distinct()
                .select("county", "day", F.col("day").cast("timestamp_ntz").alias("ds"),
                        F.lit(True).alias("_marker"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gridpulse.operators.sizing import broadcast_if_small
 from gridpulse.functions import hours_between, instant_to_utc
 from gridpulse.plans import inputs
+from gridpulse.session import materialize
 from gridpulse.plans.ingest import FEED_VALID_CTE, OUTAGE_DATA_CTE, outage_table, valid_feed_rows
 from gridpulse.schemas import STATE_COLUMNS
 
@@ -57,7 +58,8 @@ def customer_outage_minutes(spark: SparkSession, data_dir: str, poll_minutes: in
 
 def incident_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outage records rolled up to incidents: size, span, peak and reach."""
-    rows = valid_feed_rows(spark, data_dir).where(F.col("incident_id").isNotNull())
+    rows = materialize(spark, valid_feed_rows(spark, data_dir)
+                       .where(F.col("incident_id").isNotNull()))  # read twice below
     summary = rows.groupBy("incident_id").agg(
         F.count_distinct("objectid").alias("records"),
         F.min("start_time").alias("first_start"),

@@ -71,15 +71,17 @@ class IngestJob:
         # The cleaned batch feeds the staging table, the refusal log, the upsert
         # and the applied-poll list: clean it once per run.
         cleaned = clean_features(new_rows).persist(StorageLevel.MEMORY_AND_DISK)
+        versions = poll_versions(cleaned).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            batch = valid_rows(poll_versions(cleaned))
-            if batch.isEmpty():
+            # One pass materialises the versions and says whether anything is valid.
+            valid_count = versions.agg(F.count_if("consistent")).first()[0]
+            if not valid_count:
                 return False
             # Stage: the cleaned batch of this run, replacing the previous one.
-            self.store.publish(batch.select(*_STAGE_SCHEMA.fieldNames()), STAGE)
+            self.store.publish(valid_rows(versions).select(*_STAGE_SCHEMA.fieldNames()), STAGE)
             stage = self.store.read(STAGE, _STAGE_SCHEMA)
             self.store.publish(self.store.read(QUARANTINE, _QUARANTINE_SCHEMA)
-                               .unionByName(refused_counts(cleaned)), QUARANTINE)
+                               .unionByName(refused_counts(cleaned, versions)), QUARANTINE)
             # Upsert: newest poll per key wins; the publish is the commit point.
             merged = upsert_by_version(self.target(), latest_state(stage))
             self.store.publish(merged.select(*OUTAGE_TABLE.fieldNames()), TARGET)
@@ -87,6 +89,7 @@ class IngestJob:
             self.store.publish(applied.unionByName(polls).distinct(), APPLIED)
             return True
         finally:
+            versions.unpersist()
             cleaned.unpersist()
 
 

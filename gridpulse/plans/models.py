@@ -12,7 +12,7 @@ from gridpulse.operators import checks
 from gridpulse.operators.models import join_outage_weather, stg_outages, stg_weather, unplanned
 from gridpulse.plans import inputs
 from gridpulse.plans.ingest import OUTAGE_DATA_CTE, outage_table
-from gridpulse.session import run_dir
+from gridpulse.session import materialize, run_dir
 from gridpulse.sources.tables import TableStore
 
 JOINED = "int_outage_weather_joined"
@@ -72,7 +72,9 @@ def outage_weather_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four incident-id outcomes (not_null x3, unique on the outage view)."""
     m = build_models(spark, data_dir)
-    return checks.incident_id_checks(m.stg_o, m.stg_w, m.joined)
+    # Three of the checks read the outage view: derive it once.
+    stg_o = materialize(spark, m.stg_o)
+    return checks.incident_id_checks(stg_o, m.stg_w, join_outage_weather(stg_o, m.stg_w))
 
 
 def incident_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

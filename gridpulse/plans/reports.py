@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridpulse.functions import cell_index, floor_hour, hours_between
 from gridpulse.plans import inputs
 from gridpulse.plans.ingest import OUTAGE_DATA_CTE, outage_table
+from gridpulse.session import materialize
 
 RESTORED = "Restored"
 
@@ -66,9 +67,9 @@ def restore_duration_stats(spark: SparkSession, data_dir: str,
     of all records does not put all of them in one task.
     """
     t = _table(spark, data_dir, outages)
-    d = (t.where(F.col("start_time").isNotNull() & F.col("end_time").isNotNull()
-                 & (F.col("end_time") >= F.col("start_time")))
-         .select("county", "cause", hours_between("start_time", "end_time").alias("h")))
+    d = materialize(spark, t.where(F.col("start_time").isNotNull() & F.col("end_time").isNotNull()
+                                   & (F.col("end_time") >= F.col("start_time")))
+                    .select("county", "cause", hours_between("start_time", "end_time").alias("h")))
     keys = ["county", "cause"]
     counts = d.groupBy(*keys, "h").agg(F.count(F.lit(1)).alias("c"))
     w = Window.partitionBy(*keys).orderBy("h")

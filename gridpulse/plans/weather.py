@@ -10,7 +10,7 @@ from gridpulse.plans import inputs
 from gridpulse.functions import cell_index, floor_hour, poll_slot_start, risk_flag
 from gridpulse.plans.ingest import FEED_VALID_CTE, OUTAGE_DATA_CTE, outage_table, valid_feed_rows
 from gridpulse.schemas import METRICS, WEATHER_OBS
-from gridpulse.session import run_dir
+from gridpulse.session import materialize, run_dir
 from gridpulse.sources.feed import table_path
 from gridpulse.sources.tables import TableStore
 
@@ -126,9 +126,9 @@ def incident_weather_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     hour, not one per poll.  Incidents without any observed cell-hour are
     left out.  risky_hours counts cell-hours where a risk rule fires.
     """
-    rows = (valid_feed_rows(spark, data_dir)
-            .where(F.col("incident_id").isNotNull() & F.col("latitude").isNotNull()
-                   & F.col("longitude").isNotNull()))
+    rows = materialize(spark, valid_feed_rows(spark, data_dir)
+                       .where(F.col("incident_id").isNotNull() & F.col("latitude").isNotNull()
+                              & F.col("longitude").isNotNull()))  # read twice below
     exposure = rows.select(
         "incident_id", cell_index("latitude").alias("cell_lat"),
         cell_index("longitude").alias("cell_lon"),

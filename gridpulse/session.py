@@ -60,3 +60,15 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared folder for one run of one job."""
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(spark: SparkSession, df):
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    For an intermediate that several branches of one query use: each branch
+    then scans the written result instead of recomputing its whole lineage.
+    The checkpoint is reliable (it survives the loss of executors), unlike a
+    cache.
+    """
+    shared_dir(spark)
+    return df.checkpoint(eager=True)
