@@ -8,10 +8,9 @@ row of the highest poll number.
 Plan shape: keyed rows are hash-partitioned by ``objectid`` once.  The
 per-(objectid, poll) consistency check and the latest-state reduction both
 require a clustering that this partitioning already satisfies, so the whole
-chain runs with a single shuffle.  A key
-holds at most one row per poll (plus page repeats), so no key can grow a hot
-partition beyond the number of polls; NULL keys are split off before the
-shuffle and counted per poll instead.
+chain runs with a single shuffle.  A key holds at most one row per poll (plus
+page repeats), so no key can grow a hot partition beyond the number of polls;
+NULL keys are split off before the shuffle and counted per poll instead.
 """
 
 from __future__ import annotations
