@@ -124,6 +124,11 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return True
 
+    def read_log_part(self, name: str, epoch: int, schema: T.StructType) -> DataFrame | None:
+        """The committed part of ``name`` for stream batch ``epoch``, or None."""
+        path = self._log_parts(name).get(epoch)
+        return None if path is None else self.spark.read.schema(schema).parquet(path)
+
     def read_log(self, name: str, schema: T.StructType) -> DataFrame:
         """All committed parts of the log ``name`` (empty when there are none).
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from gridpulse.operators.cleaning import clean_features
@@ -27,23 +28,39 @@ from gridpulse.streaming.common import read_landed, start
 
 QUARANTINE_LOG = "quarantine_log"
 COUNTY_OPEN = "county_open_outages"
+COUNTY_DELTA_LOG = "county_open_deltas"
 ENRICHED = "weather_data"
 
 RESTORED = "Restored"
 
 
-def county_open_counts(table: DataFrame) -> DataFrame:
-    """Open records and their customers per county of a keyed table."""
+_COUNTS = T.StructType([T.StructField("county", T.StringType()),
+                        T.StructField("open_records", T.LongType()),
+                        T.StructField("open_customers", T.LongType())])
+
+
+def county_open_counts(table: DataFrame, sign: int = 1) -> DataFrame:
+    """Open records and their customers per county of a keyed table (times ``sign``)."""
     is_open = ~F.coalesce(F.col("status") == F.lit(RESTORED), F.lit(False))
     return (table.where(is_open).groupBy("county")
-            .agg(F.count(F.lit(1)).alias("open_records"),
-                 F.sum("customers_affected").cast("bigint").alias("open_customers")))
+            .agg((F.count(F.lit(1)) * sign).alias("open_records"),
+                 (F.sum("customers_affected") * sign).cast("bigint").alias("open_customers")))
+
+
+def add_counts(counts: DataFrame, delta: DataFrame) -> DataFrame:
+    """Counts plus a delta, per county; counties left with no open record drop out."""
+    return (counts.unionByName(delta).groupBy("county")
+            .agg(F.sum("open_records").cast("bigint").alias("open_records"),
+                 F.sum("open_customers").cast("bigint").alias("open_customers"))
+            .where(F.col("open_records") > 0))
 
 
 class FeedStreamJob:
     """Upserts landed polls into ``store``; optional follow-on tables per batch.
 
-    ``county_counts`` keeps a per-county table of open records current;
+    ``county_counts`` keeps a per-county table of open records current by
+    adding each batch's change (computed from the touched keys only, so a
+    trigger costs what its batch costs, not what the whole table costs);
     ``observations`` (cleaned cell-hour weather) keeps an enriched weather
     table current by re-enriching the records each batch touched.
     """
@@ -65,17 +82,34 @@ class FeedStreamJob:
             batch = latest_state(valid_rows(versions))
             if store.current_epoch(TARGET) < epoch_id:
                 store.append(refused_counts(cleaned, versions), QUARANTINE_LOG, epoch_id)
-                merged = upsert_by_version(store.read(TARGET, OUTAGE_TABLE), batch)
+                before = store.read(TARGET, OUTAGE_TABLE)
+                if self.county_counts:
+                    self._log_delta(before, batch, epoch_id)
+                merged = upsert_by_version(before, batch)
                 store.publish(merged.select(*OUTAGE_TABLE.fieldNames()), TARGET, epoch=epoch_id)
             target = store.read(TARGET, OUTAGE_TABLE)
             if self.county_counts and store.current_epoch(COUNTY_OPEN) < epoch_id:
-                store.publish(county_open_counts(target), COUNTY_OPEN, epoch=epoch_id)
+                delta = store.read_log_part(COUNTY_DELTA_LOG, epoch_id, _COUNTS)
+                store.create_if_absent(COUNTY_OPEN, _COUNTS)
+                store.publish(add_counts(store.read(COUNTY_OPEN, _COUNTS), delta),
+                              COUNTY_OPEN, epoch=epoch_id)
             if self.observations is not None and store.current_epoch(ENRICHED) < epoch_id:
                 self._enrich(target, batch.select("objectid"), epoch_id)
         finally:
             versions.unpersist()
             cleaned.unpersist()
 
+    def _log_delta(self, before: DataFrame, batch: DataFrame, epoch_id: int) -> None:
+        # The county change a batch makes, from the touched keys only: their new
+        # rows counted in, their old rows counted out.  It is logged under the
+        # batch id before the keyed table is replaced, so a replay after any
+        # crash finds it and adds it exactly once.
+        keys = batch.select("objectid")
+        old = before.join(keys, "objectid", "left_semi")
+        new = upsert_by_version(old, batch)
+        delta = county_open_counts(new).unionByName(county_open_counts(old, sign=-1))
+        self.store.append(delta, COUNTY_DELTA_LOG, epoch_id)
+
     def _enrich(self, target: DataFrame, keys: DataFrame, epoch_id: int) -> None:
         # Re-enrich every record the batch touched from its current state; the
         # rest of the table is kept.  Recomputing from the current state makes a

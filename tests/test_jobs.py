@@ -11,7 +11,7 @@ from gridpulse.plans.ingest import IngestJob, TARGET
 from gridpulse.schemas import OUTAGE_TABLE
 from gridpulse.sources.tables import TableStore
 from gridpulse.streaming.common import run_to_end
-from gridpulse.streaming.feed_stream import FeedStreamJob
+from gridpulse.streaming.feed_stream import COUNTY_OPEN, FeedStreamJob, county_open_counts
 from gridpulse.streaming.pages_stream import PagesStreamJob
 from tests.oracle import assert_same, duck
 
@@ -84,6 +84,11 @@ def test_stream_batch_replay_is_harmless(spark, small):
     job.handle(batch, 0)                         # the same batch delivered again
     job.handle(batch.where(F.col("poll_id") < 10), 1)   # older polls arrive late
     assert _rows(store.read(TARGET, OUTAGE_TABLE)) == first
+    job.handle(inputs.feed(spark, small).where(F.col("poll_id").between(50, 120)), 2)
+    # Counts kept by adding each batch's change equal a recount of the table.
+    recount = county_open_counts(store.read(TARGET, OUTAGE_TABLE))
+    assert _rows(store.read(COUNTY_OPEN)) == _rows(recount.select("county", "open_records",
+                                                                  "open_customers"))
 
 
 def test_pages_stream_split_polls(spark, small):
