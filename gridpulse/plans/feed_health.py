@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridpulse.functions import instant_to_utc, is_decimal_text, poll_slot_start
@@ -58,43 +56,31 @@ def poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("poll_id", poll_slot_start("poll_id").alias("slot_start")))
 
 
-def _overtaken(pdf: pd.DataFrame) -> pd.DataFrame:
-    """For each poll, the number of higher polls that landed strictly earlier.
-
-    Counted with a Fenwick tree over landing-time ranks in O(P log P).
-    """
-    pdf = pdf.sort_values("poll_id", ascending=False, kind="mergesort").reset_index(drop=True)
-    ranks = pd.Index(np.unique(pdf["landed_at"].to_numpy())).get_indexer(pdf["landed_at"])
-    tree = np.zeros(len(ranks) + 1, dtype=np.int64)
-    out = np.zeros(len(ranks), dtype=np.int64)
-    for i, r in enumerate(ranks):
-        # polls seen so far have higher numbers; count those with rank < r
-        k, total = r, 0
-        while k > 0:
-            total += tree[k]
-            k -= k & -k
-        out[i] = total
-        k = r + 1
-        while k <= len(ranks):
-            tree[k] += 1
-            k += k & -k
-    pdf["overtaken"] = out
-    return pdf[pdf["overtaken"] > 0][["poll_id", "landed_at", "overtaken"]]
-
-
 def late_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polls that landed after a higher-numbered poll, with how many overtook them.
 
-    The poll list has one row per poll (96 a day), bounded by the calendar and
-    not by the feed's size; the dominance count over it runs as one grouped
-    task with an O(P log P) count.
+    A running maximum over the polls that landed strictly earlier gives, for
+    each poll p, the highest number M that had landed before it; p is late
+    when M > p.  Only polls numbered in (p, M] can have overtaken p, so each
+    late poll is expanded to that range alone and matched by number to the
+    polls' landing times -- work bounded by how late polls are, never by all
+    pairs.  The running maximum orders the poll list (one row per poll, 96 a
+    day), which is bounded by the calendar, not by the feed's size.
     """
     landed = (inputs.feed(spark, data_dir).groupBy("poll_id")
               .agg(F.min("polled_at").alias("landed_at")))
-    return (landed.withColumn("_all", F.lit(0))
-            .groupBy("_all")
-            .applyInPandas(lambda pdf: _overtaken(pdf.drop(columns="_all")),
-                           "poll_id long, landed_at timestamp, overtaken long"))
+    earlier = (Window.orderBy(F.unix_micros("landed_at"))
+               .rangeBetween(Window.unboundedPreceding, -1))
+    late = (landed.withColumn("_max_before", F.max("poll_id").over(earlier))
+            .where(F.col("_max_before") > F.col("poll_id")))
+    candidates = late.select(
+        "poll_id", "landed_at",
+        F.explode(F.sequence(F.col("poll_id") + 1, F.col("_max_before"))).alias("_other"))
+    others = landed.select(F.col("poll_id").alias("_other"), F.col("landed_at").alias("_other_at"))
+    return (candidates.join(others, "_other")
+            .where(F.col("_other_at") < F.col("landed_at"))
+            .groupBy("poll_id", "landed_at")
+            .agg(F.count(F.lit(1)).alias("overtaken")))
 
 
 def page_overlap_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,3 +73,24 @@ def test_approx_quantiles_within_rank_bounds(spark, folder):
             lo = xs.index(v) + 1
             hi = n - xs[::-1].index(v)
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_late_polls_larger_tables(spark, folder):
+    from tests.conftest import data_dir
+    d = data_dir(folder)
+    assert_same(feed_health.late_polls(spark, d), duck(d), feed_health.LATE_POLLS_SQL)
+
+
+def test_late_polls_ties_and_overtakers(spark, tmp_path):
+    import datetime as dt
+    # Made-up landing times: poll 1 lands after 2, 3 and 4; polls 5 and 6 land together.
+    base = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    landings = {0: 0, 1: 50, 2: 10, 3: 20, 4: 30, 5: 60, 6: 60, 7: 55}
+    rows = [(p, base + dt.timedelta(minutes=m), None, None) for p, m in landings.items()]
+    df = spark.createDataFrame(
+        rows, "poll_id long, polled_at timestamp, attributes struct<OBJECTID:long>, "
+              "geometry struct<x:double,y:double>")
+    df.write.parquet(str(tmp_path / "outage_feed.parquet"))
+    got = {r["poll_id"]: r["overtaken"] for r in feed_health.late_polls(spark, str(tmp_path)).collect()}
+    assert got == {1: 3, 5: 1, 6: 1}
