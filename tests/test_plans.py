@@ -4,7 +4,7 @@ the expected number of shuffles, and pruning reaching the Parquet scan."""
 import pytest
 
 from gridpulse.plans import forecast, ingest, models, reports
-from gridpulse.plans.feed_health import customer_count_rejects
+from gridpulse.plans.feed_health import customer_count_rejects, late_polls
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
              "CartesianProduct", "BroadcastNestedLoopJoin"]
@@ -16,7 +16,7 @@ def plan_text(df) -> str:
 
 @pytest.mark.parametrize("build", [ingest.outage_table, forecast.build_forecast,
                                    lambda s, d: models.build_models(s, d).joined,
-                                   reports.county_outage_summary])
+                                   reports.county_outage_summary, late_polls])
 def test_no_python_or_pair_explosion(spark, small, build):
     text = plan_text(build(spark, small))
     for node in FORBIDDEN:
