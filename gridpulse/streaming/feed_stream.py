@@ -4,9 +4,10 @@ Each landed poll arrives whole (one landing time per poll), so a micro-batch
 holds whole polls -- possibly several, possibly late ones.  A batch is applied
 with the batch rules (identical rows once, NULL and conflicting keys refused)
 and upserted so the highest poll per key wins: a late, lower-numbered poll
-never overwrites newer state.  The keyed table is the only state; each
-version records the batch id that produced it, so a replayed batch is
-recognised and skipped, and the upsert itself is idempotent.
+never overwrites newer state.  The keyed table is the ingest's only state;
+each version records the batch id that produced it, so a replayed batch is
+recognised and skipped, and the upsert itself is idempotent.  The optional
+follow-on tables (county counts, enriched weather) are tagged the same way.
 """
 
 from __future__ import annotations
