@@ -47,13 +47,20 @@ def timestamp_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Poll numbers between the first and last landed poll that never landed."""
+    """Poll numbers between the first and last landed poll that never landed.
+
+    Each landed poll is paired with the next landed one, and only the numbers
+    strictly between them are generated, so the output work is the number of
+    missing polls.  The pairing orders the poll list (one row per poll), which
+    is bounded by the calendar.
+    """
     polls = inputs.feed(spark, data_dir).select("poll_id").distinct()
-    # One row holding the bounds; the generated range has one row per scheduled poll.
-    expected = (polls.agg(F.min("poll_id").alias("lo"), F.max("poll_id").alias("hi"))
-                .select(F.explode(F.sequence("lo", "hi")).alias("poll_id")))
-    return (expected.join(polls, "poll_id", "left_anti")
-            .select("poll_id", poll_slot_start("poll_id").alias("slot_start")))
+    nxt = F.lead("poll_id").over(Window.orderBy("poll_id"))
+    gaps = (polls.select("poll_id", nxt.alias("_next"))
+            .where(F.col("_next") > F.col("poll_id") + 1))
+    missing = gaps.select(F.explode(F.sequence(F.col("poll_id") + 1, F.col("_next") - 1))
+                          .alias("poll_id"))
+    return missing.select("poll_id", poll_slot_start("poll_id").alias("slot_start"))
 
 
 def late_polls(spark: SparkSession, data_dir: str) -> DataFrame:
