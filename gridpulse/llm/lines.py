@@ -53,7 +53,7 @@ def _positions(keys: list[bytes], bits: int) -> np.ndarray:
     return np.frombuffer(b"".join(keys), np.uint64) % np.uint64(bits)
 
 
-def twice_seen(docs: DataFrame, min_chars: int, bits: int) -> bytes:
+def twice_seen(texts: DataFrame, min_chars: int, bits: int) -> bytes:
     """The filter of line hashes that two documents or more may hold."""
     slice_bits = bits // SLICES
 
@@ -83,7 +83,7 @@ def twice_seen(docs: DataFrame, min_chars: int, bits: int) -> bytes:
             yield pa.RecordBatch.from_pydict({"slice": pa.array([i], pa.int32()),
                                               "bits": [np.packbits(bitmap).tobytes()]})
 
-    rows = (docs.select(F.col("_text").alias("text"))
+    rows = (texts.select("text")
             .mapInArrow(seen, "slice int, seen binary, again binary")
             .repartition("slice").mapInArrow(merged, "slice int, bits binary").collect())
     parts = {row["slice"]: bytes(row["bits"]) for row in rows}
@@ -100,9 +100,10 @@ def drop_shared_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
     """
     spark = docs.sparkSession
     rows = docs.select(F.struct("*").alias("document"),
-                       F.coalesce(F.col(doc_id).cast("long"), F.lit(-2**63)).alias("_id"),
-                       F.col(text).cast("binary").alias("_text"))
-    twice = spark.sparkContext.broadcast(twice_seen(rows, min_chars, filter_bits))
+                       F.coalesce(F.col(doc_id).cast("long"), F.lit(-2**63)).alias("id"))
+    held = F.col("document")[text].cast("binary")
+    texts = rows.select("id", held.alias("text"))
+    twice = spark.sparkContext.broadcast(twice_seen(texts, min_chars, filter_bits))
 
     def suspected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.frombuffer(twice.value, np.uint8)
@@ -119,12 +120,11 @@ def drop_shared_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
                 [pa.array(keys, pa.binary()).filter(pa.array(hit)),
                  pa.array(ids, pa.int64()).filter(pa.array(hit))], ["key", "id"])
 
-    suspects = materialize(spark, rows.select(F.col("_id").alias("id"), F.col("_text").alias("text"))
-                           .mapInArrow(suspected, "key binary, id long"))
+    suspects = materialize(spark, texts.mapInArrow(suspected, "key binary, id long"))
     shared = (suspects.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("keeper"))
               .where(F.col("n") >= min_docs).drop("n"))
     drops = (suspects.join(shared, "key").where("id < keeper")
-             .groupBy(F.col("id").alias("_id")).agg(F.collect_set("key").alias("_drops")))
+             .groupBy("id").agg(F.collect_set("key").alias("drops")))
 
     @F.pandas_udf("text string, n_lines long, n_dropped long")
     def remaining(texts: pd.Series, drops: pd.Series) -> pd.DataFrame:
@@ -136,12 +136,20 @@ def drop_shared_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
             out.append((b"\n".join(kept).decode(), len(lines), len(lines) - len(kept)))
         return pd.DataFrame(out, columns=["text", "n_lines", "n_dropped"])
 
-    return (rows.join(drops, "_id", "left")
-            .select("document", remaining("_text", "_drops").alias("_kept"))
-            .select("document", "_kept.*"))
+    return (rows.join(drops, "id", "left")
+            .select("document", remaining(held, "drops").alias("kept"))
+            .select("document", "kept.*"))
 
 
 def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its lines, how many went, and the digest of what stays."""
     return drop_shared_lines(documents(spark, data_dir)).select(
         "document.doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def without_shared_lines(docs: DataFrame) -> DataFrame:
+    """The documents with their own columns, less the lines that many of them share."""
+    document = F.col("document").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        document = document.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return drop_shared_lines(docs).select(document.alias("document")).select("document.*")

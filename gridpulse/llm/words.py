@@ -54,7 +54,7 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:n], _powers[1][:n]
 
 
-def _range_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def range_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of ``codes[start:end]`` for each pair, independent of the position."""
     up, down = _power_tables(len(codes) + 1)
     sums = np.zeros(len(codes) + 1, np.uint64)
@@ -105,7 +105,7 @@ def split_words(texts: pa.Array) -> Words:
 def hash_words(words: Words, fold_case: bool = False) -> np.ndarray:
     """64-bit hash of every word; ``fold_case`` treats A-Z as a-z."""
     codes = (_FOLDED_CODES if fold_case else _BYTE_CODES)[words.data]
-    return _range_hashes(codes, words.starts, words.ends)
+    return range_hashes(codes, words.starts, words.ends)
 
 
 def window_hashes(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -114,7 +114,7 @@ def window_hashes(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.
     out, whole = np.zeros(n, np.uint64), np.zeros(n, bool)
     if n >= size:
         starts = np.arange(n - size + 1)
-        out[:n - size + 1] = _range_hashes(hashes, starts, starts + size)
+        out[:n - size + 1] = range_hashes(hashes, starts, starts + size)
         text_end = np.repeat(first[1:], np.diff(first))
         whole[:n - size + 1] = starts + size <= text_end[:n - size + 1]
     return out, whole
