@@ -34,8 +34,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse.llm.tables import bucket_count, documents
-from gridpulse.llm.words import (binary_runs, deal, hash_words, joined, mix, split_words,
-                                 text_blocks, window_hashes)
+from gridpulse.llm.words import (binary_runs, deal, dealt, hash_words, home, joined, mix,
+                                 ordered_texts, split_words, text_blocks, window_hashes)
 
 WINDOW = 20
 ANCHOR_BITS = 1 << 28  # a bitmap of 32 MB
@@ -87,22 +87,13 @@ def find_anchors(texts: DataFrame, size: int, buckets: int, slice_bits: int) ->
     return b"".join(parts.get(i, bytes(slice_bits // 8)) for i in range(buckets))
 
 
-def _ordered(block: pa.RecordBatch) -> pa.RecordBatch:
-    """The block's texts from early to late, equal rows once."""
-    ids, versions = (block.column(c).to_numpy() for c in ("id", "version"))
-    order = np.lexsort((versions, ids))
-    same = np.zeros(len(order), bool)
-    same[1:] = (np.diff(ids[order]) == 0) & (np.diff(versions[order]) == 0)
-    return block.take(pa.array(order[~same]))
-
-
 def repeated_windows(texts: DataFrame, size: int, block: int, buckets: int, slice_bits: int,
                      anchors: Broadcast) -> DataFrame:
     """``id``, ``version`` and ``starts``: windows of ``size`` words that occurred earlier."""
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = np.frombuffer(anchors.value, np.uint8)
         for part in text_blocks(batches):
-            part = _ordered(part)
+            part = ordered_texts(part)
             words = split_words(part.column("text"))
             hashes = hash_words(words)
             blocks, whole = window_hashes(hashes, words.first, block)
@@ -145,18 +136,26 @@ def repeated_windows(texts: DataFrame, size: int, block: int, buckets: int, slic
         repeat = ~open_
         repeat[order] = ((ids[order] != ids[first]) | (versions[order] != versions[first])
                          | (starts[order] != starts[first]))
-        found = np.flatnonzero(repeat)
-        found = found[np.lexsort((starts[found], versions[found], ids[found]))]
-        ids, versions, starts = ids[found], versions[found], starts[found]
+        ids, versions, starts = ids[repeat], versions[repeat], starts[repeat]
+        return pa.Table.from_batches([dealt(home(ids, versions, buckets), buckets, {
+            "ids": ids, "versions": versions, "starts": starts})])
+
+    def by_text(group: pa.Table) -> pa.Table:
+        ids, versions, starts = (joined(group.column(c), t) for c, t in (
+            ("ids", np.int64), ("versions", np.int64), ("starts", np.int32)))
+        order = np.lexsort((starts, versions, ids))
+        ids, versions, starts = ids[order], versions[order], starts[order]
         heads = np.flatnonzero(np.concatenate(
-            ([True], (np.diff(ids) != 0) | (np.diff(versions) != 0)))[:len(ids)])
+            ([True], (np.diff(ids) != 0) | (np.diff(versions) != 0))))
         return pa.table({"id": ids[heads], "version": versions[heads],
                          "starts": pa.ListArray.from_arrays(
                              pa.array(np.append(heads, len(ids)), pa.int32()), pa.array(starts))})
 
     return (texts.mapInArrow(windows, "bucket int, asks boolean, hashes binary, ids binary, "
                                       "versions binary, starts binary")
-            .groupBy("bucket").applyInArrow(later, "id long, version long, starts array<int>"))
+            .groupBy("bucket").applyInArrow(
+                later, "bucket int, ids binary, versions binary, starts binary")
+            .groupBy("bucket").applyInArrow(by_text, "id long, version long, starts array<int>"))
 
 
 def drop_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
@@ -173,8 +172,7 @@ def drop_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "d
     buckets = bucket_count(docs, text, bucket_bytes)
     slice_bits = max(8, anchor_bits // buckets // 8 * 8)
     anchors = spark.sparkContext.broadcast(find_anchors(texts, block, buckets, slice_bits))
-    repeats = (repeated_windows(texts, window, block, buckets, slice_bits, anchors)
-               .groupBy("id", "version").agg(F.flatten(F.collect_list("starts")).alias("starts")))
+    repeats = repeated_windows(texts, window, block, buckets, slice_bits, anchors)
 
     @F.pandas_udf("text string, n_words long, n_removed long")
     def remaining(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:

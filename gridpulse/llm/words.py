@@ -136,3 +136,28 @@ def binary_runs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 def joined(column: pa.ChunkedArray | pa.Array, dtype) -> np.ndarray:
     """All values packed in a binary column, end to end."""
     return np.frombuffer(b"".join(column.to_pylist()), dtype)
+
+
+def dealt(bucket: np.ndarray, buckets: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One row per bucket in use, with its share of each column packed in a binary value."""
+    order = np.argsort(bucket, kind="stable")
+    bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    used = np.diff(bounds) > 0
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.flatnonzero(used), pa.int32()),
+         *[binary_runs(x[order], bounds).filter(pa.array(used)) for x in columns.values()]],
+        ["bucket", *columns])
+
+
+def home(ids: np.ndarray, versions: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket in which everything about a text meets."""
+    return deal(mix(ids.view(np.uint64) ^ mix(versions.view(np.uint64))), buckets)
+
+
+def ordered_texts(block: pa.RecordBatch) -> pa.RecordBatch:
+    """The texts of a block by ``id`` and ``version``, equal ones once."""
+    ids, versions = (block.column(c).to_numpy() for c in ("id", "version"))
+    order = np.lexsort((versions, ids))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(ids[order]) != 0) | (np.diff(versions[order]) != 0)
+    return block.take(pa.array(order[new]))
