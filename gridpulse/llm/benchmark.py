@@ -32,7 +32,7 @@ BLOCK_BYTES = 1 << 17  # item text per automaton; about 300 times as much memory
 FOUND = ("struct<n_words:bigint,words:array<array<int>>,items:array<string>,"
          "spans:array<struct<start:int,end:int>>>")
 
-_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 # Byte by byte: A-Z in lower case, other ASCII characters outside words to a space.
 _NORMAL = bytes(c + 32 if 65 <= c <= 90 else
                 c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))

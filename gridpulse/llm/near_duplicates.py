@@ -8,8 +8,8 @@ stays empty.  Bands of coordinates give candidates; full sets confirm each link.
 
 Groups of thousands of copies never become all pairs.  Equal sets are one node from
 the start.  Each node is first compared with the first node that shares a band with
-it, which joins most of a group.  After that only nodes of one band that are still in
-different components are compared.
+it, which joins most of a group.  What shares a band with the largest component there, but
+is not part of it yet, is then searched for in blocks that put out single links, not pairs.
 
 With 40 bands of 5 coordinates, a pair at the threshold is missed once in about ten
 million cases, more similar ones less often.
@@ -41,6 +41,7 @@ BANDS, ROWS = 40, 5
 SKETCH = BANDS * ROWS
 # Of 128 one-bit coordinates, pairs at the threshold differ in 13 on average and hardly ever in 34.
 MOST_DIFFERENT = 33
+GROUP_BLOCK = 1_000  # nodes of a group that one task holds
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -144,6 +145,53 @@ def confirm_links(pairs: DataFrame, docs: DataFrame, size: int, percent: int) ->
             .mapInArrow(confirmed, "a long, b long"))
 
 
+def link_groups(apart: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between a group's main component and all other nodes near it.
+
+    Each group is cut into blocks of nodes, and every block of others meets every
+    block of the group in one task.  Only one link per node and component comes out,
+    which is all that components need.
+    """
+    def search(cell: pa.Table) -> pa.Table:
+        cell = cell.combine_chunks()
+        owner, shingles = shingle_sets(cell.column("text").combine_chunks(), size)
+        ids, components = (cell.column(c).to_numpy() for c in ("node", "component"))
+        asks, held = (cell.column(c).to_numpy() for c in ("asks", "held"))
+        sizes = np.bincount(owner, minlength=len(ids))
+        first = np.concatenate(([0], np.cumsum(sizes)))
+        inside = np.flatnonzero(held[owner])
+        order = inside[np.argsort(shingles[inside], kind="stable")]
+        index, holder = shingles[order], owner[order]
+        a, b = [], []
+        for i in np.flatnonzero(asks):
+            own = shingles[first[i]:first[i + 1]]
+            low, high = np.searchsorted(index, own), np.searchsorted(index, own, "right")
+            n = high - low
+            hits = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - low, n)
+            common = np.bincount(holder[hits], minlength=len(ids))
+            near = np.flatnonzero((100 * common >= percent * (sizes + sizes[i] - common))
+                                  & (common > 0) & (components != components[i]))
+            near = near[np.unique(components[near], return_index=True)[1]]
+            a += [ids[i]] * len(near)
+            b += ids[near].tolist()
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    spark = apart.sparkSession
+    apart = materialize(spark, apart)
+    blocks = apart.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / GROUP_BLOCK).cast("int").alias("parts"))
+    wanted = apart.select(F.col("node").alias("id")).distinct()
+    texts = docs.join(broadcast_if_small(wanted, 1_000_000), "id", "left_semi")
+    dealt = (apart.join(blocks, "group").withColumn("own", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    held = dealt.select("group", "node", "component", F.col("own").alias("x"), F.col("other").alias("y"),
+                        F.lit(False).alias("asks"), F.lit(True).alias("held"))
+    asks = dealt.where("component != group").select(
+        "group", "node", "component", F.col("other").alias("x"), F.col("own").alias("y"),
+        F.lit(True).alias("asks"), F.lit(False).alias("held"))
+    return (held.union(asks).join(texts, F.col("node") == F.col("id")).drop("id")
+            .groupBy("group", "x", "y").applyInArrow(search, "a long, b long"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and the smallest node it is connected with, for all nodes with a link.
 
@@ -199,15 +247,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
              .groupBy("band").agg(F.max_by("component", F.struct("held", "component")).alias("main"),
                                   F.count(F.lit(1)).alias("components"))
              .where("components > 1").drop("components"))
-    apart = materialize(spark, labelled.join(mixed, "band").join(narrow, "node"))
-    x, y = apart.where("component != main").alias("x"), apart.alias("y")
-    once = (F.col("y.component") == F.col("y.main")) | (F.col("x.node") < F.col("y.node"))
-    rest = (x.join(y, (F.col("x.band") == F.col("y.band")) & once
-                   & (F.col("x.component") != F.col("y.component")) & _may_link("x", "y", percent))
-            .select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b"))
-            .distinct())
-    more = confirm_links(materialize(spark, rest), texts, shingle, percent)
-    joined = connected_components(links.union(more))
+    apart = (labelled.join(mixed, "band").groupBy(F.col("main").alias("group"), "node", "component")
+             .agg(F.lit(1).alias("one")).drop("one"))
+    joined = connected_components(links.union(link_groups(apart, texts, shingle, percent)))
 
     members = nodes.select("key1", "key2", "node").join(joined, "node", "left").select(
         "key1", "key2", F.coalesce("component", "node").alias("component"))

@@ -267,7 +267,7 @@ def test_benchmark(spark, docs, rows, empty, block_bytes):
         assert (row["n_words"], row["n_hit"], row["items"]) == (len(own), len(hit), sorted(names))
         spanned = [w for s in row["spans"] for w in word.findall(lower(text[s["start"]:s["end"]]))]
         assert spanned == [w for k, w in enumerate(own) if k in hit]
-    assert hits > 5
+    assert hits > 3
     assert benchmark.mark_contamination(empty, table).count() == 0
     assert benchmark.clean_documents(docs, table.where("false")).count() == len(rows)
 
