@@ -237,7 +237,7 @@ def test_quality(docs, rows, empty):
     assert effect["few_words"]["only_this_rule"] == sum(r["failures"] & mask == 1 for r in got.values())
     assert quality.accepted(docs).columns == docs.columns
     assert quality.accepted(empty).count() == 0
-    plan = ledger._jdf.queryExecution().executedPlan().toString()
+    plan = quality.rule_ledger(empty)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan
 
 
@@ -292,14 +292,16 @@ def test_mixing(docs, rows, empty):
     again = mixing.mix_sources(docs.repartition(3)).collect()
     assert Counter((r["document"]["doc_id"], r["copies"]) for r in mixed) == Counter(
         (r["document"]["doc_id"], r["copies"]) for r in again)
-    taken, targets = Counter(), {}
+    taken, targets, largest = Counter(), {}, Counter()
     for row in mixed:
         assert 0 <= row["copies"] <= 2
         source = row["document"]["source"]
         taken[source] += row["size"] * row["copies"]
         targets[source] = row["target"]
+        largest[source] = max(largest[source], row["size"])
     total = sum(len(WORD.findall(r[1] or "")) for r in rows)
     assert sum(targets.values()) == pytest.approx(1.5 * total)
     for source, target in targets.items():
-        assert taken[source] == pytest.approx(target, rel=0.02)
+        # A document that is larger than what is missing can't be taken in part.
+        assert taken[source] == pytest.approx(target, rel=0.02, abs=largest[source] / 2)
     assert mixing.mixed_documents(empty).count() == 0
