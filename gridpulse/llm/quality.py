@@ -103,7 +103,10 @@ def rule_ledger(docs: DataFrame, text: str = "text") -> DataFrame:
     failures = bits[0]
     for bit in bits[1:]:
         failures = failures.bitwiseOR(bit)
-    return _measured(docs, text).withColumn("failures", failures)
+    # Always true, but not foldable: it keeps filters on the failures above the measurements.
+    # Pushed below, a filter would copy their expressions into each other many times over.
+    here = F.monotonically_increasing_id() >= 0
+    return _measured(docs, text).withColumn("failures", F.when(here, failures))
 
 
 def policy_mask(policy: str) -> int:
