@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridpulse.operators.sizing import broadcast_if_small
-from gridpulse.functions import hours_between, instant_to_utc
+from gridpulse.functions import hours_between, poll_slot_start
 from gridpulse.plans import inputs
 from gridpulse.session import materialize
 from gridpulse.plans.ingest import FEED_VALID_CTE, OUTAGE_DATA_CTE, outage_table, valid_feed_rows
@@ -290,8 +290,8 @@ WHERE status IS DISTINCT FROM 'Restored' AND last_poll_id < (SELECT max(poll_id)
 def restore_estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How good were the first restore estimates, per county and cause?
 
-    For each record: its first estimated restore time (end_time in its first
-    accepted poll) and when the feed showed it restored -- the landing time of
+    For each record: its first estimated restore time (the first end_time that
+    is not NULL) and when the feed showed it restored -- the scheduled time of
     the first poll with status 'Restored', or, if it never showed that, of the
     first landed poll after its last one (it left the feed).  Records still
     carried by the last landed poll without being restored, and records
@@ -299,14 +299,10 @@ def restore_estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     positive means restored later than first promised.  County and cause are
     the record's latest values.
     """
-    feed = inputs.feed(spark, data_dir)
-    polls = broadcast_if_small(
-        landed_polls(spark, data_dir).join(
-            feed.groupBy("poll_id").agg(instant_to_utc(F.min("polled_at")).alias("landed_at")),
-            "poll_id"))
+    polls = broadcast_if_small(landed_polls(spark, data_dir))
     rows = valid_feed_rows(spark, data_dir)
     per_record = rows.groupBy("objectid").agg(
-        F.min_by("end_time", "poll_id").alias("estimate"),
+        F.min_by("end_time", F.when(F.col("end_time").isNotNull(), F.col("poll_id"))).alias("estimate"),
         F.min(F.when(_is("status", RESTORED), F.col("poll_id"))).alias("restored_poll"),
         F.max("poll_id").alias("last_poll"),
         F.max_by("county", "poll_id").alias("county"),
@@ -316,9 +312,8 @@ def restore_estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     seen = (per_record.join(after_last, "last_poll", "left")
             .withColumn("observed_poll", F.coalesce("restored_poll", "left_poll"))
             .where(F.col("estimate").isNotNull() & F.col("observed_poll").isNotNull()))
-    landed = polls.select(F.col("poll_id").alias("observed_poll"), "landed_at")
-    err = hours_between(F.col("estimate"), F.col("landed_at"))
-    scored = seen.join(landed, "observed_poll").select("county", "cause", err.alias("e"))
+    err = hours_between(F.col("estimate"), poll_slot_start(F.col("observed_poll")))
+    scored = seen.select("county", "cause", err.alias("e"))
     return scored.groupBy("county", "cause").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("e") > 0).alias("late_records"),
@@ -329,11 +324,10 @@ def restore_estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RESTORE_ESTIMATE_ACCURACY_SQL = "WITH " + FEED_VALID_CTE + r""",
 polls AS (
-  SELECT poll_id, lead(poll_id) OVER (ORDER BY poll_id) AS next_poll,
-    CAST(timezone('UTC', landed) AS TIMESTAMP) AS landed_at
-  FROM (SELECT poll_id, min(polled_at) AS landed FROM outage_feed GROUP BY poll_id)),
+  SELECT poll_id, lead(poll_id) OVER (ORDER BY poll_id) AS next_poll
+  FROM (SELECT DISTINCT poll_id FROM outage_feed)),
 rec AS (
-  SELECT objectid, (min({'p': poll_id, 'e': end_time})).e AS estimate,
+  SELECT objectid, (min({'p': poll_id, 'e': end_time}) FILTER (WHERE end_time IS NOT NULL)).e AS estimate,
     min(poll_id) FILTER (WHERE status = 'Restored') AS restored_poll,
     max(poll_id) AS last_poll, (max({'p': poll_id, 'c': county})).c AS county,
     (max({'p': poll_id, 'c': cause})).c AS cause
@@ -342,8 +336,9 @@ seen AS (
   SELECT r.*, coalesce(r.restored_poll, p.next_poll) AS observed_poll
   FROM rec r LEFT JOIN polls p ON p.poll_id = r.last_poll),
 scored AS (
-  SELECT s.county, s.cause, epoch_us(p.landed_at - s.estimate) / 3600e6 AS e
-  FROM seen s JOIN polls p ON p.poll_id = s.observed_poll
+  SELECT s.county, s.cause, epoch_us(TIMESTAMP '2026-02-01 00:00:00'
+    + s.observed_poll * INTERVAL 15 MINUTE - s.estimate) / 3600e6 AS e
+  FROM seen s
   WHERE s.estimate IS NOT NULL AND s.observed_poll IS NOT NULL)
 SELECT county, cause, count(*) AS records, count(*) FILTER (WHERE e > 0) AS late_records,
   avg(e) AS mean_error_hours, avg(abs(e)) AS mean_abs_error_hours, max(abs(e)) AS max_abs_error_hours

@@ -128,7 +128,8 @@ def approx_records_by_county(spark: SparkSession, data_dir: str, lg_config_k: in
     county = F.coalesce(F.col("attributes.County"), F.lit("Unknown"))
     sk = f.groupBy(county.alias("county")).agg(
         F.hll_sketch_agg(F.col("attributes.OBJECTID"), lg_config_k).alias("r"),
-        F.hll_sketch_agg(F.col("attributes.IncidentId"), lg_config_k).alias("i"))
+        # Sketches leave out empty text, which is an incident id of its own here.
+        F.hll_sketch_agg(F.concat(F.lit("="), F.col("attributes.IncidentId")), lg_config_k).alias("i"))
     return sk.select("county", F.hll_sketch_estimate("r").alias("records"),
                      F.hll_sketch_estimate("i").alias("incidents"))
 

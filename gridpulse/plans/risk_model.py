@@ -1,7 +1,7 @@
 """Learning outage risk from weather, to replace the fixed thresholds.
 
-Every observed cell-hour is an example; its label is whether an outage record
-started in that 0.1-degree cell during that hour.  A logistic regression over
+Every observed cell-hour is an example; its label is whether an unplanned outage
+record started in that 0.1-degree cell during that hour.  A logistic regression over
 the six weather metrics (missing values imputed with the training median,
 features standardised, classes weighted to their inverse frequency) is fit on
 the hours before a cut-off and scored on the hours after it, a split by time
@@ -14,6 +14,8 @@ the fitted coefficients and the evaluation figures.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -25,17 +27,18 @@ from pyspark.sql import functions as F
 
 from gridpulse.functions import DEFAULT_RULES, risk_flag
 from gridpulse.operators.enrich import outage_cells
+from gridpulse.operators.models import unplanned
 from gridpulse.plans.ingest import outage_table
 from gridpulse.plans.weather import clean_observations
 from gridpulse.schemas import METRICS
 
-HOLDOUT_FROM = "2026-02-22 00:00:00"
+TRAIN_SHARE = 0.75  # of the observed time span; the hours after it are held out
 
 
 def labelled_cell_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed cell-hours with ``label`` 1.0 when an outage started there."""
     obs = clean_observations(spark, data_dir)
-    starts = (outage_cells(outage_table(spark, data_dir))
+    starts = (outage_cells(unplanned(outage_table(spark, data_dir)))
               .select("cell_lat", "cell_lon", "hour").distinct()
               .withColumn("label", F.lit(1.0)))
     return (obs.join(starts, ["cell_lat", "cell_lon", "hour"], "left")
@@ -69,7 +72,7 @@ def _scores(scored: DataFrame, model: str, score_col: str, predicted: F.Column)
 
 
 def learned_outage_risk(spark: SparkSession, data_dir: str,
-                        holdout_from: str = HOLDOUT_FROM) -> DataFrame:
+                        train_share: float = TRAIN_SHARE) -> DataFrame:
     """Held-out comparison of the learned risk model with the fixed rules.
 
     One row per model ('learned', 'fixed_rules') with the held-out rows,
@@ -78,7 +81,9 @@ def learned_outage_risk(spark: SparkSession, data_dir: str,
     """
     # Reused by every optimiser pass and by both evaluations: materialise once.
     data = labelled_cell_hours(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    cut = F.lit(holdout_from).cast("timestamp_ntz")
+    first, last = data.agg(F.min("hour"), F.max("hour")).first()
+    hours = 0 if first is None else (last - first) // timedelta(hours=1) + 1
+    cut = F.lit(first and first + timedelta(hours=int(hours * train_share))).cast("timestamp_ntz")
     train = data.where(F.col("hour") < cut)
     test = data.where(F.col("hour") >= cut)
     pos_share = train.agg(F.avg("label")).first()[0] or 0.0

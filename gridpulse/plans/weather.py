@@ -119,7 +119,7 @@ WHERE o.latitude IS NOT NULL AND o.longitude IS NOT NULL AND o.start_time IS NOT
 def incident_weather_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per incident, the worst observed weather where and while its records were open.
 
-    A record is open at every poll that carries an accepted row for it; the
+    A record is open at every poll that carries an accepted row not yet restored; the
     place is that row's 0.1-degree cell and the time the hour of the poll's
     scheduled slot.  The (incident, cell, hour) triples are made distinct
     before they meet the observations, so a long-lived record adds one row per
@@ -128,7 +128,9 @@ def incident_weather_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = materialize(spark, valid_feed_rows(spark, data_dir)
                        .where(F.col("incident_id").isNotNull() & F.col("latitude").isNotNull()
-                              & F.col("longitude").isNotNull()))  # read twice below
+                              & F.col("longitude").isNotNull()
+                              & ~F.col("status").eqNullSafe("Restored"))
+                       .select("incident_id", "objectid", "poll_id", "latitude", "longitude"))
     exposure = rows.select(
         "incident_id", cell_index("latitude").alias("cell_lat"),
         cell_index("longitude").alias("cell_lon"),
@@ -150,7 +152,8 @@ def incident_weather_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 INCIDENT_WEATHER_EXPOSURE_SQL = "WITH " + FEED_VALID_CTE + r""",
 obs AS (""" + WEATHER_OBS_DEDUP_SQL + r"""),
 rows AS (SELECT * FROM feed_valid
-         WHERE incident_id IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL),
+         WHERE incident_id IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+           AND status IS DISTINCT FROM 'Restored'),
 exposure AS (
   SELECT DISTINCT incident_id, CAST(floor(latitude * 10) AS BIGINT) AS cell_lat,
     CAST(floor(longitude * 10) AS BIGINT) AS cell_lon,

@@ -41,7 +41,11 @@ def file_rejects(pages: DataFrame) -> DataFrame:
 
 def _typed(field: str, text: Column) -> Column:
     dtype = {f.name: f.dataType for f in FEED_ATTRIBUTES}[field]
-    return text.try_cast(dtype) if dtype.simpleString() != "string" else text
+    if dtype.simpleString() == "string":
+        return text
+    # Whole numbers may be written with a fraction of zero or an exponent.
+    number = text.try_cast("decimal(38,6)") if dtype.simpleString() == "bigint" else text
+    return number.try_cast(dtype)
 
 
 def page_features(pages: DataFrame) -> DataFrame:

@@ -89,6 +89,29 @@ class TableStore:
         found = _EPOCH.search(path.rsplit("/", 1)[-1]) if path else None
         return int(found.group(1)) if found else -1
 
+    def first_epoch(self, query_id: str) -> int:
+        """Epoch of a stream's batch 0: above everything stored before it first ran.
+
+        A folder named after both records it.  ``query_id`` belongs to one stream checkpoint.
+        """
+        root, fs = self._fs(self.root)
+        streams, _ = self._fs(os.path.join(self.root, "_streams"))
+        highest = -1
+        if fs.exists(streams):
+            for status in fs.listStatus(streams):
+                epoch, _, owner = status.getPath().getName().partition("-")
+                if owner == query_id:
+                    return int(epoch)
+                highest = max(highest, int(epoch))
+        for table in fs.listStatus(root) if fs.exists(root) else ():
+            if table.isDirectory() and not table.getPath().getName().startswith("_"):
+                for part in fs.listStatus(table.getPath()):
+                    found = re.search(r"(?:-epoch|^e)(\d{12})", part.getPath().getName())
+                    highest = max(highest, int(found[1])) if found else highest
+        mark, _ = self._fs(os.path.join(self.root, "_streams", f"{highest + 1:012d}-{query_id}"))
+        fs.mkdirs(mark)
+        return highest + 1
+
     # --- append-only logs: one committed part per stream batch -------------------
 
     def _log_parts(self, name: str) -> dict[int, str]:

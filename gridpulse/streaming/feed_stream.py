@@ -126,7 +126,7 @@ class FeedStreamJob:
               available_now: bool = False, max_files_per_trigger: int | None = None,
               processing_time: str = "15 minutes") -> StreamingQuery:
         stream = read_landed(spark, source, OUTAGE_FEED, max_files_per_trigger)
-        return start(stream, self.handle, checkpoint, available_now, processing_time)
+        return start(stream, self.handle, self.store, checkpoint, available_now, processing_time)
 
 
 STREAM_COUNTY_OPEN_OUTAGES_SQL = "WITH " + OUTAGE_DATA_CTE + r"""

@@ -11,7 +11,8 @@ starts AS (
   SELECT DISTINCT CAST(floor(latitude * 10) AS BIGINT) AS cell_lat,
     CAST(floor(longitude * 10) AS BIGINT) AS cell_lon, date_trunc('hour', start_time) AS hour
   FROM outage_data
-  WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND start_time IS NOT NULL)
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND start_time IS NOT NULL
+    AND outage_type <> 'Planned')
 SELECT count(*) FILTER (WHERE o.hour >= TIMESTAMP '2026-02-22 00:00:00') AS rows,
   count(s.hour) FILTER (WHERE o.hour >= TIMESTAMP '2026-02-22 00:00:00') AS positives
 FROM obs o LEFT JOIN starts s USING (cell_lat, cell_lon, hour)
