@@ -154,7 +154,12 @@ def link_groups(apart: DataFrame, docs: DataFrame, size: int, percent: int) -> D
     """
     def search(cell: pa.Table) -> pa.Table:
         cell = cell.combine_chunks()
-        owner, shingles = shingle_sets(cell.column("text").combine_chunks(), size)
+        sets, before = [], 0
+        for block in text_blocks(cell.to_batches(), max_bytes=1 << 20):
+            owner, shingles = shingle_sets(block.column("text"), size)
+            sets.append((owner + before, shingles))
+            before += len(block)
+        owner, shingles = (np.concatenate(x) for x in zip(*sets))
         ids, components = (cell.column(c).to_numpy() for c in ("node", "component"))
         asks, held = (cell.column(c).to_numpy() for c in ("asks", "held"))
         sizes = np.bincount(owner, minlength=len(ids))
