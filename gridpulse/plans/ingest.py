@@ -1,45 +1,46 @@
 """Feed ingest: the keyed outage table, its staging batch and its refusals.
 
-``IngestJob`` is the incremental job: each run takes the landed rows of any
-number of new polls, reloads the staging table with their cleaned batch, logs
-refused rows, and upserts the batch into the keyed target -- newest poll wins,
-nothing is deleted.  Each table is published as a new version (see
-``TableStore``), so a failed run leaves every table as it was.  The set of
-applied polls is a table too: a restarted job skips them, and replaying one
-changes nothing because the upsert is idempotent.
+``IngestJob`` is the incremental job: each run takes landed rows of any polls,
+logs those it has not seen, and derives the polls they belong to anew from all
+their logged rows.  So it makes no difference whether a poll lands whole or in
+parts.  The run reloads the staging table, replaces the polls' refusals and upserts
+the keyed target -- newest poll wins, nothing is deleted.  All tables of a run are
+committed as one unit: a failed run leaves every table as it was, and a repeated
+one finds nothing new.
 
 The batch functions below compute the same results straight from the feed.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridpulse.operators.cleaning import clean_features
+from gridpulse.operators.sizing import broadcast_if_small
 from gridpulse.operators.snapshots import (latest_state, poll_versions, refused_counts,
                                            valid_rows)
 from gridpulse.operators.upsert import upsert_by_version
 from gridpulse.plans import inputs
 from gridpulse.schemas import OUTAGE_TABLE, STATE_COLUMNS
-from gridpulse.session import run_dir
+from gridpulse.session import materialize, run_dir
 from gridpulse.sources.tables import TableStore
 
 TARGET = "outage_data"
 STAGE = "outage_stage"
 QUARANTINE = "outage_quarantine"
-APPLIED = "applied_polls"
+LANDED = "outage_landed"
 
-_APPLIED_SCHEMA = T.StructType([T.StructField("poll_id", T.LongType())])
 _QUARANTINE_SCHEMA = T.StructType([
     T.StructField("poll_id", T.LongType()),
     T.StructField("reason", T.StringType()),
     T.StructField("row_count", T.LongType()),
     T.StructField("keys", T.LongType()),
 ])
-_STAGE_SCHEMA = T.StructType([T.StructField("poll_id", T.LongType())]
+_ROW_SCHEMA = T.StructType([T.StructField("poll_id", T.LongType())]
                              + [f for f in OUTAGE_TABLE.fields if f.name != "last_poll_id"])
 
 
@@ -53,44 +54,67 @@ class IngestJob:
     def create_tables(self) -> None:
         """Create the target and the bookkeeping tables if they are absent."""
         self.store.create_if_absent(TARGET, OUTAGE_TABLE)
-        self.store.create_if_absent(APPLIED, _APPLIED_SCHEMA)
         self.store.create_if_absent(QUARANTINE, _QUARANTINE_SCHEMA)
 
     def target(self) -> DataFrame:
         return self.store.read(TARGET, OUTAGE_TABLE)
 
     def apply(self, feed_rows: DataFrame) -> bool:
-        """Apply the polls in ``feed_rows`` that were not applied before.
-
-        Returns False, leaving every table untouched, when nothing new and
-        valid arrived.
-        """
+        """Apply the rows that were not applied before; False when there are none."""
         self.create_tables()
-        applied = self.store.read(APPLIED, _APPLIED_SCHEMA)
-        new_rows = feed_rows.join(applied, "poll_id", "left_anti")
-        # The cleaned batch feeds the staging table, the refusal log, the upsert
-        # and the applied-poll list: clean it once per run.
-        cleaned = clean_features(new_rows).persist(StorageLevel.MEMORY_AND_DISK)
-        versions = poll_versions(cleaned).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            # One pass materialises the versions and says whether anything is valid.
-            valid_count = versions.agg(F.count_if("consistent")).first()[0]
-            if not valid_count:
-                return False
-            # Stage: the cleaned batch of this run, replacing the previous one.
-            self.store.publish(valid_rows(versions).select(*_STAGE_SCHEMA.fieldNames()), STAGE)
-            stage = self.store.read(STAGE, _STAGE_SCHEMA)
-            self.store.publish(self.store.read(QUARANTINE, _QUARANTINE_SCHEMA)
-                               .unionByName(refused_counts(cleaned, versions)), QUARANTINE)
-            # Upsert: newest poll per key wins; the publish is the commit point.
-            merged = upsert_by_version(self.target(), latest_state(stage))
-            self.store.publish(merged.select(*OUTAGE_TABLE.fieldNames()), TARGET)
-            polls = cleaned.select("poll_id").distinct()
-            self.store.publish(applied.unionByName(polls).distinct(), APPLIED)
-            return True
-        finally:
-            versions.unpersist()
-            cleaned.unpersist()
+        store, unit = self.store, uuid.uuid4().hex
+
+        def write(df: DataFrame, name: str, schema: T.StructType) -> DataFrame:
+            path = store.publish(df.select(*schema.fieldNames()), name, unit=unit)
+            return self.spark.read.schema(schema).parquet(path)
+
+        landed = store.read_all(LANDED, _ROW_SCHEMA)
+        cleaned = clean_features(feed_rows)
+        if landed is not None:
+            # Literal bounds reach the Parquet reader and skip the other polls' files.
+            low, high = feed_rows.agg(F.min("poll_id"), F.max("poll_id")).first()
+            known = landed.where(F.col("poll_id").between(low, high))
+            cleaned = cleaned.join(known, [cleaned[c].eqNullSafe(known[c])
+                                           for c in _ROW_SCHEMA.fieldNames()], "left_anti")
+        new = write(cleaned, LANDED, _ROW_SCHEMA)
+        if new.isEmpty():
+            return False
+        polls = broadcast_if_small(new.select("poll_id").distinct())
+        rows = new if landed is None else new.unionByName(known.join(polls, "poll_id", "left_semi"))
+
+        # Stage: the accepted rows of this run's polls, replacing the previous batch.
+        stage = write(valid_rows(poll_versions(rows)), STAGE, _ROW_SCHEMA)
+        if stage.isEmpty() and store.exists(STAGE):
+            write(store.read(STAGE, _ROW_SCHEMA), STAGE, _ROW_SCHEMA)
+        write(store.read(QUARANTINE, _QUARANTINE_SCHEMA).join(polls, "poll_id", "left_anti")
+              .unionByName(refused_counts(rows)), QUARANTINE, _QUARANTINE_SCHEMA)
+
+        before, updates = self.target(), latest_state(stage)
+        changed, kept = stage.select("objectid").distinct(), before
+        if landed is not None:
+            # A row that a later part of its poll contradicts gives way to the poll before.
+            refused = materialize(self.spark, before.join(
+                polls, F.col("last_poll_id") == F.col("poll_id"), "left_semi").join(
+                stage.select("objectid", F.col("poll_id").alias("last_poll_id")),
+                ["objectid", "last_poll_id"], "left_anti").select("objectid"))
+            if not refused.isEmpty():
+                few = broadcast_if_small(refused)
+                history = landed.unionByName(new).join(few, "objectid", "left_semi")
+                kept = before.join(few, "objectid", "left_anti")
+                updates = updates.join(few, "objectid", "left_anti").unionByName(
+                    latest_state(valid_rows(poll_versions(history))))
+                changed = changed.union(refused).distinct()
+        after = write(upsert_by_version(kept, updates), TARGET, OUTAGE_TABLE)
+        self.publish_dependents(before, after, changed, unit)
+        store.commit(unit)
+        return True
+
+    def publish_dependents(self, before: DataFrame, after: DataFrame, changed: DataFrame,
+                           unit: str) -> None:
+        """Publish tables derived from the target under ``unit``; there are none here.
+
+        ``changed`` holds the keys whose rows may differ between ``before`` and ``after``.
+        """
 
 
 # --- batch results computed straight from the feed ---------------------------
@@ -159,18 +183,13 @@ def sample_record(spark: SparkSession, data_dir: str) -> DataFrame:
 def outage_state_as_of(spark: SparkSession, data_dir: str, poll: int = 1343) -> DataFrame:
     """The keyed table as it stood after ``poll``.
 
-    Built the way an audit replays it: the table as of the polls before
-    ``poll`` is published, then ``poll`` is applied to it incrementally with
-    the ingest job (new location, then readers switch).
+    Built the way an audit replays it: the ingest job applies the polls before
+    ``poll``, then ``poll`` itself.
     """
     store = TableStore(spark, run_dir(spark, "outage-as-of"))
     rows = inputs.feed(spark, data_dir)
-    prior = latest_state(valid_rows(poll_versions(
-        clean_features(rows.where(F.col("poll_id") < F.lit(poll))))))
-    store.publish(prior.select(*OUTAGE_TABLE.fieldNames()), TARGET)
-    earlier = rows.where(F.col("poll_id") < F.lit(poll)).select("poll_id").distinct()
-    store.publish(earlier, APPLIED)
     job = IngestJob(store)
+    job.apply(rows.where(F.col("poll_id") < F.lit(poll)))
     job.apply(rows.where(F.col("poll_id") == F.lit(poll)))
     return job.target()
 

@@ -5,7 +5,8 @@ reads.  Each write therefore goes to a new version folder; Spark's commit
 protocol writes ``_SUCCESS`` only after every task has committed, and readers
 always take the newest version that carries it.  A failed or interrupted
 write leaves the previous version current, so readers never see half a table.
-Old versions are kept; nothing is deleted.
+Versions of several tables can form one unit: all of them become current with
+the unit's marker, or none does.  Old versions are kept; nothing is deleted.
 """
 
 from __future__ import annotations
@@ -14,12 +15,14 @@ import os
 import re
 import time
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _MARKER = "_SUCCESS"
 _EPOCH = re.compile(r"-epoch(\d+)$")
+_UNIT = re.compile(r"-unit([0-9a-f]+)")
 
 
 class TableStore:
@@ -35,23 +38,39 @@ class TableStore:
         jpath = jvm.org.apache.hadoop.fs.Path(path)
         return jpath, jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _versions(self, name: str) -> list[str]:
+    def _versions(self, name: str) -> Iterator[str]:
+        """Paths of the complete versions of ``name``, newest first."""
         jpath, fs = self._fs(os.path.join(self.root, name))
         if not fs.exists(jpath):
-            return []
-        out = []
-        for status in fs.listStatus(jpath):
-            child = status.getPath()
-            if status.isDirectory() and child.getName().startswith("v"):
-                marker, _ = self._fs(child.toString() + "/" + _MARKER)
-                if fs.exists(marker):
-                    out.append(child.toString())
-        return sorted(out, key=lambda p: p.rsplit("/", 1)[-1])
+            return
+        found = [status.getPath() for status in fs.listStatus(jpath) if status.isDirectory()]
+        for child in sorted(found, key=lambda p: p.getName(), reverse=True):
+            unit = _UNIT.search(child.getName())
+            marks = [child.toString() + "/" + _MARKER] + ([self._unit_mark(unit[1])] if unit else [])
+            if child.getName().startswith("v") and all(fs.exists(self._fs(m)[0]) for m in marks):
+                yield child.toString()
+
+    def _unit_mark(self, unit: str) -> str:
+        return os.path.join(self.root, "_units", unit)
+
+    def commit(self, unit: str) -> None:
+        """Make all versions published under ``unit`` current at once."""
+        mark, fs = self._fs(self._unit_mark(unit))
+        fs.mkdirs(mark)
+
+    def current_unit(self, name: str) -> str | None:
+        """Unit that the current version of ``name`` was committed with."""
+        found = _UNIT.search((self.current(name) or "").rsplit("/", 1)[-1])
+        return found[1] if found else None
 
     def current(self, name: str) -> str | None:
         """Path of the newest complete version of ``name``, or None."""
-        versions = self._versions(name)
-        return versions[-1] if versions else None
+        return next(self._versions(name), None)
+
+    def read_all(self, name: str, schema: T.StructType) -> DataFrame | None:
+        """The rows of all complete versions of ``name`` together, or None."""
+        paths = list(self._versions(name))
+        return self.spark.read.schema(schema).parquet(*paths) if paths else None
 
     def exists(self, name: str) -> bool:
         return self.current(name) is not None
@@ -66,13 +85,17 @@ class TableStore:
         return reader.parquet(path)
 
     def publish(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
-                epoch: int | None = None) -> str:
+                epoch: int | None = None, unit: str | None = None) -> str:
         """Write ``df`` as the next version of ``name``; it becomes current on commit.
 
+        With a ``unit``, that is when ``commit(unit)`` is called.
+
         ``epoch`` (a stream batch id) is recorded in the version name, so a
         replayed batch can see that its result is already committed.
         """
         version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        if unit is not None:
+            version += f"-unit{unit}"
         if epoch is not None:
             version += f"-epoch{epoch:012d}"
         path = os.path.join(self.root, name, version)

@@ -1,35 +1,26 @@
 """Keeping the keyed outage table current from the feed read as a stream.
 
-Each landed poll arrives whole (one landing time per poll), so a micro-batch
-holds whole polls -- possibly several, possibly late ones.  A batch is applied
-with the batch rules (identical rows once, NULL and conflicting keys refused)
-and upserted so the highest poll per key wins: a late, lower-numbered poll
-never overwrites newer state.  The keyed table is the ingest's only state;
-each version records the batch id that produced it, so a replayed batch is
-recognised and skipped, and the upsert itself is idempotent.  The optional
-follow-on tables (county counts, enriched weather) are tagged the same way.
+Every micro-batch is one run of the batch ingest job, so the result does not depend
+on where batches begin and end: a poll may land in parts, late or twice.  The
+follow-on tables (county counts, enriched weather) are committed together with the
+keyed table.  When something else has changed the keyed table since, such as a
+backfill, they are derived from all of it once, and from each batch's keys after that.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from gridpulse.operators.cleaning import clean_features
 from gridpulse.operators.enrich import DEFAULT_ENRICHED_AT, enrich
-from gridpulse.operators.snapshots import latest_state, poll_versions, refused_counts, valid_rows
-from gridpulse.operators.upsert import upsert_by_version
-from gridpulse.plans.ingest import OUTAGE_DATA_CTE, TARGET
-from gridpulse.schemas import OUTAGE_FEED, OUTAGE_TABLE
+from gridpulse.plans.ingest import OUTAGE_DATA_CTE, TARGET, IngestJob
+from gridpulse.schemas import OUTAGE_FEED
 from gridpulse.sources.tables import TableStore
 from gridpulse.streaming.common import read_landed, start
 
-QUARANTINE_LOG = "quarantine_log"
 COUNTY_OPEN = "county_open_outages"
-COUNTY_DELTA_LOG = "county_open_deltas"
 ENRICHED = "weather_data"
 
 RESTORED = "Restored"
@@ -53,74 +44,51 @@ def add_counts(counts: DataFrame, delta: DataFrame) -> DataFrame:
     return (counts.unionByName(delta).groupBy("county")
             .agg(F.sum("open_records").cast("bigint").alias("open_records"),
                  F.sum("open_customers").cast("bigint").alias("open_customers"))
-            .where(F.col("open_records") > 0))
+            .where(F.col("open_records") != 0))
 
 
-class FeedStreamJob:
+class FeedStreamJob(IngestJob):
     """Upserts landed polls into ``store``; optional follow-on tables per batch.
 
-    ``county_counts`` keeps a per-county table of open records current by
-    adding each batch's change (computed from the touched keys only, so a
-    trigger costs what its batch costs, not what the whole table costs);
-    ``observations`` (cleaned cell-hour weather) keeps an enriched weather
-    table current by re-enriching the records each batch touched.
+    ``county_counts`` keeps a per-county table of open records current;
+    ``observations`` (cleaned cell-hour weather) an enriched weather table.  Both
+    follow the touched keys only, so a trigger costs what its batch costs.
     """
 
     def __init__(self, store: TableStore, county_counts: bool = False,
                  observations: DataFrame | None = None,
                  enriched_at: str = DEFAULT_ENRICHED_AT):
-        self.store = store
+        super().__init__(store)
         self.county_counts = county_counts
         self.observations = observations
         self.enriched_at = enriched_at
 
     def handle(self, rows: DataFrame, epoch_id: int) -> None:
+        self.apply(rows)
+
+    def _follows_target(self, name: str) -> bool:
+        unit = self.store.current_unit(name)
+        return unit is not None and unit == self.store.current_unit(TARGET)
+
+    def publish_dependents(self, before: DataFrame, after: DataFrame, changed: DataFrame,
+                           unit: str) -> None:
         store = self.store
-        store.create_if_absent(TARGET, OUTAGE_TABLE)
-        cleaned = clean_features(rows).persist(StorageLevel.MEMORY_AND_DISK)
-        versions = poll_versions(cleaned).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            batch = latest_state(valid_rows(versions))
-            if store.current_epoch(TARGET) < epoch_id:
-                store.append(refused_counts(cleaned, versions), QUARANTINE_LOG, epoch_id)
-                before = store.read(TARGET, OUTAGE_TABLE)
-                if self.county_counts:
-                    self._log_delta(before, batch, epoch_id)
-                merged = upsert_by_version(before, batch)
-                store.publish(merged.select(*OUTAGE_TABLE.fieldNames()), TARGET, epoch=epoch_id)
-            target = store.read(TARGET, OUTAGE_TABLE)
-            if self.county_counts and store.current_epoch(COUNTY_OPEN) < epoch_id:
-                delta = store.read_log_part(COUNTY_DELTA_LOG, epoch_id, _COUNTS)
-                store.create_if_absent(COUNTY_OPEN, _COUNTS)
-                store.publish(add_counts(store.read(COUNTY_OPEN, _COUNTS), delta),
-                              COUNTY_OPEN, epoch=epoch_id)
-            if self.observations is not None and store.current_epoch(ENRICHED) < epoch_id:
-                self._enrich(target, batch.select("objectid"), epoch_id)
-        finally:
-            versions.unpersist()
-            cleaned.unpersist()
-
-    def _log_delta(self, before: DataFrame, batch: DataFrame, epoch_id: int) -> None:
-        # The county change a batch makes, from the touched keys only: their new
-        # rows counted in, their old rows counted out.  It is logged under the
-        # batch id before the keyed table is replaced, so a replay after any
-        # crash finds it and adds it exactly once.
-        keys = batch.select("objectid")
-        old = before.join(keys, "objectid", "left_semi")
-        new = upsert_by_version(old, batch)
-        delta = county_open_counts(new).unionByName(county_open_counts(old, sign=-1))
-        self.store.append(delta, COUNTY_DELTA_LOG, epoch_id)
-
-    def _enrich(self, target: DataFrame, keys: DataFrame, epoch_id: int) -> None:
-        # Re-enrich every record the batch touched from its current state; the
-        # rest of the table is kept.  Recomputing from the current state makes a
-        # replay after a crash give the same table.
-        store = self.store
-        touched = target.join(keys, "objectid", "left_semi")
-        fresh = enrich(touched, self.observations, self.enriched_at)
-        kept = store.read(ENRICHED)
-        kept = fresh.limit(0) if kept is None else kept.join(keys, "objectid", "left_anti")
-        store.publish(kept.unionByName(fresh), ENRICHED, epoch=epoch_id)
+        new = after.join(changed, "objectid", "left_semi")
+        if self.county_counts:
+            if self._follows_target(COUNTY_OPEN):
+                old = before.join(changed, "objectid", "left_semi")
+                counts = add_counts(store.read(COUNTY_OPEN, _COUNTS), county_open_counts(new)
+                                    .unionByName(county_open_counts(old, sign=-1)))
+            else:
+                counts = county_open_counts(after)
+            store.publish(counts, COUNTY_OPEN, unit=unit)
+        if self.observations is not None:
+            if self._follows_target(ENRICHED):
+                weather = (store.read(ENRICHED).join(changed, "objectid", "left_anti")
+                           .unionByName(enrich(new, self.observations, self.enriched_at)))
+            else:
+                weather = enrich(after, self.observations, self.enriched_at)
+            store.publish(weather, ENRICHED, unit=unit)
 
     def start(self, spark: SparkSession, source: str, checkpoint: str,
               available_now: bool = False, max_files_per_trigger: int | None = None,

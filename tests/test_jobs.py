@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridpulse.plans import ingest, inputs
-from gridpulse.plans.ingest import IngestJob, TARGET
-from gridpulse.schemas import OUTAGE_TABLE
+from gridpulse.plans.ingest import LANDED, QUARANTINE, STAGE, TARGET, IngestJob
+from gridpulse.schemas import OUTAGE_FEED, OUTAGE_TABLE
 from gridpulse.sources.tables import TableStore
 from gridpulse.streaming.common import run_to_end
 from gridpulse.streaming.feed_stream import COUNTY_OPEN, FeedStreamJob, county_open_counts
@@ -47,6 +47,77 @@ def test_failed_publish_keeps_previous_version(spark, small):
     assert _rows(job.target()) == before
 
 
+# Made-up rows for the test: (poll_id, objectid, county).
+PARTS = [[(1, 1, "A"), (1, 2, "A"), (2, 1, "B")],
+         [(2, 1, "C"), (2, 2, "D"), (1, None, "A")],     # contradicts record 1 of poll 2
+         [(2, 1, "B"), (1, 3, "A")]]                     # the first version again
+
+
+def _feed_rows(spark, rows):
+    return spark.createDataFrame(
+        [(p, None, {"OBJECTID": k, "County": c}, None) for p, k, c in rows], OUTAGE_FEED)
+
+
+def _tables(store):
+    return {name: _rows(store.read(name)) if store.exists(name) else None
+            for name in (TARGET, QUARANTINE, STAGE)} | {
+                LANDED: len(list(store._versions(LANDED)))}
+
+
+def test_polls_in_parts_equal_whole_polls(spark):
+    whole, split = IngestJob(_store(spark)), FeedStreamJob(_store(spark), county_counts=True)
+    whole.apply(_feed_rows(spark, sum(PARTS, [])))
+    for i, part in enumerate(PARTS):
+        split.handle(_feed_rows(spark, part), i)
+    for name in (TARGET, QUARANTINE):
+        assert _rows(split.store.read(name)) == _rows(whole.store.read(name))
+    state = {r["objectid"]: (r["county"], r["last_poll_id"]) for r in split.target().collect()}
+    assert state == {1: ("A", 1), 2: ("D", 2), 3: ("A", 1)}
+    assert _rows(split.store.read(QUARANTINE)) == [(1, "null_key", 1, 0), (2, "conflicting_key", 2, 1)]
+    assert _rows(split.store.read(COUNTY_OPEN)) == [("A", 2, 0), ("D", 1, 0)]
+
+
+def test_failed_ingest_changes_no_table(spark, monkeypatch):
+    store = _store(spark)
+    job = IngestJob(store)
+    job.apply(_feed_rows(spark, PARTS[0]))
+    before, publish = _tables(store), store.publish
+    for failing in (LANDED, STAGE, QUARANTINE, TARGET):
+        def broken(df, name, **options):
+            path = publish(df, name, **options)
+            if name == failing:
+                raise OSError("made-up failure")
+            return path
+        monkeypatch.setattr(store, "publish", broken)
+        with pytest.raises(OSError):
+            job.apply(_feed_rows(spark, PARTS[1]))
+        assert _tables(store) == before
+    monkeypatch.setattr(store, "publish", publish)
+    job.apply(_feed_rows(spark, PARTS[1]))
+    clean = IngestJob(_store(spark))
+    for part in PARTS[:2]:
+        clean.apply(_feed_rows(spark, part))
+    assert _tables(store) == _tables(clean.store)
+
+
+def test_refusals_are_logged_without_valid_rows(spark):
+    job = IngestJob(_store(spark))
+    job.apply(_feed_rows(spark, PARTS[0]))
+    stage = _rows(job.store.read(STAGE))
+    assert job.apply(_feed_rows(spark, [(5, None, "A")]))
+    assert (5, "null_key", 1, 0) in _rows(job.store.read(QUARANTINE))
+    assert _rows(job.store.read(STAGE)) == stage
+
+
+def test_county_counts_after_a_backfill(spark):
+    store = _store(spark)
+    stream = FeedStreamJob(store, county_counts=True)
+    IngestJob(store).apply(_feed_rows(spark, PARTS[0]))
+    for i, rows in enumerate(([(3, 9, "Z")], [(3, 8, "Z")])):
+        stream.handle(_feed_rows(spark, rows), i)
+        assert _rows(store.read(COUNTY_OPEN)) == _rows(county_open_counts(stream.target()))
+
+
 def _land(df, unit, landed, dest, groups):
     """Write rows in ``groups`` successive landing folders, oldest landing first."""
     from pyspark.sql import Window
