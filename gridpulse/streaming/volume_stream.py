@@ -3,21 +3,18 @@
 A poll's window is the hour holding its scheduled slot.  Late polls update
 their own window; no row is dropped for lateness.  Per batch:
 
-* per-poll figures (rows, refused rows) go to an append-only log, one part
-  per batch id;
-* (window, objectid) pairs not seen before in their window go to a second
-  log, clustered by hour, so distinct records are counted exactly and a
-  batch reads back only the pairs of the hours it touched;
-* the result rows of the windows the batch touched are recomputed from the
-  logs and the table is republished, tagged with the batch id.
-
-A replayed batch finds its log parts committed and its result published, so
-nothing is counted twice.
+* the distinct rows of each poll and record, as a hash with the number of
+  repeats, go to an append-only log, one part per batch id, clustered by hour;
+* the result rows of the hours the batch touched are recomputed from the log
+  and the table is republished, tagged with the batch id.
+
+The log holds all that the counts need, so a poll may be spread over batches: its
+rows add up, and versions of a record that contradict each other are found.  A
+replayed batch finds its log part committed, so nothing is counted twice.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,23 +22,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridpulse.functions import floor_hour, poll_slot_start, utc_seconds
 from gridpulse.operators.cleaning import clean_features
-from gridpulse.operators.snapshots import refused_counts
 from gridpulse.plans.ingest import FEED_QUARANTINE_SQL
-from gridpulse.schemas import OUTAGE_FEED
+from gridpulse.schemas import OUTAGE_FEED, STATE_COLUMNS
 from gridpulse.sources.tables import TableStore
 from gridpulse.streaming.common import read_landed, start
 
-POLL_LOG = "poll_volume_log"
-PAIR_LOG = "window_record_log"
+ROW_LOG = "poll_row_log"
 RESULT = "feed_volume"
 
-_POLL_SCHEMA = T.StructType([
-    T.StructField("poll_id", T.LongType()), T.StructField("window_start", T.TimestampNTZType()),
-    T.StructField("row_count", T.LongType()), T.StructField("refused", T.LongType())])
-# The pair log is clustered by hour, so a batch reads back only its hours.
-_PAIR_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampNTZType()), T.StructField("objectid", T.LongType()),
-    T.StructField("hour_key", T.LongType())])
+# Clustered by hour, so a batch reads back only its hours.
+_ROW_SCHEMA = T.StructType([T.StructField(c, T.LongType())
+                            for c in ("hour_key", "poll_id", "objectid", "version", "n")])
 RESULT_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampNTZType()), T.StructField("polls", T.LongType()),
     T.StructField("row_count", T.LongType()), T.StructField("records", T.LongType()),
@@ -53,10 +44,23 @@ def window_of(poll_id) -> F.Column:
 
 
 def hour_key(window_start) -> F.Column:
-    """Hours since 1970 of a window start: the pair log's clustering key."""
+    """Hours since 1970 of a window start: the log's clustering key."""
     return F.floor(utc_seconds(window_start) / F.lit(3600)).cast("bigint")
 
 
+def hourly_volume(log: DataFrame) -> DataFrame:
+    """Polls, rows, distinct records and refused rows per hour of logged rows."""
+    keyed = F.col("objectid").isNotNull()
+    versions = F.count_distinct("version")
+    per_record = log.groupBy("poll_id", "objectid").agg(F.sum("n").alias("n"), versions.alias("versions"))
+    return (per_record.groupBy(window_of(F.col("poll_id")).alias("window_start"))
+            .agg(F.count_distinct("poll_id").alias("polls"),
+                 F.sum("n").cast("bigint").alias("row_count"),
+                 F.count_distinct("objectid").alias("records"),
+                 F.coalesce(F.sum(F.when(~keyed | (F.col("versions") > 1), F.col("versions"))), F.lit(0))
+                 .cast("bigint").alias("refused")))
+
+
 class FeedVolumeJob:
     def __init__(self, store: TableStore):
         self.store = store
@@ -69,47 +73,17 @@ class FeedVolumeJob:
         store.create_if_absent(RESULT, RESULT_SCHEMA)
         if store.current_epoch(RESULT) >= epoch_id:
             return
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            cleaned = clean_features(rows)
-            refused = (refused_counts(cleaned).groupBy("poll_id")
-                       .agg(F.sum("row_count").alias("refused")))
-            per_poll = (rows.groupBy("poll_id").agg(F.count(F.lit(1)).alias("row_count"))
-                        .join(refused, "poll_id", "left")
-                        .select("poll_id", window_of(F.col("poll_id")).alias("window_start"),
-                                "row_count",
-                                F.coalesce("refused", F.lit(0)).cast("bigint").alias("refused")))
-            store.append(per_poll, POLL_LOG, epoch_id)
-            touched = per_poll.select("window_start").distinct().persist()
-            # A batch touches a handful of hours: list them to prune the log reads.
-            hours = [r[0] for r in touched.select(hour_key(F.col("window_start"))).collect()]
-            pairs = (rows.where(F.col("attributes.OBJECTID").isNotNull())
-                     .select(window_of(F.col("poll_id")).alias("window_start"),
-                             F.col("attributes.OBJECTID").alias("objectid")).distinct()
-                     .withColumn("hour_key", hour_key(F.col("window_start"))))
-            seen = store.read_log(PAIR_LOG, _PAIR_SCHEMA).where(F.col("hour_key").isin(hours))
-            store.append(pairs.join(seen, ["window_start", "objectid", "hour_key"], "left_anti"),
-                         PAIR_LOG, epoch_id, cluster_by=["hour_key"])
-            self._publish(touched, hours, epoch_id)
-            touched.unpersist()
-        finally:
-            rows.unpersist()
-
-    def _publish(self, touched: DataFrame, hours: list[int], epoch_id: int) -> None:
-        store = self.store
-        polls = (store.read_log(POLL_LOG, _POLL_SCHEMA).join(touched, "window_start", "left_semi")
-                 .dropDuplicates(["poll_id"])
-                 .groupBy("window_start")
-                 .agg(F.count(F.lit(1)).alias("polls"),
-                      F.sum("row_count").cast("bigint").alias("row_count"),
-                      F.sum("refused").cast("bigint").alias("refused")))
-        records = (store.read_log(PAIR_LOG, _PAIR_SCHEMA).where(F.col("hour_key").isin(hours))
-                   .groupBy("window_start").agg(F.count(F.lit(1)).alias("records")))
-        fresh = (polls.join(records, "window_start", "left")
-                 .select("window_start", "polls", "row_count",
-                         F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
-                         "refused"))
-        kept = store.read(RESULT, RESULT_SCHEMA).join(touched, "window_start", "left_anti")
+        cleaned = clean_features(rows)
+        # NULLs leave a hash as it is, so which columns are NULL is hashed too.
+        version = F.xxhash64(*STATE_COLUMNS, *[F.isnull(c) for c in STATE_COLUMNS])
+        store.append(cleaned.groupBy(hour_key(window_of(F.col("poll_id"))).alias("hour_key"), "poll_id",
+                                     "objectid", version.alias("version"))
+                     .agg(F.count(F.lit(1)).alias("n")), ROW_LOG, epoch_id, cluster_by=["hour_key"])
+        # A batch touches a bounded number of hours: list them to prune the log reads.
+        hours = [r[0] for r in store.read_log_part(ROW_LOG, epoch_id, _ROW_SCHEMA)
+                 .select("hour_key").distinct().collect()]
+        fresh = hourly_volume(store.read_log(ROW_LOG, _ROW_SCHEMA).where(F.col("hour_key").isin(hours)))
+        kept = self.result().where(~hour_key(F.col("window_start")).isin(hours))
         store.publish(kept.unionByName(fresh), RESULT, epoch=epoch_id)
 
     def start(self, spark: SparkSession, source: str, checkpoint: str,

@@ -13,6 +13,7 @@ from gridpulse.sources.tables import TableStore
 from gridpulse.streaming.common import run_to_end
 from gridpulse.streaming.feed_stream import COUNTY_OPEN, FeedStreamJob, county_open_counts
 from gridpulse.streaming.pages_stream import PagesStreamJob
+from gridpulse.streaming.volume_stream import STREAM_FEED_VOLUME_SQL, FeedVolumeJob
 from tests.oracle import assert_same, duck
 
 
@@ -118,6 +119,16 @@ def test_county_counts_after_a_backfill(spark):
         assert _rows(store.read(COUNTY_OPEN)) == _rows(county_open_counts(stream.target()))
 
 
+def test_feed_volume_of_split_polls(spark, odd):
+    feed = inputs.feed(spark, odd)
+    job = FeedVolumeJob(_store(spark))
+    for i in range(3):                          # row by row, not poll by poll
+        part = feed.where(F.pmod(F.xxhash64("attributes.County", "polled_at"), F.lit(3)) == i)
+        job.handle(part, i)
+        job.handle(part, i)
+    assert_same(job.result(), duck(odd), STREAM_FEED_VOLUME_SQL)
+
+
 def _land(df, unit, landed, dest, groups):
     """Write rows in ``groups`` successive landing folders, oldest landing first."""
     from pyspark.sql import Window
