@@ -52,18 +52,13 @@ FEED_PAGES = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
-# How a response body is parsed.  Every leaf is read as text so that numbers
-# sent as quoted text parse the same way as JSON numbers; the cleaning step
-# casts them.  ``error`` and the corrupt-record column classify unusable files.
+# How a feature of a response body is parsed.  Every leaf is read as text so that numbers
+# sent as quoted text parse the same way as JSON numbers; the cleaning step casts them.
 _TEXT_ATTRIBUTES = T.StructType([T.StructField(f.name, T.StringType()) for f in FEED_ATTRIBUTES])
 _TEXT_POINT = T.StructType([T.StructField("x", T.StringType()), T.StructField("y", T.StringType())])
-PAGE_BODY = T.StructType([
-    T.StructField("features", T.ArrayType(T.StructType([
-        T.StructField("attributes", _TEXT_ATTRIBUTES),
-        T.StructField("geometry", _TEXT_POINT),
-    ]))),
-    T.StructField("error", T.StringType()),
-    T.StructField("_corrupt_record", T.StringType()),
+PAGE_FEATURE = T.StructType([
+    T.StructField("attributes", _TEXT_ATTRIBUTES),
+    T.StructField("geometry", _TEXT_POINT),
 ])
 
 _METRIC_FIELDS = [T.StructField(m, T.DoubleType()) for m in METRICS]

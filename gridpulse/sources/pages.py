@@ -3,7 +3,8 @@
 A body is one response page: a JSON object with ``features[]``, each holding
 ``attributes`` and a point ``geometry``.  Unusable bodies -- HTML error pages,
 truncated text, error objects, empty feature lists -- yield no rows and are
-reported with a reason; the other files still load.
+reported with a reason; the other files still load.  A malformed feature reads as
+one without attributes, and so has no key; the others of its page still load.
 """
 
 from __future__ import annotations
@@ -11,25 +12,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridpulse.schemas import FEED_ATTRIBUTES, PAGE_BODY
-
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+from gridpulse.schemas import FEED_ATTRIBUTES, PAGE_FEATURE
 
 
 def parse_bodies(pages: DataFrame) -> DataFrame:
-    """Add ``doc`` (the parsed body) and ``reason`` (NULL when the file yields features)."""
-    doc = F.from_json("body", PAGE_BODY, _JSON_OPTIONS)
-    parsed = pages.withColumn("doc", doc)
-    has_features = F.coalesce(F.size(F.col("doc.features")) > 0, F.lit(False)) & \
-        F.col("doc._corrupt_record").isNull()
+    """Add ``features`` (the text of each) and ``reason`` (NULL when the file yields features)."""
+    # Inside brackets, text after the JSON value makes the whole invalid instead of being ignored.
+    alone = F.concat(F.lit("["), F.col("body"), F.lit("]"))
+    parsed = pages.withColumn("_docs", F.from_json(alone, "array<struct<features: array<string>>>"))
+    features = F.when(F.size("_docs") == 1, F.get("_docs", F.lit(0))["features"])
     # Classification of the rest runs only for non-yielding bodies (CASE is lazy).
-    valid_json = F.get_json_object("body", "$").isNotNull() | (F.trim("body") == F.lit("null"))
+    valid_json = F.coalesce(F.size(F.from_json(alone, "array<string>")) == 1, F.lit(False))
     keys = F.json_object_keys("body")
-    reason = (F.when(has_features, F.lit(None).cast("string"))
+    reason = (F.when(F.coalesce(F.size(features) > 0, F.lit(False)), F.lit(None).cast("string"))
               .when(~valid_json, F.lit("not_json"))
               .when(F.coalesce(F.array_contains(keys, "error"), F.lit(False)), F.lit("error"))
               .otherwise(F.lit("no_features")))
-    return parsed.withColumn("reason", reason)
+    return parsed.withColumns({"features": features, "reason": reason}).drop("_docs")
 
 
 def file_rejects(pages: DataFrame) -> DataFrame:
@@ -58,7 +57,8 @@ def page_features(pages: DataFrame) -> DataFrame:
     feats = (parse_bodies(pages)
              .where(F.col("reason").isNull())
              .select("body_id", "poll_id", F.col("landed_at").alias("polled_at"),
-                     F.explode("doc.features").alias("f")))
+                     F.explode("features").alias("f"))
+             .withColumn("f", F.from_json("f", PAGE_FEATURE)))
     attrs = F.struct(*[_typed(f.name, F.col(f"f.attributes.{f.name}")).alias(f.name)
                        for f in FEED_ATTRIBUTES])
     geom = F.when(F.col("f.geometry").isNotNull(),

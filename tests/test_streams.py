@@ -1,6 +1,6 @@
 from gridpulse.plans import ingest
 from gridpulse.sources import TableStore, read_outage_feed, table_path
-from gridpulse.sources.pages import page_features
+from gridpulse.sources.pages import file_rejects, page_features
 from gridpulse.streaming.common import run_to_end
 from gridpulse.streaming.feed_stream import FeedStreamJob
 
@@ -33,3 +33,20 @@ def test_whole_numbers_in_any_notation(spark):
                                   "body_id long, poll_id long, landed_at timestamp, file_name string, body string")
     found = page_features(pages).orderBy("body_id").select("attributes.StartDate").collect()
     assert [r[0] for r in found] == [1746100800999, 1746100800999, 1746100800000]
+
+
+def test_malformed_features_and_text_after_the_body(spark):
+    good = '{"attributes": {"OBJECTID": 1, "County": "A"}, "geometry": {"x": 2.5, "y": "3"}}'
+    # Made-up bodies for the test, some deliberately corrupted.
+    bodies = ['{"features": [%s, {"attributes": 5}, 7, null]}' % good, '{"features": [%s]} <html>' % good,
+              '{"features": [%s' % good, '{"features": []}', '{"features": 3}', '{"error": {"code": 1}}',
+              "null", "[]", "{}, {}", "", None]
+    pages = spark.createDataFrame([(i, 1, None, "f", b) for i, b in enumerate(bodies)],
+                                  "body_id long, poll_id long, landed_at timestamp, file_name string, body string")
+    found = page_features(pages).collect()
+    assert [r["body_id"] for r in found] == [0] * 4
+    keyed = [r for r in found if r["attributes"] and r["attributes"]["OBJECTID"]]
+    assert [(r["attributes"]["County"], tuple(r["geometry"])) for r in keyed] == [("A", (2.5, 3.0))]
+    assert {r["body_id"]: r["reason"] for r in file_rejects(pages).collect()} == {
+        1: "not_json", 2: "not_json", 3: "no_features", 4: "no_features", 5: "error",
+        6: "no_features", 7: "no_features", 8: "not_json", 9: "not_json", 10: "not_json"}
