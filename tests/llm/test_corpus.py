@@ -132,6 +132,22 @@ def test_text_scores(spark, docs, rows, empty):
     assert language_model.score_texts(docs, empty).count() == len(rows)
 
 
+def test_predictors_keep_all_contexts_apart():
+    import numpy as np
+    keys = np.unique(np.random.default_rng(1).integers(0, 2**64, 4_000_000, np.uint64))
+    odds = (np.arange(len(keys)) % 127 + 1).astype(np.int8)
+    table = language_model.OddsTable.build(keys[::2], odds[::2])
+    assert (table.find(keys[::2]) == odds[::2]).all()
+    assert np.count_nonzero(table.find(keys[1::2])) < 10
+
+
+def test_scores_do_not_depend_on_where_contexts_are_looked_up(docs):
+    train = docs.where("doc_id % 5 > 0")
+    near, far = ({r["doc_id"]: r["score"] for r in language_model.score_texts(docs, train, **how).collect()}
+                 for how in ({}, {"table_entries": 0}))
+    assert far == pytest.approx(near)
+
+
 def test_languages(spark, empty):
     rng = random.Random(3)
     kinds = {"aa": ["tion", "the", "ing"], "bb": ["keit", "sch", "ung"]}
