@@ -141,6 +141,23 @@ def test_predictors_keep_all_contexts_apart():
     assert np.count_nonzero(table.find(keys[1::2])) < 10
 
 
+def test_first_weights_follow_the_training_texts():
+    import numpy as np
+    rng = np.random.default_rng(2)
+    levels = rng.integers(0, 16, (language_model.CONTEXTS, 400_000))
+    levels[0] = np.maximum(levels[0], 1)
+    true = rng.uniform(0.1, 0.6, (language_model.CONTEXTS, language_model.GATES))
+    gates = sum((x > 0) << i for i, x in enumerate(levels[1:]))
+    odds = (true[:, gates] * language_model._MIDDLE[levels]).sum(axis=0)
+    ones = rng.random(len(odds)) < 1 / (1 + np.exp(-odds))
+    cells, counts = np.unique(sum(x << (4 * i + 1) for i, x in enumerate(levels)) + ones, return_counts=True)
+    found = language_model.fit_weights(cells, counts)
+    for i in range(language_model.CONTEXTS):
+        known = [g for g in range(language_model.GATES) if not i or g >> (i - 1) & 1]
+        assert found[i, known] == pytest.approx(true[i, known], abs=0.15)
+    assert language_model._segments(np.array([0, 255, 256, 767, 768, 7936])).tolist() == [0, 0, 1, 1, 2, 5]
+
+
 def test_scores_do_not_depend_on_where_contexts_are_looked_up(docs):
     train = docs.where("doc_id % 5 > 0")
     near, far = ({r["doc_id"]: r["score"] for r in language_model.score_texts(docs, train, **how).collect()}
