@@ -15,9 +15,9 @@ With 40 bands of 5 coordinates, a pair at the threshold is missed once in about
 million cases, more similar ones less often.
 
 Defined cases: a text with fewer words than a shingle is one shingle; one without
-words, or NULL, is linked with nothing; rows that share a ``doc_id`` are one
-document; a NULL ``doc_id`` is in no component and is kept; an empty table gives no
-rows.  Other columns are ignored.
+words, or NULL, is linked with nothing; an empty table gives no rows.  Components name
+documents by ``doc_id``: there, rows that share one are one document, and a NULL is in no
+component.  ``distinct_documents`` tells all rows apart, whatever their ids.
 """
 
 from __future__ import annotations
@@ -266,9 +266,18 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 
 
 def distinct_documents(docs: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """One document of each near-duplicate group, with all its columns."""
-    gone = near_duplicates(docs, doc_id=doc_id).where("NOT kept").select(F.col("id").alias("_gone"))
-    return docs.join(gone.distinct(), docs[doc_id] == F.col("_gone"), "left_anti")
+    """One document of each near-duplicate group, with all its columns: that with the smallest id."""
+    rows, ids = docs.agg(F.count(F.lit(1)), F.count_distinct(F.col(doc_id).cast("long"))).first()
+    if rows == ids:
+        gone = near_duplicates(docs, doc_id=doc_id).where("NOT kept").select(F.col("id").alias("_gone"))
+        return docs.join(gone, docs[doc_id] == F.col("_gone"), "left_anti")
+    # Missing or repeated ids don't tell rows apart: number the rows, and keep the numbers.
+    numbered = materialize(docs.sparkSession, docs.withColumn("_row", F.monotonically_increasing_id()))
+    order = F.struct(F.col(doc_id).isNull(), F.col(doc_id), F.xxhash64("text"), F.col("_row"))
+    first = (near_duplicates(numbered, doc_id="_row").select(F.col("id").alias("_row"), "component_id")
+             .join(numbered.select("_row", order.alias("order")), "_row")
+             .groupBy("component_id").agg(F.min("order")["_row"].alias("_row")))
+    return numbered.join(first.select("_row"), "_row", "left_semi").select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,7 +101,10 @@ def test_near_duplicates(docs, rows, empty, repeated, shingle):
     assert near_duplicates.near_duplicates(empty).count() == 0
     kept = near_duplicates.distinct_documents(repeated)
     assert kept.columns == repeated.columns
-    assert sorted((r[0] for r in kept.collect()), key=str) == [1, 1, 1, None]
+    assert sorted((r["doc_id"], r["text"][:5]) for r in kept.collect()) == [(1, "other"), (1, "w0 w1")]
+    unnamed = near_duplicates.distinct_documents(repeated.where("doc_id IS NULL").union(
+        repeated.where("doc_id IS NULL")))
+    assert [r["doc_id"] for r in unnamed.collect()] == [None]
 
 
 def test_components_of_long_chains(spark):
