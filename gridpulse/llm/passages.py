@@ -12,7 +12,8 @@ that length.  So the work goes in three steps:
 3. Each text drops the words of its repeats.
 
 Between steps, hashes travel packed, sorted by bucket, and each block of texts
-sends a hash only once, so a passage that a third of all texts share stays small.
+asks about a hash only once.  Its other places in the block are repeats already and go
+to their own texts, so a passage that a third of all texts share stays small.
 Anchors come back as a bitmap of fixed size.  When it fills up, more windows are
 compared in step 2, but the result stays the same.
 
@@ -87,6 +88,12 @@ def find_anchors(texts: DataFrame, size: int, buckets: int, slice_bits: int) ->
     return b"".join(parts.get(i, bytes(slice_bits // 8)) for i in range(buckets))
 
 
+def meeting_buckets(anchors: np.ndarray, asks: np.ndarray, ids: np.ndarray, versions: np.ndarray,
+                    buckets: int) -> np.ndarray:
+    """Where windows go: those that ask to their anchor's bucket, known repeats to their text's."""
+    return np.where(asks, deal(mix(anchors), buckets), home(ids, versions, buckets))
+
+
 def repeated_windows(texts: DataFrame, size: int, block: int, buckets: int, slice_bits: int,
                      anchors: Broadcast) -> DataFrame:
     """``id``, ``version`` and ``starts``: windows of ``size`` words that occurred earlier."""
@@ -107,9 +114,9 @@ def repeated_windows(texts: DataFrame, size: int, block: int, buckets: int, slic
             _, firsts = np.unique(full[chosen], return_index=True)
             asks = np.zeros(len(chosen), bool)
             asks[firsts] = True
-            bucket = deal(mix(blocks[after[chosen]]), buckets)
             text = np.repeat(np.arange(len(part)), np.diff(words.first))[chosen]
             ids, versions = (part.column(c).to_numpy()[text] for c in ("id", "version"))
+            bucket = meeting_buckets(blocks[after[chosen]], asks, ids, versions, buckets)
             starts = (chosen - words.first[text]).astype(np.int32)
             order = np.lexsort((chosen, ~asks, bucket))
             runs = bucket[order].astype(np.int64) * 2 + ~asks[order]
@@ -153,7 +160,7 @@ def repeated_windows(texts: DataFrame, size: int, block: int, buckets: int, slic
 
     return (texts.mapInArrow(windows, "bucket int, asks boolean, hashes binary, ids binary, "
                                       "versions binary, starts binary")
-            .groupBy("bucket").applyInArrow(
+            .groupBy("bucket", "asks").applyInArrow(
                 later, "bucket int, ids binary, versions binary, starts binary")
             .groupBy("bucket").applyInArrow(by_text, "id long, version long, starts array<int>"))
 

@@ -82,6 +82,15 @@ def test_passages(docs, rows, empty, repeated):
     assert sorted(map(tuple, left), key=str) == [(1, 0), (1, 60), (1, 60), (2, 60), (None, 0)]
 
 
+def test_places_of_a_common_passage_are_spread():
+    import numpy as np
+    n, buckets = 10_000, 50
+    asks = np.arange(n) % 100 == 0
+    found = passages.meeting_buckets(np.full(n, 7, np.uint64), asks, np.arange(n), np.zeros(n, np.int64), buckets)
+    assert len(set(found[asks])) == 1
+    assert np.bincount(found[~asks], minlength=buckets).max() < 2 * n / buckets
+
+
 @pytest.mark.parametrize("shingle", [4, 5])
 def test_near_duplicates(docs, rows, empty, repeated, shingle):
     sets, parent = {}, {}
