@@ -87,9 +87,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array) -> Words:
+def split_words(texts: pa.Array, between: np.ndarray = WHITESPACE) -> Words:
+    """The words of all texts; ``between`` tells for each byte whether it separates words."""
     data, offsets = text_bytes(texts)
-    inside = ~WHITESPACE[data]
+    inside = ~between[data]
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     stops[:-1] &= ~inside[1:]
