@@ -42,9 +42,11 @@ KEPT_SHARE = 80            # percent of a phrase's occurrences that a longer one
 TOP = 2000
 UNKNOWN_LANGUAGE = "und"
 
-GROUP_SUFFIXES = 4_000_000  # memory budget of a group
+GROUP_SUFFIXES = 1_000_000  # memory budget of a group
 _COUNTERS = 1 << 24         # hashed counters of words and pairs, one byte each
 _PARTS = 64
+_BLOCK_BYTES = 1 << 20
+_MERGED_ROWS = 1_000_000    # short suffixes that a task collects before it adds them up
 _SLOTS = 1 << 16            # prefixes are counted and grouped by the first 16 bits of their hash
 
 _BREAKS = np.zeros(256, bool)
@@ -107,7 +109,7 @@ def _count_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """One task's counters, which stop at 255, and its suffixes per prefix slot."""
     seen = np.zeros(_COUNTERS, np.uint8)
     slots = np.zeros((2, _SLOTS), np.int64)
-    for block in text_blocks(batches):
+    for block in text_blocks(batches, max_bytes=_BLOCK_BYTES):
         t = _read(block)
         pairs = _pairs(t)[t.follow > 0]
         for level, hashes in enumerate((t.hashes, pairs)):
@@ -160,13 +162,40 @@ class Prefixes(NamedTuple):
         return group, length
 
 
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same suffixes; those of one or two words, which blocks share, are added up."""
+    short, rows = [], 0
+
+    def added() -> list[pa.RecordBatch]:
+        table = pa.Table.from_batches(short).group_by(["lang", "w1", "w2"]).aggregate(
+            [("times", "sum"), ("group", "min"), ("shared", "min")])
+        none = pa.chunked_array([pa.nulls(table.num_rows, pa.string())])
+        return pa.table([table["group_min"], table["lang"], table["w1"], table["w2"], none, none,
+                         table["shared_min"], table["times_sum"]], _SUFFIX_NAMES).to_batches()
+
+    for batch in batches:
+        ends = pc.is_null(batch.column("w3"))
+        short.append(batch.filter(ends))
+        rows += short[-1].num_rows
+        yield batch.filter(pc.invert(ends))
+        if rows > _MERGED_ROWS:
+            yield from added()
+            short, rows = [], 0
+    if short:
+        yield from added()
+
+
 def _suffixes(batches: Iterator[pa.RecordBatch], prefixes, budget: int) -> Iterator[pa.RecordBatch]:
+    return _merged(_block_suffixes(batches, prefixes.value, budget))
+
+
+def _block_suffixes(batches: Iterator[pa.RecordBatch], known: Prefixes, budget: int,
+                    ) -> Iterator[pa.RecordBatch]:
     """Distinct suffixes of each block, cut before the first rare pair, with their number.
 
     The empty phrase counts the words of a language.
     """
-    known = prefixes.value
-    for block in text_blocks(batches):
+    for block in text_blocks(batches, max_bytes=_BLOCK_BYTES):
         t = _read(block, strings=True)
         n = len(t.hashes)
         coded = t.words.dictionary_encode()
