@@ -8,9 +8,8 @@ so that a group's suffixes fit a memory budget, and a word beyond the budget is
 divided by its second word, then by its third.  The groups are sorted and built apart
 from each other; only nodes that several of them share are added up afterwards.
 
-A phrase is never more frequent than its words or word pairs.  The first pass
-therefore also fills hashed counters of words and pairs, and suffixes end before the
-first rare pair.  The counters have a fixed size; when they fill up, more suffixes are
+A phrase is never more frequent than its words, word pairs and triples.  The first pass
+therefore also fills hashed counters of these, and suffixes end before the first rare one.  The counters have a fixed size; when they fill up, more suffixes are
 sent and the results stay the same.
 
 Defined cases: NULL texts have no words and a NULL language is 'und'.  Rows that
@@ -43,7 +42,7 @@ TOP = 2000
 UNKNOWN_LANGUAGE = "und"
 
 GROUP_SUFFIXES = 1_000_000  # memory budget of a group
-_COUNTERS = 1 << 24         # hashed counters of words and pairs, one byte each
+_COUNTERS = 1 << 24         # hashed counters of words, pairs and triples, one byte each
 _PARTS = 64
 _BLOCK_BYTES = 1 << 20
 _MERGED_ROWS = 1_000_000    # short suffixes that a task collects before it adds them up
@@ -92,9 +91,15 @@ def _longer(prefix: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(prefix * np.uint64(3) + word)
 
 
-def _pairs(t: Text) -> np.ndarray:
-    """Hash of each word with the next one; meaningless where none follows."""
-    return _longer(t.hashes, np.append(t.hashes[1:], t.hashes[:1])[:len(t.hashes)])
+def _ahead(values: np.ndarray, words: int = 1) -> np.ndarray:
+    """The value that many words later, 0 at the end."""
+    return np.concatenate([values[words:], np.zeros(min(words, len(values)), values.dtype)])
+
+
+def _pairs_and_triples(t: Text) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each word with the next one or two; meaningless where fewer follow."""
+    pairs = _longer(t.hashes, _ahead(t.hashes))
+    return pairs, _longer(pairs, _ahead(t.hashes, 2))
 
 
 def _counter(hashes: np.ndarray) -> np.ndarray:
@@ -111,9 +116,10 @@ def _count_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     slots = np.zeros((2, _SLOTS), np.int64)
     for block in text_blocks(batches, max_bytes=_BLOCK_BYTES):
         t = _read(block)
-        pairs = _pairs(t)[t.follow > 0]
-        for level, hashes in enumerate((t.hashes, pairs)):
-            slots[level] += np.bincount(_slot(hashes), minlength=_SLOTS)
+        pairs, triples = _pairs_and_triples(t)
+        for level, hashes in enumerate((t.hashes, pairs[t.follow > 0], triples[t.follow > 1])):
+            if level < len(slots):
+                slots[level] += np.bincount(_slot(hashes), minlength=_SLOTS)
             at, times = np.unique(_counter(hashes), return_counts=True)
             seen[at] = np.minimum(seen[at] + times, 255)
     rows = [*np.split(seen, _PARTS), *slots]
@@ -191,7 +197,7 @@ def _suffixes(batches: Iterator[pa.RecordBatch], prefixes, budget: int) -> Itera
 
 def _block_suffixes(batches: Iterator[pa.RecordBatch], known: Prefixes, budget: int,
                     ) -> Iterator[pa.RecordBatch]:
-    """Distinct suffixes of each block, cut before the first rare pair, with their number.
+    """Distinct suffixes of each block, cut before the first rare pair or triple, with their number.
 
     The empty phrase counts the words of a language.
     """
@@ -199,12 +205,10 @@ def _block_suffixes(batches: Iterator[pa.RecordBatch], known: Prefixes, budget:
         t = _read(block, strings=True)
         n = len(t.hashes)
         coded = t.words.dictionary_encode()
-        pairs = _pairs(t)
-        bound = (t.follow > 0) & known.is_frequent(pairs)
-        length = np.ones(n, np.int64)
-        for _ in range(MAX_WORDS - 1):
-            length = np.where(bound, np.append(length[1:], 0)[:n] + 1, 1)
-        length = np.minimum(length, MAX_WORDS)
+        pairs, triples = _pairs_and_triples(t)
+        two = (t.follow > 0) & known.is_frequent(pairs)
+        three = two & (t.follow > 1) & known.is_frequent(triples)
+        length = 1 + two.astype(np.int64) + three + (three & _ahead(three))
         at = np.flatnonzero(known.is_frequent(t.hashes))
         # Word numbers from 1; 0 stands for no word.
         word = np.concatenate([coded.indices.to_numpy().astype(np.int64) + 1, np.zeros(MAX_WORDS, np.int64)])
@@ -218,9 +222,8 @@ def _block_suffixes(batches: Iterator[pa.RecordBatch], known: Prefixes, budget:
         new = np.flatnonzero(np.append(True, np.any(keys[:, 1:] != keys[:, :-1], axis=0))[:len(at)])
         times = np.diff(np.append(new, len(at)))
         first = at[order][new]
-        padded = np.concatenate([t.hashes, np.zeros(MAX_WORDS, np.uint64)])
         two = np.where(length[first] > 1, pairs[first], t.hashes[first])
-        three = np.where(length[first] > 2, _longer(two, padded[first + 2]), two)
+        three = np.where(length[first] > 2, triples[first], two)
         group, shared = known.groups(t.hashes[first], two, three, budget)
         head, tail = heads[keys[1, new] >> 32], tails[keys[1, new] & 0xFFFFFFFF]
         columns = [coded.dictionary.take(pa.array(w - 1, mask=w == 0)) for w in
