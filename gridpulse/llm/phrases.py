@@ -9,8 +9,9 @@ divided by its second word, then by its third.  The groups are sorted and built
 from each other; only nodes that several of them share are added up afterwards.
 
 A phrase is never more frequent than its words, word pairs and triples.  The first pass
-therefore also fills hashed counters of these, and suffixes end before the first rare one.  The counters have a fixed size; when they fill up, more suffixes are
-sent and the results stay the same.
+therefore also fills hashed counters of these, and suffixes end before the first rare one.
+The counters have a fixed size; when they fill up, more suffixes are sent and the results
+stay the same.
 
 Defined cases: NULL texts have no words and a NULL language is 'und'.  Rows that
 repeat count each.  Equal scores rank by frequency, then by phrase.  Texts of any length
@@ -45,7 +46,7 @@ GROUP_SUFFIXES = 1_000_000  # memory budget of a group
 _COUNTERS = 1 << 24         # hashed counters of words, pairs and triples, one byte each
 _PARTS = 64
 _BLOCK_BYTES = 1 << 20
-_MERGED_ROWS = 1_000_000    # short suffixes that a task collects before it adds them up
+_MERGED_ROWS = 250_000      # short suffixes that a task collects before it adds them up
 _SLOTS = 1 << 16            # prefixes are counted and grouped by the first 16 bits of their hash
 
 _BREAKS = np.zeros(256, bool)
