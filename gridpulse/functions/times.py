@@ -72,6 +72,11 @@ def hours_between(start_ntz, end_ntz) -> Column:
     return (seconds / F.lit(3600)).cast("double")
 
 
+def floor_hours_between(start_ntz, end_ntz) -> Column:
+    """Whole hours from start to end, rounded down."""
+    return F.floor((utc_seconds(end_ntz) - utc_seconds(start_ntz)) / 3600).cast("bigint")
+
+
 def add_hours(ts_ntz, hours) -> Column:
     return as_col(ts_ntz) + as_col(hours) * interval("1 HOUR")
 

@@ -73,9 +73,14 @@ def forward_fill(first: DataFrame) -> DataFrame:
 def last_observation(first: DataFrame) -> DataFrame:
     """Per county: its last hour and, per metric, the hourly-first value of the
     latest hour in which that metric is non-NULL (the last filled row)."""
-    return (first.groupBy("county")
-            .agg(F.max("ds").alias("ds"),
-                 *[F.max_by(m, F.when(F.col(m).isNotNull(), F.col("ds"))).alias(m)
+    return latest_values(first, ["county"], "ds")
+
+
+def latest_values(rows: DataFrame, keys: list[str], time_col: str) -> DataFrame:
+    """Per key: its latest time and, however old, the latest non-NULL value of each metric."""
+    return (rows.groupBy(*keys)
+            .agg(F.max(time_col).alias(time_col),
+                 *[F.max_by(m, F.when(F.col(m).isNotNull(), F.col(time_col))).alias(m)
                    for m in METRICS]))
 
 

@@ -105,15 +105,17 @@ class IngestJob:
                     latest_state(valid_rows(poll_versions(history))))
                 changed = changed.union(refused).distinct()
         after = write(upsert_by_version(kept, updates), TARGET, OUTAGE_TABLE)
-        self.publish_dependents(before, after, changed, unit)
+        self.publish_dependents(before, after, changed, rows,
+                                new if landed is None else landed.unionByName(new), unit)
         store.commit(unit)
         return True
 
     def publish_dependents(self, before: DataFrame, after: DataFrame, changed: DataFrame,
-                           unit: str) -> None:
+                           rows: DataFrame, log: DataFrame, unit: str) -> None:
         """Publish tables derived from the target under ``unit``; there are none here.
 
-        ``changed`` holds the keys whose rows may differ between ``before`` and ``after``.
+        ``changed`` holds the keys whose rows may differ between ``before`` and ``after``,
+        ``rows`` all landed rows of this run's polls and ``log`` those of all polls.
         """
 
 

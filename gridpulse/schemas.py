@@ -72,6 +72,9 @@ WEATHER_OBS = T.StructType([
     T.StructField("weather_source", T.StringType()),
 ])
 
+# Forecast weather: one row per run, cell and hour.
+WEATHER_FORECAST = T.StructType([T.StructField("issued_at", T.TimestampNTZType()), *WEATHER_OBS.fields])
+
 # Weather attached to outage records (the models' weather table).
 OUTAGE_WEATHER = T.StructType([
     T.StructField("objectid", T.LongType()),

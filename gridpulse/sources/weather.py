@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpulse.schemas import METRICS, OUTAGE_WEATHER, WEATHER_OBS
+from gridpulse.schemas import METRICS, OUTAGE_WEATHER, WEATHER_FORECAST, WEATHER_OBS
 
 
 def nan_to_null(df: DataFrame, columns=tuple(METRICS)) -> DataFrame:
@@ -18,6 +18,11 @@ def read_weather_obs(spark: SparkSession, path: str) -> DataFrame:
     return nan_to_null(spark.read.schema(WEATHER_OBS).parquet(path))
 
 
+def read_weather_forecast(spark: SparkSession, path: str) -> DataFrame:
+    """Forecast weather per run, cell and hour, metrics with NaN as NULL."""
+    return nan_to_null(spark.read.schema(WEATHER_FORECAST).parquet(path))
+
+
 def read_outage_weather(spark: SparkSession, path: str) -> DataFrame:
     """Weather attached to outage records by the enrichment run, NaN as NULL."""
     return nan_to_null(spark.read.schema(OUTAGE_WEATHER).parquet(path))

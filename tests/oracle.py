@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["outage_feed", "feed_pages", "weather_obs", "outage_weather"]
+TABLES = ["outage_feed", "feed_pages", "weather_obs", "outage_weather", "weather_forecast"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
