@@ -53,16 +53,13 @@ def _measured(docs: DataFrame, text: str) -> DataFrame:
     """Counts per document.
 
     Repeated phrases are three-word windows found twice or more.  Only texts with
-    a repeated window are looked at closer: each window becomes one number, its
-    hash with the low bits replaced by its position, so that equal windows are
-    neighbours once sorted.
+    a repeated window are looked at closer: their windows are sorted by hash and
+    position, so that equal ones are neighbours.
     """
     spaced = F.coalesce(F.col("_text"), F.lit(""))
     for space in SPACES[1:]:
         spaced = F.replace(spaced, F.lit(space), F.lit(" "))
     lines = F.filter(F.split("_text", "\n", -1), lambda x: F.btrim(x, F.lit(SPACES)) != "")
-    step = F.expr("shiftleft(1L, int(ceil(log2(n_words + 1))))")
-    windows = F.col("_windows")
     return (docs.select(F.struct("*").alias("document"), F.col(text).alias("_text"))
             .withColumn("_words", F.array_remove(F.split(spaced, " ", -1), ""))
             .withColumn("_lines", F.coalesce(lines, F.array().cast("array<string>")))
@@ -80,20 +77,18 @@ def _measured(docs: DataFrame, text: str) -> DataFrame:
                 lambda word, i: F.xxhash64(word, F.get("_words", i + 1),
                                            F.get("_words", i + 2)))))
             .drop("_words")
-            .withColumn("_step", F.when(
-                F.size(F.array_distinct(windows)) < F.size(windows), step))
-            .withColumn("_windows", F.when(F.col("_step").isNotNull(), F.sort_array(
-                F.transform(windows, lambda x, i: x.bitwiseAND(
-                    F.lit(2**63 - 1) - F.col("_step") + 1) + i))))
+            .withColumn("_sorted", F.when(
+                F.size(F.array_distinct("_windows")) < F.size("_windows"),
+                F.sort_array(F.transform("_windows", lambda x, i: F.struct(x.alias("hash"), i.alias("at"))))))
             .withColumn("_starts", F.sort_array(F.transform(
-                F.filter(windows, lambda x, i: (F.get(windows, i + 1) - x < F.col("_step"))
-                         | (x - F.get(windows, i - 1) < F.col("_step"))),
-                lambda x: x.bitwiseAND(F.col("_step") - 1))))
+                F.filter("_sorted", lambda x, i: (F.get("_sorted", i + 1)["hash"] == x["hash"])
+                         | (F.get("_sorted", i - 1)["hash"] == x["hash"])),
+                lambda x: x["at"])))
             .withColumn("n_repeat_words", F.coalesce(F.aggregate(
                 F.transform("_starts", lambda x, i: F.least(
                     F.lit(3), F.coalesce(F.get("_starts", i + 1) - x, F.lit(3)))),
                 F.lit(0).cast("long"), lambda total, x: total + x), F.lit(0)).cast("long"))
-            .drop("_windows", "_step", "_starts"))
+            .drop("_windows", "_sorted", "_starts"))
 
 
 def rule_ledger(docs: DataFrame, text: str = "text") -> DataFrame:
