@@ -183,8 +183,12 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", doc
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the mix with their own columns and ``copies``, how often each is used."""
-    return mix_sources(docs).where("copies > 0").select("document.*", "copies")
+    """The documents of the mix with their own columns and ``copies``, how often each is used.
+
+    A column of their own with that name is replaced.
+    """
+    mixed = mix_sources(docs).where("copies > 0")
+    return mixed.select(F.col("document").withField("copies", F.col("copies")).alias("d")).select("d.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

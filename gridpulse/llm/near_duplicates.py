@@ -270,14 +270,15 @@ def distinct_documents(docs: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     rows, ids = docs.agg(F.count(F.lit(1)), F.count_distinct(F.col(doc_id).cast("long"))).first()
     if rows == ids:
         gone = near_duplicates(docs, doc_id=doc_id).where("NOT kept").select(F.col("id").alias("_gone"))
-        return docs.join(gone, docs[doc_id] == F.col("_gone"), "left_anti")
+        return docs.join(gone, docs[doc_id] == gone["_gone"], "left_anti")
     # Missing or repeated ids don't tell rows apart: number the rows, and keep the numbers.
-    numbered = materialize(docs.sparkSession, docs.withColumn("_row", F.monotonically_increasing_id()))
-    order = F.struct(F.col(doc_id).isNull(), F.col(doc_id), F.xxhash64("text"), F.col("_row"))
-    first = (near_duplicates(numbered, doc_id="_row").select(F.col("id").alias("_row"), "component_id")
-             .join(numbered.select("_row", order.alias("order")), "_row")
-             .groupBy("component_id").agg(F.min("order")["_row"].alias("_row")))
-    return numbered.join(first.select("_row"), "_row", "left_semi").select(*docs.columns)
+    row = "_row" + "_" * max(map(len, docs.columns))     # no column has this name
+    numbered = materialize(docs.sparkSession, docs.withColumn(row, F.monotonically_increasing_id()))
+    order = F.struct(F.col(doc_id).isNull(), F.col(doc_id), F.xxhash64("text"), F.col(row))
+    first = (near_duplicates(numbered, doc_id=row).select(F.col("id").alias(row), "component_id")
+             .join(numbered.select(row, order.alias("order")), row)
+             .groupBy("component_id").agg(F.min("order")[row].alias(row)))
+    return numbered.join(first.select(row), row, "left_semi").select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
