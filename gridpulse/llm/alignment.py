@@ -319,7 +319,9 @@ def _count_pairs(batches: Iterator[pa.RecordBatch], sizes) -> Iterator[pa.Record
         held = number[_within(links.first, piece)]
         owner = np.repeat(text, np.diff(links.first)[piece])
         documents_ = np.bincount(_distinct(owner << 32 | held) & 0xFFFFFFFF, minlength=len(pairs))
-        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(documents_)], ["pair", "documents"])
+        held = documents_ > 0       # others stand only in texts that were not restored
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[held]), pa.array(documents_[held])],
+                                         ["pair", "documents"])
 
 
 def _lookup(pairs: np.ndarray, table: tuple[np.ndarray, np.ndarray]) -> np.ndarray:

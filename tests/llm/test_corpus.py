@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridpulse.llm import (benchmark, chat, language_model, languages, lines, mixing,
                            near_duplicates, passages, quality, token_counts)
@@ -265,6 +266,23 @@ def test_lines(docs, rows, empty):
     assert lines.drop_shared_lines(docs, filter_bits=1 << 11).agg({"n_dropped": "sum"}).first()[0] == dropped
 
 
+def test_repeats_in_a_very_long_text(spark):
+    # Made up: a million different words around one phrase that stands there twice.
+    text = F.concat_ws(" ", F.lit("a b c"), F.array_join(F.sequence(F.lit(1), F.lit(10**6)), " "), F.lit("a b c"))
+    row = quality.rule_ledger(spark.range(1).select(text.alias("text"))).select("n_words", "n_repeat_words").first()
+    assert tuple(row) == (10**6 + 6, 6)
+
+
+def test_columns_named_like_internal_ones(docs, repeated):
+    clashing = docs.withColumns({c: F.lit("own") for c in ("copies", "_row", "_gone", "size", "key")})
+    mixed = mixing.mixed_documents(clashing)
+    assert mixed.columns == clashing.columns and dict(mixed.dtypes)["copies"] != "string"
+    for rows in (clashing, repeated.withColumn("_row", F.lit("own"))):
+        kept = near_duplicates.distinct_documents(rows)
+        assert kept.columns == rows.columns
+        assert {r["_row"] for r in kept.collect()} == {"own"}
+
+
 def test_quality(docs, rows, empty):
     got = {r["document"]["doc_id"]: r for r in quality.rule_ledger(docs).collect()}
     for i, text, *_ in rows:
