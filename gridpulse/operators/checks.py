@@ -31,11 +31,10 @@ def summarize(failures: DataFrame, check_name: str, model: str) -> DataFrame:
     )
 
 
-def incident_id_checks(stg_o: DataFrame, stg_w: DataFrame, joined: DataFrame,
-                       column: str = "incident_id") -> DataFrame:
-    """The declared checks on the incident id, one outcome row each."""
-    return (summarize(not_null_failures(stg_o, column), "not_null", "stg_outage_data")
-            .unionByName(summarize(not_null_failures(stg_w, column), "not_null", "stg_weather_data"))
-            .unionByName(summarize(not_null_failures(joined, column), "not_null",
-                                   "int_outage_weather_joined"))
-            .unionByName(summarize(unique_failures(stg_o, column), "unique", "stg_outage_data")))
+def incident_id_failures(stg_o: DataFrame, stg_w: DataFrame, joined: DataFrame,
+                         column: str = "incident_id") -> dict[tuple[str, str], DataFrame]:
+    """The failing rows of each declared check on the incident id, by check and model."""
+    return {("not_null", "stg_outage_data"): not_null_failures(stg_o, column),
+            ("not_null", "stg_weather_data"): not_null_failures(stg_w, column),
+            ("not_null", "int_outage_weather_joined"): not_null_failures(joined, column),
+            ("unique", "stg_outage_data"): unique_failures(stg_o, column)}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -55,15 +56,32 @@ def run_models(spark: SparkSession, data_dir: str, store: TableStore,
         m.stg_w.createOrReplaceTempView("stg_weather_data")
         store.publish(join_outage_weather(stg_o, m.stg_w), JOINED)
         joined = store.read(JOINED)
-        outcomes = checks.incident_id_checks(stg_o, m.stg_w, joined)
-        store.publish(outcomes, CHECKS)
-        store.publish(checks.not_null_failures(joined, "incident_id"), "failures_not_null_joined")
-        store.publish(checks.unique_failures(stg_o, "incident_id"), "failures_unique_stg_outage")
+        run_checks(store, stg_o, m.stg_w, joined)
     finally:
         stg_o.unpersist()
     return joined
 
 
+def failing_rows(check_name: str, model: str) -> str:
+    """Name of the table with the rows that fail a check."""
+    return f"failures_{check_name}_{model}"
+
+
+def run_checks(store: TableStore, stg_o: DataFrame, stg_w: DataFrame, joined: DataFrame) -> DataFrame:
+    """Write the failing rows of every incident-id check, and one outcome row for each.
+
+    The outcomes count the rows written, which Parquet keeps in its file footers, so no
+    model is read a second time for them.
+    """
+    outcomes = []
+    for (check_name, model), rows in checks.incident_id_failures(stg_o, stg_w, joined).items():
+        name = failing_rows(check_name, model)
+        store.publish(rows, name)
+        outcomes.append(checks.summarize(store.read(name), check_name, model))
+    store.publish(reduce(DataFrame.unionByName, outcomes), CHECKS)
+    return store.read(CHECKS)
+
+
 def outage_weather_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and check the models in a fresh folder; return the joined table."""
     return run_models(spark, data_dir, TableStore(spark, run_dir(spark, "models")))
@@ -74,7 +92,8 @@ def incident_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     m = build_models(spark, data_dir)
     # Three of the checks read the outage view: derive it once.
     stg_o = materialize(spark, m.stg_o)
-    return checks.incident_id_checks(stg_o, m.stg_w, join_outage_weather(stg_o, m.stg_w))
+    return run_checks(TableStore(spark, run_dir(spark, "checks")), stg_o, m.stg_w,
+                      join_outage_weather(stg_o, m.stg_w))
 
 
 def incident_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,124 +1,40 @@
 """Ingest of raw response files as they land, equal to the batch parse of all files.
 
-Pages of one poll land as separate files, minutes apart, and a file may land
-twice.  The per-poll rules (identical rows once, conflicting keys refused)
-need every page of a poll, so each batch appends its parsed rows to a log of
-landed rows and re-derives the polls it touched from that log.  The keyed
-table is then patched for the keys of those polls only:
-
-* a key whose table row came from a poll outside the batch keeps that row
-  unless a touched poll now gives it a newer valid row;
-* a key whose row came from a touched poll is settled by the touched polls,
-  unless a later page made it conflicting there; only then is it re-derived
-  from its whole history in the log.
-
-The log is clustered by blocks of polls and the read is filtered to the
-blocks a batch touched, so Parquet statistics skip the rest of the history.
-
-Everything each batch writes is tagged with its batch id, so a replay after a
-failure neither adds rows twice nor double-applies a file.
+Every micro-batch parses its files and gives the features to the batch ingest job.  That job
+keeps one log of landed rows for backfills and streams alike, and derives each poll from
+all its rows there.  So the pages of a poll may land in any number of batches, and a record
+that a later page contradicts falls back to its state of the poll before, also where that
+came from a backfill.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from gridpulse.operators.cleaning import clean_features
-from gridpulse.operators.snapshots import latest_state, poll_versions, valid_rows
-from gridpulse.operators.upsert import upsert_by_version
-from gridpulse.plans.ingest import TARGET
-from gridpulse.schemas import FEED_PAGES, OUTAGE_TABLE
+from gridpulse.plans.ingest import IngestJob
+from gridpulse.schemas import FEED_PAGES
 from gridpulse.sources.pages import file_rejects, page_features
-from gridpulse.sources.tables import TableStore
 from gridpulse.streaming.common import read_landed, start
 
-LANDED_ROWS = "landed_feature_rows"
 REJECTS_LOG = "rejected_files_log"
 
-# The landed-row log is clustered by blocks of consecutive polls, so a batch
-# reads back only the blocks of the polls it touched.
-POLLS_PER_BLOCK = 96
-
-_LANDED_SCHEMA = T.StructType(
-    [T.StructField("poll_id", T.LongType())]
-    + [f for f in OUTAGE_TABLE.fields if f.name != "last_poll_id"]
-    + [T.StructField("coord_code", T.IntegerType()),
-       T.StructField("poll_block", T.LongType())])
-
-
-def poll_block(poll_id) -> F.Column:
-    return F.floor(poll_id / F.lit(POLLS_PER_BLOCK)).cast("bigint")
 _REJECT_SCHEMA = T.StructType([
     T.StructField("body_id", T.LongType()), T.StructField("poll_id", T.LongType()),
     T.StructField("file_name", T.StringType()), T.StructField("reason", T.StringType())])
 
 
-class PagesStreamJob:
-    def __init__(self, store: TableStore):
-        self.store = store
+class PagesStreamJob(IngestJob):
+    """Upserts the features of landed files and reports the files that have none."""
 
     def rejects(self) -> DataFrame:
         """Every unusable file reported so far."""
         return self.store.read_log(REJECTS_LOG, _REJECT_SCHEMA)
 
     def handle(self, pages: DataFrame, epoch_id: int) -> None:
-        store = self.store
-        store.create_if_absent(TARGET, OUTAGE_TABLE)
-        if store.current_epoch(TARGET) >= epoch_id:
-            return
-        pages = pages.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            store.append(file_rejects(pages), REJECTS_LOG, epoch_id)
-            cleaned = (clean_features(page_features(pages))
-                       .withColumn("poll_block", poll_block(F.col("poll_id")))
-                       .select(*_LANDED_SCHEMA.fieldNames()))
-            store.append(cleaned, LANDED_ROWS, epoch_id, cluster_by=["poll_block", "poll_id"])
-            polls = cleaned.select("poll_id", "poll_block").distinct().persist()
-            try:
-                self._patch(polls, epoch_id)
-            finally:
-                polls.unpersist()
-        finally:
-            pages.unpersist()
-
-    def _patch(self, polls: DataFrame, epoch_id: int) -> None:
-        store = self.store
-        # The blocks a batch touches are a handful of values: list them so the
-        # filter reaches the Parquet reader and skips the other blocks.
-        blocks = [r[0] for r in polls.select("poll_block").distinct().collect()]
-        log = store.read_log(LANDED_ROWS, _LANDED_SCHEMA)
-        touched_rows = (log.where(F.col("poll_block").isin(blocks))
-                        .join(polls.select("poll_id"), "poll_id", "left_semi"))
-        versions = poll_versions(touched_rows).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            keys = versions.select("objectid").distinct()
-            target = store.read(TARGET, OUTAGE_TABLE)
-            rows = target.join(keys, "objectid", "left_semi")
-            # Keys whose state came from a touched poll in which they are now
-            # refused (a later page conflicts) need their history; all other
-            # keys are settled by their kept row and the touched polls.
-            lost = (versions.where(~F.col("consistent"))
-                    .select("objectid", F.col("poll_id").alias("last_poll_id"))
-                    .join(rows.select("objectid", "last_poll_id"),
-                          ["objectid", "last_poll_id"], "left_semi")
-                    .select("objectid"))
-            from_touched = rows.join(polls.select(F.col("poll_id").alias("last_poll_id")),
-                                     "last_poll_id", "left_semi").select("objectid")
-            kept = rows.join(from_touched, "objectid", "left_anti")
-            candidates = latest_state(valid_rows(versions))
-            if not lost.isEmpty():
-                history = latest_state(valid_rows(poll_versions(
-                    log.join(lost, "objectid", "left_semi"))))
-                candidates = candidates.unionByName(history)
-            patched = upsert_by_version(kept, candidates)
-            new_target = target.join(keys, "objectid", "left_anti").unionByName(patched)
-            store.publish(new_target.select(*OUTAGE_TABLE.fieldNames()), TARGET, epoch=epoch_id)
-        finally:
-            versions.unpersist()
+        self.store.append(file_rejects(pages), REJECTS_LOG, epoch_id)
+        self.apply(page_features(pages).drop("body_id"))
 
     def start(self, spark: SparkSession, source: str, checkpoint: str,
               available_now: bool = False, max_files_per_trigger: int | None = None,

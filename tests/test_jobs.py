@@ -1,14 +1,16 @@
 """Incremental jobs: replays, restarts and failed writes."""
 
+import json
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from gridpulse.plans import ingest, inputs
+from gridpulse.plans import ingest, inputs, models
 from gridpulse.plans.ingest import LANDED, QUARANTINE, STAGE, TARGET, IngestJob
-from gridpulse.schemas import OUTAGE_FEED, OUTAGE_TABLE
+from gridpulse.plans.pages import run_pages_ingest
+from gridpulse.schemas import FEED_PAGES, OUTAGE_FEED, OUTAGE_TABLE
 from gridpulse.sources.tables import TableStore
 from gridpulse.streaming.common import run_to_end
 from gridpulse.streaming.feed_stream import COUNTY_OPEN, FeedStreamJob, county_open_counts
@@ -188,3 +190,33 @@ def test_pages_stream_split_polls(spark, small):
     job.handle(even_pages, 1)
     assert_same(store.read(TARGET, OUTAGE_TABLE), duck(small), pages_plan.FEED_PAGES_INGEST_SQL)
     assert job.rejects().count() == pages_plan.feed_file_rejects(spark, small).count()
+
+
+def _page(spark, body_id, poll, county):
+    # Made-up response page with one record.
+    body = json.dumps({"features": [{"attributes": {"OBJECTID": 1, "County": county}, "geometry": None}]})
+    return spark.createDataFrame([(body_id, poll, None, "page.json", body)], FEED_PAGES)
+
+
+def test_streamed_pages_after_a_backfill(spark):
+    # The second page of poll 2 contradicts the first: the record falls back to its state of poll 1.
+    pages = [_page(spark, 1, 1, "A"), _page(spark, 2, 2, "B"), _page(spark, 3, 2, "C")]
+    job = PagesStreamJob(_store(spark))
+    run_pages_ingest(pages[0], job.store)
+    for i, page in enumerate(pages[1:]):
+        job.handle(page, i)
+    whole = run_pages_ingest(pages[0].union(pages[1]).union(pages[2]), _store(spark))
+    assert _rows(job.target()) == _rows(whole)
+    assert [(r["county"], r["last_poll_id"]) for r in job.target().collect()] == [("A", 1)]
+
+
+def test_failing_rows_are_kept(spark, odd):
+    store = _store(spark)
+    joined = models.run_models(spark, odd, store)
+    for check, model, failures, _, _ in store.read(models.CHECKS).collect():
+        rows = store.read(models.failing_rows(check, model))
+        assert rows.count() == failures > 0
+        if check == "not_null":
+            assert rows.where("incident_id IS NOT NULL").isEmpty()
+    assert joined.where("incident_id IS NULL").count() == store.read(
+        models.failing_rows("not_null", "int_outage_weather_joined")).count()

@@ -25,9 +25,8 @@ def test_no_python_or_pair_explosion(spark, small, build):
 
 def test_latest_state_needs_one_shuffle(spark, small):
     df = ingest.outage_table(spark, small)
-    df.explain()  # keep the plan visible in failing runs
-    text = df._jdf.queryExecution().sparkPlan().toString()
-    assert text.count("Exchange") <= 1
+    text = plan_text(df)
+    assert text.count("Exchange") == 1, text
 
 
 def test_nested_columns_pruned_at_scan(spark, small):
