@@ -41,7 +41,7 @@ BANDS, ROWS = 40, 5
 SKETCH = BANDS * ROWS
 # Of 128 one-bit coordinates, pairs at the threshold differ in 13 on average and hardly ever in 34.
 MOST_DIFFERENT = 33
-GROUP_BLOCK = 1_000  # nodes of a group that one task holds
+GROUP_BLOCK = 1_000  # nodes of a group that one task holds, and as many that ask
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -145,12 +145,37 @@ def confirm_links(pairs: DataFrame, docs: DataFrame, size: int, percent: int) ->
             .mapInArrow(confirmed, "a long, b long"))
 
 
+def deal_groups(apart: DataFrame, block: int = GROUP_BLOCK) -> DataFrame:
+    """The cells (``group``, ``x``, ``y``) in which each node of a group asks or is held.
+
+    Nodes outside the main component ask; all nodes are held.  Both are cut into blocks, and
+    every block of asking nodes meets every block of held ones in one cell.  So a group is
+    copied once per block of asking nodes, of which even a very large group has few.
+    """
+    asking = F.col("component") != F.col("group")
+
+    def blocks(rows: Column) -> Column:
+        return F.ceil(rows / block).cast("int")
+    sizes = apart.groupBy("group").agg(blocks(F.count_if(asking)).alias("xs"), blocks(F.count(F.lit(1))).alias("ys"))
+    nodes = apart.join(sizes, "group")
+
+    def placed(x: Column, y: Column, asks: bool) -> DataFrame:
+        return (nodes.where(asking) if asks else nodes).withColumn("x", x).withColumn("y", y).select(
+            "group", "node", "component", "x", "y", F.lit(asks).alias("asks"), F.lit(not asks).alias("held"))
+
+    def own(parts: str) -> Column:
+        return F.pmod(F.xxhash64("node"), parts).cast("int")
+
+    def every(parts: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+    return placed(every("xs"), own("ys"), False).union(placed(own("xs"), every("ys"), True))
+
+
 def link_groups(apart: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between a group's main component and all other nodes near it.
 
-    Each group is cut into blocks of nodes, and every block of others meets every
-    block of the group in one task.  Only one link per node and component comes out,
-    which is all that components need.
+    Only one link per node and component comes out of each cell, which is all that
+    components need.
     """
     def search(cell: pa.Table) -> pa.Table:
         cell = cell.combine_chunks()
@@ -183,17 +208,9 @@ def link_groups(apart: DataFrame, docs: DataFrame, size: int, percent: int) -> D
 
     spark = apart.sparkSession
     apart = materialize(spark, apart)
-    blocks = apart.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / GROUP_BLOCK).cast("int").alias("parts"))
     wanted = apart.select(F.col("node").alias("id")).distinct()
     texts = docs.join(broadcast_if_small(wanted, 1_000_000), "id", "left_semi")
-    dealt = (apart.join(blocks, "group").withColumn("own", F.pmod(F.xxhash64("node"), "parts").cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
-    held = dealt.select("group", "node", "component", F.col("own").alias("x"), F.col("other").alias("y"),
-                        F.lit(False).alias("asks"), F.lit(True).alias("held"))
-    asks = dealt.where("component != group").select(
-        "group", "node", "component", F.col("other").alias("x"), F.col("own").alias("y"),
-        F.lit(True).alias("asks"), F.lit(False).alias("held"))
-    return (held.union(asks).join(texts, F.col("node") == F.col("id")).drop("id")
+    return (deal_groups(apart).join(texts, F.col("node") == F.col("id")).drop("id")
             .groupBy("group", "x", "y").applyInArrow(search, "a long, b long"))
 
 

@@ -117,6 +117,20 @@ def test_near_duplicates(docs, rows, empty, repeated, shingle):
     assert [r["doc_id"] for r in unnamed.collect()] == [None]
 
 
+def test_large_groups_are_copied_once_per_block_of_asking_nodes(spark):
+    def dealt(nodes, asking, block=100):
+        apart = spark.range(nodes).select(F.lit(-1).alias("group"), F.col("id").alias("node"),
+                                          F.when(F.col("id") < asking, F.col("id")).otherwise(-1).alias("component"))
+        return near_duplicates.deal_groups(apart, block)
+    assert dealt(2000, 3).count() == 2000 + 3 * 20
+    assert dealt(4000, 3).count() == 4000 + 3 * 40
+    # Every asking node still meets every node of the group once.
+    cells = dealt(700, 250)
+    met = (cells.where("asks").select("x", "y", F.col("node").alias("a"))
+           .join(cells.where("held").select("x", "y", F.col("node").alias("b")), ["x", "y"]))
+    assert met.count() == met.select("a", "b").distinct().count() == 250 * 700
+
+
 def test_components_of_long_chains(spark):
     links = [(i, i + 1) for i in range(0, 60)] + [(100, 200), (200, 150)]
     random.Random(1).shuffle(links)
