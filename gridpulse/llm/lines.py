@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.llm.tables import documents
 from gridpulse.llm.words import text_blocks
+from gridpulse.operators.sizing import broadcast_if_small
 from gridpulse.session import materialize
 
 SPACES = b" \t\n\x0b\x0c\r"
@@ -32,6 +33,7 @@ MIN_CHARS = 40
 MIN_DOCS = 5
 FILTER_BITS = 1 << 27  # 16 MB for each filter
 SLICES = 256
+BROADCAST_LINES = 500_000  # shared lines, of 24 bytes each
 
 
 def line_key(line: bytes, min_chars: int) -> bytes | None:
@@ -121,9 +123,11 @@ def drop_shared_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id
                  pa.array(ids, pa.int64()).filter(pa.array(hit))], ["key", "id"])
 
     suspects = materialize(spark, texts.mapInArrow(suspected, "key binary, id long"))
-    shared = (suspects.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("keeper"))
-              .where(F.col("n") >= min_docs).drop("n"))
-    drops = (suspects.join(shared, "key").where("id < keeper")
+    # Written first: neither a broadcast nor a shuffle that splits hot keys then brings all
+    # holders of a very common line together.
+    shared = materialize(spark, suspects.groupBy("key").agg(
+        F.count(F.lit(1)).alias("n"), F.max("id").alias("keeper")).where(F.col("n") >= min_docs).drop("n"))
+    drops = (suspects.join(broadcast_if_small(shared, BROADCAST_LINES), "key").where("id < keeper")
              .groupBy("id").agg(F.collect_set("key").alias("drops")))
 
     @F.pandas_udf("text string, n_lines long, n_dropped long")
