@@ -143,12 +143,14 @@ _CASES = "\nUNION ALL\n".join(
     [*((f, RISK_SQL[f].format("")) for f in FACTORS),
      ("any", "(" + " OR ".join(rule.format("") for rule in RISK_SQL.values()) + ")")])
 
-RULE_ACCURACY_SQL = "WITH " + OUTAGE_DATA_CTE + f""", {OBS_CTE},
+CASES_CTE = OUTAGE_DATA_CTE + f""", {OBS_CTE},
 starts AS (SELECT DISTINCT CAST(floor(latitude * 10) AS BIGINT) AS cell_lat,
              CAST(floor(longitude * 10) AS BIGINT) AS cell_lon, date_trunc('hour', start_time) AS hour
            FROM outage_data WHERE outage_type IS NOT NULL AND outage_type <> 'Planned'),
 cases AS (SELECT o.*, s.hour IS NOT NULL AS outage FROM obs o LEFT JOIN starts s
-          ON s.cell_lat = o.cell_lat AND s.cell_lon = o.cell_lon AND s.hour = o.hour),
+          ON s.cell_lat = o.cell_lat AND s.cell_lon = o.cell_lon AND s.hour = o.hour)"""
+
+RULE_ACCURACY_SQL = f"""WITH {CASES_CTE},
 long AS ({_CASES}),
 sums AS (SELECT factor, count(*) FILTER (holds) AS flagged, count(*) FILTER (holds AND outage) AS flagged_outages,
   count(*) FILTER (NOT holds) AS unflagged, count(*) FILTER (NOT holds AND outage) AS unflagged_outages
