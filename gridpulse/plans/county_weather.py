@@ -33,6 +33,13 @@ def calendar(counties: DataFrame, hours: DataFrame) -> DataFrame:
     return counties.select("county", every).join(hours, "hour", "left_semi")
 
 
+def county_weather(cells: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per county and hour: how many of its cells have weather, and the mean of each metric."""
+    return (cells.select("county", "cell_lat", "cell_lon").distinct()
+            .join(weather, ["cell_lat", "cell_lon"]).groupBy("county", "hour")
+            .agg(F.count(F.lit(1)).alias("cells"), *[F.avg(m).alias(m) for m in METRICS]))
+
+
 def county_hours(rows: DataFrame, polls: DataFrame, obs: DataFrame) -> DataFrame:
     """``rows`` are all valid unplanned feed rows, ``polls`` all landed ones, ``obs`` clean observations.
 
@@ -48,12 +55,9 @@ def county_hours(rows: DataFrame, polls: DataFrame, obs: DataFrame) -> DataFrame
                  .groupBy("county", hour).agg(F.max("customers").alias("customers")))
     records = (still_out.select("county", hour, "objectid").distinct()
                .groupBy("county", "hour").agg(F.count(F.lit(1)).alias("records")))
-    cells = rows.select("county", "cell_lat", "cell_lon").distinct()
-    weather = (cells.join(obs, ["cell_lat", "cell_lon"]).groupBy("county", "hour")
-               .agg(F.count(F.lit(1)).alias("cells"), *[F.avg(m).alias(m) for m in METRICS]))
     return (calendar(rows.select("county").distinct(), polled_hours(polls))
             .join(customers, ["county", "hour"], "left").join(records, ["county", "hour"], "left")
-            .join(weather, ["county", "hour"], "left")
+            .join(county_weather(rows, obs), ["county", "hour"], "left")
             .select("county", "hour", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                         for c in ("customers", "records", "cells")], *METRICS))
 
