@@ -349,6 +349,26 @@ def test_benchmark(spark, docs, rows, empty, block_bytes):
     assert benchmark.clean_documents(docs, table.where("false")).count() == len(rows)
 
 
+def test_large_benchmark_is_read_in_one_pass(spark):
+    import numpy as np
+    # Made-up items of random words, 2 MB in all; a document quotes one of them between other words.
+    numbers = np.random.default_rng(1).integers(0, 50_000, (3000, 100))
+    items = [(str(i), " ".join(f"word{n}" for n in row).encode()) for i, row in enumerate(numbers)]
+    automaton = benchmark.WindowAutomaton.build(items, 10)
+    size = sum(x.nbytes for level in automaton.levels for x in level)
+    assert size < 20 * sum(len(text) for _, text in items)
+    table = spark.createDataFrame([(i, text.decode()) for i, text in items], "item_id string, text string")
+    quote = " ".join(items[7][1].decode().split()[20:45])
+    docs = spark.createDataFrame([(1, f"é {quote.upper()} end"), (2, "word1 word2"), (3, None)],
+                                 "doc_id long, text string")
+    marked = benchmark.mark_contamination(docs, table)
+    plan = marked._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "ExistingRDD[document" not in plan
+    found = {r["document"]["doc_id"]: (r["n_words"], r["n_hit"], r["items"], [tuple(s) for s in r["spans"]])
+             for r in marked.collect()}
+    assert found == {1: (27, 25, ["7"], [(2, 2 + len(quote))]), 2: (2, 0, [], []), 3: (0, 0, [], [])}
+
+
 def test_word_targets():
     assert mixing.word_targets([100, 100, 100], [3, 1, 2], 1.5, 2) == pytest.approx([200, 250 / 3, 500 / 3])
     assert mixing.word_targets([], [], 1.5, 2) == []
