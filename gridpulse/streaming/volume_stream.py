@@ -3,14 +3,15 @@
 A poll's window is the hour holding its scheduled slot.  Late polls update
 their own window; no row is dropped for lateness.  Per batch:
 
-* the distinct rows of each poll and record, as a hash with the number of
-  repeats, go to an append-only log, one part per batch id, clustered by hour;
+* the distinct rows of each poll, record and landed file, as a hash with the number
+  of repeats, go to an append-only log, one part per batch id, clustered by hour;
 * the result rows of the hours the batch touched are recomputed from the log
   and the table is republished, tagged with the batch id.
 
 The log holds all that the counts need, so a poll may be spread over batches: its
 rows add up, and versions of a record that contradict each other are found.  A
-replayed batch finds its log part committed, so nothing is counted twice.
+replayed batch finds its log part committed, and rows of files that are in the log
+already are skipped, so nothing is counted twice, even if a new checkpoint reads old files.
 """
 
 from __future__ import annotations
@@ -29,10 +30,12 @@ from gridpulse.streaming.common import read_landed, start
 
 ROW_LOG = "poll_row_log"
 RESULT = "feed_volume"
+FILE = "landed_file"
 
 # Clustered by hour, so a batch reads back only its hours.
 _ROW_SCHEMA = T.StructType([T.StructField(c, T.LongType())
-                            for c in ("hour_key", "poll_id", "objectid", "version", "n")])
+                            for c in ("hour_key", "poll_id", "objectid", "version", "n")]
+                           + [T.StructField(FILE, T.StringType())])
 RESULT_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampNTZType()), T.StructField("polls", T.LongType()),
     T.StructField("row_count", T.LongType()), T.StructField("records", T.LongType()),
@@ -73,15 +76,17 @@ class FeedVolumeJob:
         store.create_if_absent(RESULT, RESULT_SCHEMA)
         if store.current_epoch(RESULT) >= epoch_id:
             return
-        cleaned = clean_features(rows)
+        if FILE not in rows.columns:
+            rows = rows.withColumn(FILE, F.lit(None).cast("string"))
+        hour = hour_key(window_of(F.col("poll_id"))).alias("hour_key")
+        # A batch touches a bounded number of hours: list them to prune the log reads.
+        hours = [r[0] for r in rows.select(hour).distinct().collect()]
+        counted = store.read_log(ROW_LOG, _ROW_SCHEMA).where(F.col("hour_key").isin(hours)).select(FILE).distinct()
         # NULLs leave a hash as it is, so which columns are NULL is hashed too.
         version = F.xxhash64(*STATE_COLUMNS, *[F.isnull(c) for c in STATE_COLUMNS])
-        store.append(cleaned.groupBy(hour_key(window_of(F.col("poll_id"))).alias("hour_key"), "poll_id",
-                                     "objectid", version.alias("version"))
+        store.append(clean_features(rows, keep=("poll_id", FILE)).join(counted, FILE, "left_anti")
+                     .groupBy(hour, "poll_id", "objectid", version.alias("version"), FILE)
                      .agg(F.count(F.lit(1)).alias("n")), ROW_LOG, epoch_id, cluster_by=["hour_key"])
-        # A batch touches a bounded number of hours: list them to prune the log reads.
-        hours = [r[0] for r in store.read_log_part(ROW_LOG, epoch_id, _ROW_SCHEMA)
-                 .select("hour_key").distinct().collect()]
         fresh = hourly_volume(store.read_log(ROW_LOG, _ROW_SCHEMA).where(F.col("hour_key").isin(hours)))
         kept = self.result().where(~hour_key(F.col("window_start")).isin(hours))
         store.publish(kept.unionByName(fresh), RESULT, epoch=epoch_id)
@@ -89,7 +94,8 @@ class FeedVolumeJob:
     def start(self, spark: SparkSession, source: str, checkpoint: str,
               available_now: bool = False, max_files_per_trigger: int | None = None,
               processing_time: str = "15 minutes") -> StreamingQuery:
-        stream = read_landed(spark, source, OUTAGE_FEED, max_files_per_trigger)
+        stream = read_landed(spark, source, OUTAGE_FEED, max_files_per_trigger).select(
+            "*", F.col("_metadata.file_path").alias(FILE))
         return start(stream, self.handle, self.store, checkpoint, available_now, processing_time)
 
 

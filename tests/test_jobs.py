@@ -131,6 +131,17 @@ def test_feed_volume_of_split_polls(spark, odd):
     assert_same(job.result(), duck(odd), STREAM_FEED_VOLUME_SQL)
 
 
+def test_feed_volume_counts_a_file_once(spark, odd):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    job = FeedVolumeJob(_store(spark))
+    feed = inputs.feed(spark, odd)
+    for i in range(2):                          # the second checkpoint finds the first file again
+        feed.where(F.pmod("poll_id", F.lit(2)) == i).write.parquet(os.path.join(root, "landing", str(i)))
+        run_to_end(job.start(spark, os.path.join(root, "landing", "*", "*.parquet"),
+                             os.path.join(root, f"checkpoint-{i}"), available_now=True))
+    assert_same(job.result(), duck(odd), STREAM_FEED_VOLUME_SQL)
+
+
 def _land(df, unit, landed, dest, groups):
     """Write rows in ``groups`` successive landing folders, oldest landing first."""
     from pyspark.sql import Window
