@@ -172,11 +172,74 @@ def deal_groups(apart: DataFrame, block: int = GROUP_BLOCK) -> DataFrame:
     return placed(every("xs"), own("ys"), False).union(placed(own("xs"), every("ys"), True))
 
 
+def shared_counts(asking: tuple[np.ndarray, np.ndarray], held: tuple[np.ndarray, np.ndarray],
+                  shape: tuple[int, int]) -> np.ndarray:
+    """How many shingles each asking set shares with each held one; both come as (set number, shingle).
+
+    Rare shingles are counted pair by pair, frequent ones as products of 0/1 matrices.
+    """
+    keys = np.intersect1d(asking[1], held[1])
+    common = np.zeros(shape[0] * shape[1], np.int64)
+    sides = []
+    for owner, shingles in (asking, held):
+        inside = np.isin(shingles, keys)
+        code = np.searchsorted(keys, shingles[inside])
+        order = np.argsort(code, kind="stable")
+        sides.append((owner[inside][order], code[order], np.bincount(code, minlength=len(keys))))
+    (a, a_code, a_times), (b, b_code, b_times) = sides
+    frequent = a_times * b_times > max(64, len(common) // 256)
+    starts = np.cumsum(b_times) - b_times
+    rare = ~frequent[a_code]
+    a_rare, codes = a[rare], a_code[rare]
+    for low in range(0, len(codes), 1 << 14):
+        code = codes[low:low + (1 << 14)]
+        times = b_times[code]
+        hits = np.arange(times.sum()) + np.repeat(starts[code] - np.cumsum(times) + times, times)
+        pairs = np.repeat(a_rare[low:low + (1 << 14)], times) * shape[1] + b[hits]
+        common += np.bincount(pairs, minlength=len(common))
+    common = common.reshape(shape)
+    chosen = np.flatnonzero(frequent)
+    for low in range(0, len(chosen), 2048):
+        part = chosen[low:low + 2048]
+        matrices = []
+        for owner, code, n in ((a, a_code, shape[0]), (b, b_code, shape[1])):
+            first, last = np.searchsorted(code, (part[0], part[-1] + 1))
+            owner, code = owner[first:last], code[first:last]
+            wanted = frequent[code]
+            matrix = np.zeros((n, len(part)), np.float32)
+            matrix[owner[wanted], np.searchsorted(part, code[wanted])] = 1
+            matrices.append(matrix)
+        common += (matrices[0] @ matrices[1].T).astype(np.int64)
+    return common
+
+
+def spanning_links(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of links in ``near`` that connect all that its links connect, without circles."""
+    rows, columns = np.ones(near.shape[0], bool), np.ones(near.shape[1], bool)   # not reached yet
+    a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for start in np.flatnonzero(near.any(axis=1)):
+        waiting = [start] if rows[start] else []
+        rows[start] = False
+        while waiting:
+            row = waiting.pop()
+            found = np.flatnonzero(near[row] & columns)
+            columns[found] = False
+            open_rows = np.flatnonzero(rows)
+            links = near[np.ix_(open_rows, found)]
+            reached = links.any(axis=1)
+            more = open_rows[reached]
+            rows[more] = False
+            a += [np.full(len(found), row), more]
+            b += [found, found[links[reached].argmax(axis=1)] if len(more) else more]
+            waiting += more.tolist()
+    return np.concatenate(a), np.concatenate(b)
+
+
 def link_groups(apart: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between a group's main component and all other nodes near it.
 
-    Only one link per node and component comes out of each cell, which is all that
-    components need.
+    Out of each cell come only as many links as it takes to connect its nodes, at most one
+    for each of them.
     """
     def search(cell: pa.Table) -> pa.Table:
         cell = cell.combine_chunks()
@@ -186,32 +249,27 @@ def link_groups(apart: DataFrame, docs: DataFrame, size: int, percent: int) -> D
             sets.append((owner + before, shingles))
             before += len(block)
         owner, shingles = (np.concatenate(x) for x in zip(*sets))
-        ids, components = (cell.column(c).to_numpy() for c in ("node", "component"))
-        asks, held = (cell.column(c).to_numpy() for c in ("asks", "held"))
+        ids, components, asks = (cell.column(c).to_numpy() for c in ("node", "component", "asks"))
         sizes = np.bincount(owner, minlength=len(ids))
-        first = np.concatenate(([0], np.cumsum(sizes)))
-        inside = np.flatnonzero(held[owner])
-        order = inside[np.argsort(shingles[inside], kind="stable")]
-        index, holder = shingles[order], owner[order]
-        a, b = [], []
-        for i in np.flatnonzero(asks):
-            own = shingles[first[i]:first[i + 1]]
-            low, high = np.searchsorted(index, own), np.searchsorted(index, own, "right")
-            n = high - low
-            hits = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - low, n)
-            common = np.bincount(holder[hits], minlength=len(ids))
-            near = np.flatnonzero((100 * common >= percent * (sizes + sizes[i] - common))
-                                  & (common > 0) & (components != components[i]))
-            near = near[np.unique(components[near], return_index=True)[1]]
-            a += [ids[i]] * len(near)
-            b += ids[near].tolist()
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+        sides = [np.flatnonzero(asks), np.flatnonzero(~asks)]
+        place = np.empty(len(ids), np.int64)
+        for side in sides:
+            place[side] = np.arange(len(side))
+        x, y = sides
+        common = shared_counts(*[(place[owner[which]], shingles[which]) for which in (asks[owner], ~asks[owner])],
+                               (len(x), len(y)))
+        near = ((100 * common >= percent * (sizes[x][:, None] + sizes[y] - common))
+                & (common > 0) & (components[x][:, None] != components[y]))
+        a, b = spanning_links(near)
+        return pa.table({"a": pa.array(ids[x[a]], pa.int64()), "b": pa.array(ids[y[b]], pa.int64())})
 
     spark = apart.sparkSession
     apart = materialize(spark, apart)
     wanted = apart.select(F.col("node").alias("id")).distinct()
     texts = docs.join(broadcast_if_small(wanted, 1_000_000), "id", "left_semi")
+    # Cells are small but take long: a fixed number of partitions keeps them from being merged into few tasks.
     return (deal_groups(apart).join(texts, F.col("node") == F.col("id")).drop("id")
+            .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "group", "x", "y")
             .groupBy("group", "x", "y").applyInArrow(search, "a long, b long"))
 
 

@@ -131,6 +131,28 @@ def test_large_groups_are_copied_once_per_block_of_asking_nodes(spark):
     assert met.count() == met.select("a", "b").distinct().count() == 250 * 700
 
 
+def test_groups_of_near_copies_put_out_few_links(spark):
+    words = [f"w{i}" for i in range(100)]
+    texts = [(i, " ".join(words[:i] + ["x"] + words[i + 1:]).encode()) for i in range(60)]
+    apart = spark.range(60).select(F.lit(0).cast("long").alias("group"), F.col("id").alias("node"),
+                                   F.col("id").alias("component"))
+    links = near_duplicates.link_groups(apart, spark.createDataFrame(texts, "id long, text binary"), 5, 80)
+    found = [tuple(r) for r in links.collect()]
+    assert len(found) <= 2 * 60
+    joined = near_duplicates.connected_components(spark.createDataFrame(found, "a long, b long")).collect()
+    assert sorted(tuple(r) for r in joined) == [(i, 0) for i in range(1, 60)]
+
+
+def test_shared_counts_of_rare_and_frequent_shingles():
+    import numpy as np
+    rng = random.Random(3)
+    sides = [[set(rng.choices(range(40), k=25)) | set(rng.choices(range(40, 5000), k=200)) for _ in range(n)]
+             for n in (70, 110)]
+    flat = [(np.array([i for i, s in enumerate(side) for _ in s]),
+             np.array([x for s in side for x in s], np.uint64)) for side in sides]
+    assert near_duplicates.shared_counts(*flat, (70, 110)).tolist() == [[len(a & b) for b in sides[1]] for a in sides[0]]
+
+
 def test_components_of_long_chains(spark):
     links = [(i, i + 1) for i in range(0, 60)] + [(100, 200), (200, 150)]
     random.Random(1).shuffle(links)
