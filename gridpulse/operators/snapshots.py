@@ -21,10 +21,18 @@ from pyspark.sql import functions as F
 from gridpulse.operators.sizing import broadcast_if_small
 from gridpulse.schemas import STATE_COLUMNS
 
+ROWS_PER_PARTITION = 1_000_000
+
 _VALUE_COLUMNS = [c for c in STATE_COLUMNS if c != "objectid"]
 
 
-def poll_versions(cleaned: DataFrame, with_source: bool = False) -> DataFrame:
+def key_partitions(rows: DataFrame) -> int | None:
+    """Partitions that keep the sorts by key small; None where the session's number does."""
+    needed = -(-rows.count() // ROWS_PER_PARTITION)
+    return needed if needed > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
+
+def poll_versions(cleaned: DataFrame, with_source: bool = False, partitions: int | None = None) -> DataFrame:
     """One row per (objectid, poll_id) among rows with a key.
 
     ``consistent`` is true when every cleaned row of the key in that poll is
@@ -33,7 +41,7 @@ def poll_versions(cleaned: DataFrame, with_source: bool = False) -> DataFrame:
     columns.  With ``with_source``, ``coord_code`` carries the smallest
     coordinate-source code of the key's rows (not part of the identity).
     """
-    keyed = keyed_rows(cleaned)
+    keyed = keyed_rows(cleaned, partitions)
     row = F.struct(*_VALUE_COLUMNS)
     aggs = [F.min(row).alias("s"), F.max(row).alias("_hi")]
     if with_source:
@@ -58,9 +66,10 @@ def latest_state(valid: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
             .select("objectid", "s.*"))
 
 
-def keyed_rows(cleaned: DataFrame) -> DataFrame:
+def keyed_rows(cleaned: DataFrame, partitions: int | None = None) -> DataFrame:
     """Rows with a key, hash-partitioned by it (the one shuffle of the snapshot rules)."""
-    return cleaned.where(F.col("objectid").isNotNull()).repartition("objectid")
+    keyed = cleaned.where(F.col("objectid").isNotNull())
+    return keyed.repartition(partitions, "objectid") if partitions else keyed.repartition("objectid")
 
 
 def refused_counts(cleaned: DataFrame, versions: DataFrame | None = None) -> DataFrame:
@@ -69,6 +78,8 @@ def refused_counts(cleaned: DataFrame, versions: DataFrame | None = None) -> Dat
     ``null_key``: distinct cleaned rows without a key (keys = 0).
     ``conflicting_key``: distinct cleaned rows of keys with several versions.
 
+    The keys that ``repeated_keys`` finds do as well, and cost less than versions.
+
     Without ``versions`` the versions are counted inside the key partitioning
     (no shuffle beyond the one the snapshot rules need).  A job that already
     holds ``versions`` passes them: only the conflicting keys -- rare, and
@@ -98,3 +109,13 @@ def refused_counts(cleaned: DataFrame, versions: DataFrame | None = None) -> Dat
 def refused_keys(versions: DataFrame) -> DataFrame:
     """Keys refused for carrying several versions in a poll: poll_id, objectid."""
     return versions.where(~F.col("consistent")).select("poll_id", "objectid")
+
+
+def repeated_keys(cleaned: DataFrame) -> DataFrame:
+    """Keys with several rows in a poll, the only ones that may be refused there.
+
+    Shaped like ``poll_versions`` with none consistent; only the keys are shuffled.
+    """
+    return (cleaned.where(F.col("objectid").isNotNull()).select("poll_id", "objectid")
+            .repartition("objectid", "poll_id").groupBy("poll_id", "objectid").agg(F.count(F.lit(1)).alias("n"))
+            .where("n > 1").select("poll_id", "objectid", F.lit(False).alias("consistent")))

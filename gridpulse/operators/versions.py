@@ -38,25 +38,26 @@ def state_versions(rows: DataFrame) -> DataFrame:
                     F.lead("poll_id").over(in_order).alias("valid_to"), "last_seen"))
 
 
-def extend_versions(history: DataFrame, rows: DataFrame, log: DataFrame) -> DataFrame:
-    """``history`` after a run's polls: ``rows`` holds all their landed rows, ``log`` those of all polls.
+def extend_versions(history: DataFrame, rows: DataFrame, valid: DataFrame, log: DataFrame) -> DataFrame:
+    """``history`` after a run's polls: ``rows`` holds all their landed rows, ``valid`` the accepted
+    ones and ``log`` the landed rows of all polls.
 
     Records whose polls are all newer than what their history covers are continued from
     their newest version.  A poll that comes late, or has changed, may split, join or
     shorten any version: such records are derived anew from the log.
     """
-    versions = poll_versions(rows)
     newest = history.where(F.col("valid_to").isNull())
-    keys = materialize(history.sparkSession, versions.groupBy("objectid").agg(F.min("poll_id").alias("poll"))
+    keys = materialize(history.sparkSession, rows.where(F.col("objectid").isNotNull()).groupBy("objectid").agg(F.min("poll_id").alias("poll"))
                        .join(newest.select("objectid", "last_seen"), "objectid", "left")
                        .select("objectid", F.coalesce(F.col("poll") <= F.col("last_seen"), F.lit(False)).alias("late")))
     late, on_time = (keys.where(which).select("objectid") for which in ("late", "not late"))
-    source = (valid_rows(versions).join(on_time, "objectid", "left_semi")
+    any_late = not late.isEmpty()
+    source = ((valid.join(late, "objectid", "left_anti") if any_late else valid)
               .unionByName(newest.join(on_time, "objectid", "left_semi")
                            .select(F.col("valid_from").alias("poll_id"), *STATE_COLUMNS)))
     kept = history.join(keys, "objectid", "left").where(
         F.col("late").isNull() | (~F.col("late") & F.col("valid_to").isNotNull()))
-    if not late.isEmpty():
+    if any_late:
         source = source.unionByName(valid_rows(poll_versions(log.join(late, "objectid", "left_semi"))))
     return kept.select(*VERSIONS.fieldNames()).unionByName(state_versions(source))
 

@@ -15,14 +15,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridpulse.operators.cleaning import clean_features
 from gridpulse.operators.sizing import broadcast_if_small
-from gridpulse.operators.snapshots import (latest_state, poll_versions, refused_counts,
-                                           valid_rows)
+from gridpulse.operators.snapshots import (key_partitions, latest_state, poll_versions,
+                                           refused_counts, repeated_keys, valid_rows)
 from gridpulse.operators.upsert import upsert_by_version
 from gridpulse.plans import inputs
 from gridpulse.schemas import OUTAGE_TABLE, STATE_COLUMNS
@@ -42,6 +42,9 @@ _QUARANTINE_SCHEMA = T.StructType([
 ])
 _ROW_SCHEMA = T.StructType([T.StructField("poll_id", T.LongType())]
                              + [f for f in OUTAGE_TABLE.fields if f.name != "last_poll_id"])
+# Marks each record's newest staged row, so that the upsert need not search for it.
+_NEWEST = "is_newest"
+_STAGE_SCHEMA = T.StructType(_ROW_SCHEMA.fields + [T.StructField(_NEWEST, T.BooleanType())])
 
 
 class IngestJob:
@@ -69,33 +72,41 @@ class IngestJob:
             return self.spark.read.schema(schema).parquet(path)
 
         landed = store.read_all(LANDED, _ROW_SCHEMA)
-        cleaned = clean_features(feed_rows)
+        cleaned, again = clean_features(feed_rows), None
         if landed is not None:
-            # Literal bounds reach the Parquet reader and skip the other polls' files.
-            low, high = feed_rows.agg(F.min("poll_id"), F.max("poll_id")).first()
-            known = landed.where(F.col("poll_id").between(low, high))
-            cleaned = cleaned.join(known, [cleaned[c].eqNullSafe(known[c])
-                                           for c in _ROW_SCHEMA.fieldNames()], "left_anti")
+            # Only polls that landed before can hold rows that are known or contradicted.
+            known, again = self._landed_again(feed_rows, landed)
+            if again is not None:
+                repeated = cleaned.join(again, "poll_id", "left_semi")
+                cleaned = cleaned.join(again, "poll_id", "left_anti").select(*_ROW_SCHEMA.fieldNames()).unionByName(
+                    repeated.join(known, [repeated[c].eqNullSafe(known[c]) for c in _ROW_SCHEMA.fieldNames()],
+                                  "left_anti").select(*_ROW_SCHEMA.fieldNames()))
         new = write(cleaned, LANDED, _ROW_SCHEMA)
         if new.isEmpty():
             return False
         polls = broadcast_if_small(new.select("poll_id").distinct())
-        rows = new if landed is None else new.unionByName(known.join(polls, "poll_id", "left_semi"))
+        rows = new if again is None else new.unionByName(known.join(polls, "poll_id", "left_semi"))
 
         # Stage: the accepted rows of this run's polls, replacing the previous batch.
-        stage = write(valid_rows(poll_versions(rows)), STAGE, _ROW_SCHEMA)
+        in_order = Window.partitionBy("objectid").orderBy("poll_id")
+        staged = write(valid_rows(poll_versions(rows, partitions=key_partitions(rows)))
+                       .withColumn(_NEWEST, F.lead("poll_id").over(in_order).isNull()), STAGE, _STAGE_SCHEMA)
+        stage = staged.drop(_NEWEST)
         if stage.isEmpty() and store.exists(STAGE):
-            write(store.read(STAGE, _ROW_SCHEMA), STAGE, _ROW_SCHEMA)
+            write(store.read(STAGE, _STAGE_SCHEMA), STAGE, _STAGE_SCHEMA)
+        several = materialize(self.spark, repeated_keys(rows))
         write(store.read(QUARANTINE, _QUARANTINE_SCHEMA).join(polls, "poll_id", "left_anti")
-              .unionByName(refused_counts(rows)), QUARANTINE, _QUARANTINE_SCHEMA)
+              .unionByName(refused_counts(rows, several)), QUARANTINE, _QUARANTINE_SCHEMA)
 
-        before, updates = self.target(), latest_state(stage)
-        changed, kept = stage.select("objectid").distinct(), before
-        if landed is not None:
+        before = self.target()
+        updates = staged.where(_NEWEST).withColumnRenamed("poll_id", "last_poll_id").drop(_NEWEST)
+        changed, kept = updates.select("objectid"), before
+        if again is not None:
             # A row that a later part of its poll contradicts gives way to the poll before.
             refused = materialize(self.spark, before.join(
+                again, F.col("last_poll_id") == F.col("poll_id"), "left_semi").join(
                 polls, F.col("last_poll_id") == F.col("poll_id"), "left_semi").join(
-                stage.select("objectid", F.col("poll_id").alias("last_poll_id")),
+                stage.join(again, "poll_id", "left_semi").select("objectid", F.col("poll_id").alias("last_poll_id")),
                 ["objectid", "last_poll_id"], "left_anti").select("objectid"))
             if not refused.isEmpty():
                 few = broadcast_if_small(refused)
@@ -105,17 +116,28 @@ class IngestJob:
                     latest_state(valid_rows(poll_versions(history))))
                 changed = changed.union(refused).distinct()
         after = write(upsert_by_version(kept, updates), TARGET, OUTAGE_TABLE)
-        self.publish_dependents(before, after, changed, rows,
+        self.publish_dependents(before, after, changed, rows, stage,
                                 new if landed is None else landed.unionByName(new), unit)
         store.commit(unit)
         return True
 
+    def _landed_again(self, feed_rows: DataFrame, landed: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
+        """The logged rows of polls that ``feed_rows`` holds too, and these polls; None without any."""
+        polls = materialize(self.spark, feed_rows.select("poll_id").distinct())
+        # Literal bounds reach the Parquet reader and skip the other polls' files.
+        low, high = polls.agg(F.min("poll_id"), F.max("poll_id")).first()
+        known = landed.where(F.col("poll_id").between(low, high)).join(
+            broadcast_if_small(polls), "poll_id", "left_semi")
+        again = materialize(self.spark, known.select("poll_id").distinct())
+        return (None, None) if again.isEmpty() else (known, broadcast_if_small(again))
+
     def publish_dependents(self, before: DataFrame, after: DataFrame, changed: DataFrame,
-                           rows: DataFrame, log: DataFrame, unit: str) -> None:
+                           rows: DataFrame, valid: DataFrame, log: DataFrame, unit: str) -> None:
         """Publish tables derived from the target under ``unit``; there are none here.
 
         ``changed`` holds the keys whose rows may differ between ``before`` and ``after``,
-        ``rows`` all landed rows of this run's polls and ``log`` those of all polls.
+        ``rows`` all landed rows of this run's polls, ``valid`` the accepted ones among them
+        and ``log`` the landed rows of all polls.
         """
 
 

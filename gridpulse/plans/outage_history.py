@@ -33,8 +33,8 @@ class HistoryJob(IngestJob):
         return self.store.read(HISTORY, VERSIONS)
 
     def publish_dependents(self, before: DataFrame, after: DataFrame, changed: DataFrame,
-                           rows: DataFrame, log: DataFrame, unit: str) -> None:
-        self.store.publish(extend_versions(self.history(), rows, log), HISTORY, unit=unit)
+                           rows: DataFrame, valid: DataFrame, log: DataFrame, unit: str) -> None:
+        self.store.publish(extend_versions(self.history(), rows, valid, log), HISTORY, unit=unit)
 
 
 def outage_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,7 +71,7 @@ class FeedStreamJob(IngestJob):
         return unit is not None and unit == self.store.current_unit(TARGET)
 
     def publish_dependents(self, before: DataFrame, after: DataFrame, changed: DataFrame,
-                           rows: DataFrame, log: DataFrame, unit: str) -> None:
+                           rows: DataFrame, valid: DataFrame, log: DataFrame, unit: str) -> None:
         store = self.store
         new = after.join(changed, "objectid", "left_semi")
         if self.county_counts:
