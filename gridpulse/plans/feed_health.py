@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from gridpulse.functions import instant_to_utc, is_decimal_text, poll_slot_start
 from gridpulse.operators.cleaning import coord_source_label
-from gridpulse.operators.snapshots import latest_state, valid_rows
 from gridpulse.operators.sizing import broadcast_if_small
+from gridpulse.operators.snapshots import latest_state, valid_rows
 from gridpulse.plans import inputs
 from gridpulse.plans.ingest import FEED_CLEAN_CTE, OUTAGE_DATA_CTE, feed_versions, outage_table
+from gridpulse.session import materialize
 
 
 def customer_count_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,9 +92,15 @@ def late_polls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_overlap_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per poll, feed rows repeated identically (attributes and geometry)."""
-    f = inputs.feed(spark, data_dir)
-    per_row = f.groupBy("poll_id", "attributes", "geometry").agg(F.count(F.lit(1)).alias("c"))
+    """Per poll, feed rows repeated identically (attributes and geometry).
+
+    Whole rows are compared only where a poll holds a hash of them several times.
+    """
+    f = inputs.feed(spark, data_dir).withColumn("row_hash", F.xxhash64("attributes", "geometry"))
+    several = materialize(spark, f.select("poll_id", "row_hash").repartition("row_hash", "poll_id")
+                          .groupBy("poll_id", "row_hash").agg(F.count(F.lit(1)).alias("n"))
+                          .where("n > 1").select("poll_id", "row_hash"))
+    per_row = f.join(broadcast_if_small(several), ["poll_id", "row_hash"], "left_semi").groupBy("poll_id", "attributes", "geometry").agg(F.count(F.lit(1)).alias("c"))
     return (per_row.groupBy("poll_id")
             .agg((F.sum("c") - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"))
             .where(F.col("repeated_rows") > 0))
