@@ -3,8 +3,9 @@
 A poll's window is the hour holding its scheduled slot.  Late polls update
 their own window; no row is dropped for lateness.  Per batch:
 
-* the distinct rows of each poll, record and landed file, as a hash with the number
-  of repeats, go to an append-only log, one part per batch id, clustered by hour;
+* the distinct rows of each poll and record, as a hash with the number of repeats, go
+  to an append-only log, one part per batch id, clustered by hour; rows that count
+  nothing name the landed files of each hour there;
 * the result rows of the hours the batch touched are recomputed from the log
   and the table is republished, tagged with the batch id.
 
@@ -23,6 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridpulse.functions import floor_hour, poll_slot_start, utc_seconds
 from gridpulse.operators.cleaning import clean_features
+from gridpulse.operators.sizing import broadcast_if_small
+from gridpulse.operators.snapshots import key_partitions
 from gridpulse.plans.ingest import FEED_QUARANTINE_SQL
 from gridpulse.schemas import OUTAGE_FEED, STATE_COLUMNS
 from gridpulse.sources.tables import TableStore
@@ -51,17 +54,28 @@ def hour_key(window_start) -> F.Column:
     return F.floor(utc_seconds(window_start) / F.lit(3600)).cast("bigint")
 
 
+def by_record(rows: DataFrame, partitions: int | None) -> DataFrame:
+    """``rows`` with each poll's rows of a record in one partition."""
+    return rows.repartition(*([partitions] if partitions else []), "poll_id", "objectid")
+
+
 def hourly_volume(log: DataFrame) -> DataFrame:
     """Polls, rows, distinct records and refused rows per hour of logged rows."""
-    keyed = F.col("objectid").isNotNull()
-    versions = F.count_distinct("version")
-    per_record = log.groupBy("poll_id", "objectid").agg(F.sum("n").alias("n"), versions.alias("versions"))
-    return (per_record.groupBy(window_of(F.col("poll_id")).alias("window_start"))
-            .agg(F.count_distinct("poll_id").alias("polls"),
-                 F.sum("n").cast("bigint").alias("row_count"),
-                 F.count_distinct("objectid").alias("records"),
-                 F.coalesce(F.sum(F.when(~keyed | (F.col("versions") > 1), F.col("versions"))), F.lit(0))
-                 .cast("bigint").alias("refused")))
+    window = window_of(F.col("poll_id")).alias("window_start")
+    rows = log.where("n > 0")
+    per_record = (by_record(rows.select("poll_id", "objectid", "version", "n"), key_partitions(rows))
+                  .groupBy("poll_id", "objectid", "version").agg(F.sum("n").alias("n"))
+                  .groupBy("poll_id", "objectid").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("versions")))
+    refused = F.when(F.col("objectid").isNull() | (F.col("versions") > 1), F.col("versions"))
+    per_poll = per_record.groupBy("poll_id").agg(F.sum("n").alias("row_count"), F.sum(refused).alias("refused"))
+    records = rows.where("objectid IS NOT NULL").select(window, "objectid").distinct()
+    zero = F.lit(0)
+    counts = per_poll.select(window, F.col("poll_id").isNotNull().cast("int").alias("polls"), "row_count",
+                             zero.alias("records"), F.coalesce("refused", zero).alias("refused"))
+    return (counts.unionByName(records.groupBy("window_start").agg(F.count(F.lit(1)).alias("records")).select(
+                "window_start", zero.alias("polls"), zero.alias("row_count"), "records", zero.alias("refused")))
+            .groupBy("window_start")
+            .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("polls", "row_count", "records", "refused")]))
 
 
 class FeedVolumeJob:
@@ -82,11 +96,14 @@ class FeedVolumeJob:
         # A batch touches a bounded number of hours: list them to prune the log reads.
         hours = [r[0] for r in rows.select(hour).distinct().collect()]
         counted = store.read_log(ROW_LOG, _ROW_SCHEMA).where(F.col("hour_key").isin(hours)).select(FILE).distinct()
+        rows = rows.join(broadcast_if_small(counted), FILE, "left_anti")
         # NULLs leave a hash as it is, so which columns are NULL is hashed too.
         version = F.xxhash64(*STATE_COLUMNS, *[F.isnull(c) for c in STATE_COLUMNS])
-        store.append(clean_features(rows, keep=("poll_id", FILE)).join(counted, FILE, "left_anti")
-                     .groupBy(hour, "poll_id", "objectid", version.alias("version"), FILE)
-                     .agg(F.count(F.lit(1)).alias("n")), ROW_LOG, epoch_id, cluster_by=["hour_key"])
+        versions = (by_record(clean_features(rows).select(hour, "poll_id", "objectid", version.alias("version")),
+                              key_partitions(rows)).groupBy("hour_key", "poll_id", "objectid", "version")
+                    .agg(F.count(F.lit(1)).alias("n")))
+        files = rows.where(F.col(FILE).isNotNull()).select(hour, FILE).distinct().withColumn("n", F.lit(0).cast("long"))
+        store.append(versions.unionByName(files, allowMissingColumns=True), ROW_LOG, epoch_id, cluster_by=["hour_key"])
         fresh = hourly_volume(store.read_log(ROW_LOG, _ROW_SCHEMA).where(F.col("hour_key").isin(hours)))
         kept = self.result().where(~hour_key(F.col("window_start")).isin(hours))
         store.publish(kept.unionByName(fresh), RESULT, epoch=epoch_id)
