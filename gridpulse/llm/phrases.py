@@ -3,15 +3,14 @@
 Every word starts a suffix: the words from there to the end of its piece, four at
 most.  A tree of all suffixes has a node for each phrase, and the suffixes below a
 node are the phrase's occurrences.  No task could hold that tree, so it is divided
-by prefix.  A first pass counts the suffixes of all first words.  Words are grouped
-so that a group's suffixes fit a memory budget, and a word beyond the budget is
-divided by its second word, then by its third.  The groups are sorted and built apart
+by prefix.  A first pass counts the words of each language.  Suffixes are grouped by
+their first word, after a very frequent one also by the second, and after two such by
+the third, so that a group fits a memory budget.  The groups are sorted and built apart
 from each other; only nodes that several of them share are added up afterwards.
 
-A phrase is never more frequent than its words, word pairs and triples.  The first pass
-therefore also fills hashed counters of these, and suffixes end before the first rare one.
-The counters have a fixed size; when they fill up, more suffixes are sent and the results
-stay the same.
+A phrase is never more frequent than its words, so suffixes end before the first rare one.
+The others are numbered.  A suffix is sent as its words' numbers, once for all its
+occurrences that a task holds, so what is sent grows no faster than the texts.
 
 Defined cases: NULL texts have no words and a NULL language is 'und'.  Rows that
 repeat count each.  Equal scores rank by frequency, then by phrase.  Texts of any length
@@ -27,14 +26,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridpulse.llm.tables import documents
 from gridpulse.llm.words import (LOWER, hash_words, mix, range_hashes, split_words, text_blocks,
                                  text_bytes)
-from gridpulse.session import run_dir
+from gridpulse.session import materialize, run_dir
 
 MAX_WORDS = 4
 MIN_COUNT = 30
@@ -43,11 +41,9 @@ TOP = 2000
 UNKNOWN_LANGUAGE = "und"
 
 GROUP_SUFFIXES = 1_000_000  # memory budget of a group
-_COUNTERS = 1 << 24         # hashed counters of words, pairs and triples, one byte each
-_PARTS = 64
 _BLOCK_BYTES = 1 << 20
-_MERGED_ROWS = 250_000      # short suffixes that a task collects before it adds them up
-_SLOTS = 1 << 16            # prefixes are counted and grouped by the first 16 bits of their hash
+_HELD_WORDS = 200_000       # distinct words of blocks that a task collects before it adds them up
+_HELD_SUFFIXES = 1_000_000  # suffixes that a task collects before it sends them
 
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[*b".,;:!?", 10, 11, 12, 13]] = True
@@ -82,199 +78,157 @@ def _read(block: pa.RecordBatch, strings: bool = False) -> Text:
         words = pa.Array.from_buffers(pa.large_string(), n, [None, pa.py_buffer(ends), pa.py_buffer(inside)])
     data, offsets = text_bytes(language.dictionary)
     marks = range_hashes(mix(data.astype(np.uint64) + np.uint64(1)), offsets[:-1], offsets[1:])
-    # The language is part of every prefix.
+    # The language is part of every word.
     hashes = hash_words(found, fold_case=True)
     return Text(mix(hashes ^ marks[code]) if n else hashes, code, follow, words, language.dictionary)
 
 
-def _longer(prefix: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Hash of a prefix with one more word."""
-    return mix(prefix * np.uint64(3) + word)
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number of each word of a language, with its hash; the empty word counts all of them."""
+    held: list[pa.RecordBatch] = []
 
+    def added() -> list[pa.RecordBatch]:
+        table = pa.Table.from_batches(held).group_by(_WORD_NAMES[:3]).aggregate([("n", "sum")])
+        return table.rename_columns(_WORD_NAMES).to_batches()
 
-def _ahead(values: np.ndarray, words: int = 1) -> np.ndarray:
-    """The value that many words later, 0 at the end."""
-    return np.concatenate([values[words:], np.zeros(min(words, len(values)), values.dtype)])
+    for block in text_blocks(batches, max_bytes=_BLOCK_BYTES):
+        t = _read(block, strings=True)
+        languages = t.languages.cast(pa.string())
+        hashes, first, times = np.unique(t.hashes, return_index=True, return_counts=True)
+        held.append(pa.RecordBatch.from_arrays(
+            [pa.array(hashes.view(np.int64)), languages.take(pa.array(t.language[first])),
+             t.words.take(pa.array(first)).cast(pa.string()), pa.array(times)], _WORD_NAMES))
+        held.append(pa.RecordBatch.from_arrays(
+            [pa.array(np.zeros(len(languages), np.int64)), languages,
+             pa.array([""] * len(languages), pa.string()),
+             pa.array(np.bincount(t.language, minlength=len(languages)))], _WORD_NAMES))
+        if sum(len(x) for x in held) > _HELD_WORDS:
+            yield from added()
+            held = []
+    if held:
+        yield from added()
 
 
-def _pairs_and_triples(t: Text) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each word with the next one or two; meaningless where fewer follow."""
-    pairs = _longer(t.hashes, _ahead(t.hashes))
-    return pairs, _longer(pairs, _ahead(t.hashes, 2))
+_WORD = "hash bigint, lang string, word string, n bigint"
+_WORD_NAMES = [c.split(" ")[0] for c in _WORD.split(", ")]
 
 
-def _counter(hashes: np.ndarray) -> np.ndarray:
-    return (hashes & np.uint64(_COUNTERS - 1)).astype(np.int64)
+class Vocabulary(NamedTuple):
+    """Sorted hashes of the frequent words, and how often each occurs."""
+    hashes: np.ndarray
+    counts: np.ndarray
+
+    def numbers(self, hashes: np.ndarray) -> np.ndarray:
+        """Number of each word from 1 on; 0 for a rare one."""
+        if not len(self.hashes):
+            return np.zeros(len(hashes), np.uint64)
+        place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[place] == hashes, place + 1, 0).astype(np.uint64)
+
+    def groups(self, heads: np.ndarray, tails: np.ndarray, budget: int) -> np.ndarray:
+        """Group of each suffix, odd where suffixes with the same first two words are in several."""
+        often = [self.counts[(word - np.uint64(1)).astype(np.int64)] > budget
+                 for word in (heads >> _HALF, heads & _LOW)]
+        two, three = often[0], often[0] & often[1]
+        prefix = mix(np.where(two, heads, heads >> _HALF << _HALF)) + np.where(three, tails >> _HALF, 0)
+        number = np.uint64(int(self.counts.sum()) // budget + 1)
+        return (mix(prefix) % number).astype(np.int64) * 2 + three
+
+
+def _pack_vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([batch.column(c).to_numpy().tobytes()], pa.binary()) for c in ("hash", "n")], ["hash", "n"])
 
 
-def _slot(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(48)).astype(np.int64)
+_HALF, _LOW = np.uint64(32), np.uint64(0xFFFFFFFF)
 
 
-def _count_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's counters, which stop at 255, and its suffixes per prefix slot."""
-    seen = np.zeros(_COUNTERS, np.uint8)
-    slots = np.zeros((2, _SLOTS), np.int64)
-    for block in text_blocks(batches, max_bytes=_BLOCK_BYTES):
-        t = _read(block)
-        pairs, triples = _pairs_and_triples(t)
-        for level, hashes in enumerate((t.hashes, pairs[t.follow > 0], triples[t.follow > 1])):
-            if level < len(slots):
-                slots[level] += np.bincount(_slot(hashes), minlength=_SLOTS)
-            at, times = np.unique(_counter(hashes), return_counts=True)
-            seen[at] = np.minimum(seen[at] + times, 255)
-    rows = [*np.split(seen, _PARTS), *slots]
-    yield pa.RecordBatch.from_arrays([pa.array(range(len(rows)), pa.int32()),
-                                      pa.array([r.tobytes() for r in rows], pa.binary())],
-                                     ["part", "counts"])
-
-
-def _add_counters(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[pa.RecordBatch]:
-    """Sum of all tasks' counters, one part at a time in memory; of the hashed ones only which are frequent."""
-    sums: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts")):
-            counts = np.frombuffer(counts.as_buffer(), np.uint8 if part < _PARTS else np.int64)
-            sums[part] = sums.get(part, 0) + counts.astype(np.int64)
-    for part, counts in sums.items():
-        packed = np.packbits(counts >= min(min_count, 255)) if part < _PARTS else counts
-        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()),
-                                          pa.array([packed.tobytes()], pa.binary())], ["part", "counts"])
-
-
-class Prefixes(NamedTuple):
-    """``frequent``: a bit for each counter.  ``starts``: for both prefix lengths, the number of
-    suffixes before each slot."""
-    frequent: np.ndarray
-    starts: np.ndarray
-
-    def is_frequent(self, hashes: np.ndarray) -> np.ndarray:
-        at = _counter(hashes)
-        return (self.frequent[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
-
-    def groups(self, one: np.ndarray, two: np.ndarray, three: np.ndarray, budget: int,
-               ) -> tuple[np.ndarray, np.ndarray]:
-        """Group of each suffix by the hashes of its first one, two and three words, and how many count."""
-        group, length = np.zeros(len(one), np.int64), np.zeros(len(one), np.int64)
-        before = 0
-        for level, hashes in enumerate((one, two)):
-            low, high = self.starts[level][_slot(hashes)], self.starts[level][_slot(hashes) + 1]
-            fits = (length == 0) & (high - low <= budget)
-            group[fits], length[fits] = before + low[fits] // budget, level + 1
-            before += int(self.starts[level][-1]) // budget + 1
-        # Beyond the budget even with two words: the third spreads them over as many groups as needed.
-        rest = length == 0
-        spread = (three >> np.uint64(33)).astype(np.int64) % ((high - low) // budget + 1)
-        group[rest], length[rest] = (before + low // budget + spread)[rest], 3
-        return group, length
-
-
-def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same suffixes; those of one or two words, which blocks share, are added up."""
-    short, rows = [], 0
+def _added(heads: np.ndarray, tails: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Sorted distinct suffixes and their numbers."""
+    order = np.lexsort((tails, heads))
+    heads, tails = heads[order], tails[order]
+    new = np.flatnonzero(_changes(heads) | _changes(tails))
+    return heads[new], tails[new], np.add.reduceat(times[order], new)
 
-    def added() -> list[pa.RecordBatch]:
-        table = pa.Table.from_batches(short).group_by(["lang", "w1", "w2"]).aggregate(
-            [("times", "sum"), ("group", "min"), ("shared", "min")])
-        none = pa.chunked_array([pa.nulls(table.num_rows, pa.string())])
-        return pa.table([table["group_min"], table["lang"], table["w1"], table["w2"], none, none,
-                         table["shared_min"], table["times_sum"]], _SUFFIX_NAMES).to_batches()
 
-    for batch in batches:
-        ends = pc.is_null(batch.column("w3"))
-        short.append(batch.filter(ends))
-        rows += short[-1].num_rows
-        yield batch.filter(pc.invert(ends))
-        if rows > _MERGED_ROWS:
-            yield from added()
-            short, rows = [], 0
-    if short:
-        yield from added()
+def _changes(values: np.ndarray) -> np.ndarray:
+    return np.append(True, values[1:] != values[:-1])
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch], prefixes, budget: int) -> Iterator[pa.RecordBatch]:
-    return _merged(_block_suffixes(batches, prefixes.value, budget))
+def _pack(values: np.ndarray) -> bytes:
+    """Compressed numbers, all their first bytes before all second ones."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
-def _block_suffixes(batches: Iterator[pa.RecordBatch], known: Prefixes, budget: int,
-                    ) -> Iterator[pa.RecordBatch]:
-    """Distinct suffixes of each block, cut before the first rare pair or triple, with their number.
+def _unpack(packed: bytes, size: int, dtype: type) -> np.ndarray:
+    width = np.dtype(dtype).itemsize
+    planes = np.frombuffer(pa.decompress(packed, size * width, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).view(dtype).ravel()
 
-    The empty phrase counts the words of a language.
-    """
-    for block in text_blocks(batches, max_bytes=_BLOCK_BYTES):
-        t = _read(block, strings=True)
-        n = len(t.hashes)
-        coded = t.words.dictionary_encode()
-        pairs, triples = _pairs_and_triples(t)
-        two = (t.follow > 0) & known.is_frequent(pairs)
-        three = two & (t.follow > 1) & known.is_frequent(triples)
-        length = 1 + two.astype(np.int64) + three + (three & _ahead(three))
-        at = np.flatnonzero(known.is_frequent(t.hashes))
-        # Word numbers from 1; 0 stands for no word.
-        word = np.concatenate([coded.indices.to_numpy().astype(np.int64) + 1, np.zeros(MAX_WORDS, np.int64)])
-        head, tail = (np.where(length[at] > k, word[at + k], 0) << 32
-                      | np.where(length[at] > k + 1, word[at + k + 1], 0) for k in (0, 2))
-        heads, head_number = np.unique(head, return_inverse=True)
-        tails, tail_number = np.unique(tail, return_inverse=True)
-        keys = np.stack([t.language[at], head_number << 32 | tail_number])
-        order = np.lexsort(keys[::-1])
-        keys = keys[:, order]
-        new = np.flatnonzero(np.append(True, np.any(keys[:, 1:] != keys[:, :-1], axis=0))[:len(at)])
-        times = np.diff(np.append(new, len(at)))
-        first = at[order][new]
-        two = np.where(length[first] > 1, pairs[first], t.hashes[first])
-        three = np.where(length[first] > 2, triples[first], two)
-        group, shared = known.groups(t.hashes[first], two, three, budget)
-        head, tail = heads[keys[1, new] >> 32], tails[keys[1, new] & 0xFFFFFFFF]
-        columns = [coded.dictionary.take(pa.array(w - 1, mask=w == 0)) for w in
-                   (head >> 32, head & 0xFFFFFFFF, tail >> 32, tail & 0xFFFFFFFF)]
-        languages = t.languages.cast(pa.string())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(group), languages.take(pa.array(t.language[first])),
-             *[c.cast(pa.string()) for c in columns], pa.array(shared), pa.array(times)], _SUFFIX_NAMES)
-        totals = np.bincount(t.language, minlength=len(languages))
-        none = pa.nulls(len(languages), pa.string())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(-1 - np.arange(len(languages))), languages, pa.array([""] * len(languages), pa.string()),
-             none, none, none,
-             pa.array(np.full(len(languages), MAX_WORDS)), pa.array(totals)], _SUFFIX_NAMES)
 
+def _suffixes(batches: Iterator[pa.RecordBatch], vocabulary, budget: int) -> Iterator[pa.RecordBatch]:
+    """Distinct suffixes of two words and more by group: the first two words, the others, and how often."""
+    known: Vocabulary = vocabulary.value
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    size = 0
 
-_SUFFIX = "group bigint, lang string, w1 string, w2 string, w3 string, w4 string, shared bigint, times bigint"
+    def grouped() -> pa.RecordBatch:
+        heads, tails = (np.concatenate(x) for x in zip(*held))
+        suffixes = _added(heads, tails, np.ones(len(heads), np.int64))
+        group = known.groups(*suffixes[:2], budget)
+        order = np.argsort(group, kind="stable")
+        starts = np.flatnonzero(_changes(group[order]))
+        runs = [order[a:b] for a, b in zip(starts, np.append(starts[1:], len(order)))]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(group[order][starts]), pa.array([len(run) for run in runs], pa.int64()),
+             *[pa.array([_pack(x[run]) for run in runs], pa.binary()) for x in suffixes]], _SUFFIX_NAMES)
+
+    for block in text_blocks(batches, max_bytes=_BLOCK_BYTES):
+        t = _read(block)
+        n = len(t.hashes)
+        number = np.append(known.numbers(t.hashes), np.zeros(MAX_WORDS, np.uint64))
+        words = [number[:n]]
+        for k in range(1, MAX_WORDS):
+            words.append(np.where((words[-1] > 0) & (t.follow >= k), number[k:n + k], np.uint64(0)))
+        first, second, third, fourth = (w[words[1] > 0] for w in words)
+        if len(first):
+            held.append((first << _HALF | second, third << _HALF | fourth))
+            size += len(first)
+        if size > _HELD_SUFFIXES:
+            yield grouped()
+            held, size = [], 0
+    if held:
+        yield grouped()
+
+
+_SUFFIX = "group bigint, size bigint, heads binary, tails binary, times binary"
 _SUFFIX_NAMES = [c.split(" ")[0] for c in _SUFFIX.split(", ")]
+_NODE = "w1 bigint, w2 bigint, w3 bigint, w4 bigint, words bigint, times bigint"
 _WORDS = ["w1", "w2", "w3", "w4"]
 
 
-def _nodes(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[pa.RecordBatch]:
-    """Tree nodes of sorted suffixes with their occurrences.
+def _nodes(group: pa.Table, vocabulary: Vocabulary, min_count: int) -> pa.Table:
+    """Tree nodes of a group's suffixes as word hashes, 0 for no word, with their occurrences.
 
-    Nodes that other suffixes may add to are kept whatever their count: those at either
-    end of a batch, and prefixes shorter than what the group was formed by.
+    Nodes that other groups may add to are kept whatever their count.
     """
-    for batch in batches:
-        n = batch.num_rows
-        if not n:
-            continue
-        times, shared = (batch.column(c).to_numpy() for c in ("times", "shared"))
-        columns = [batch.column(c) for c in ("lang", *_WORDS)]
-        new = np.zeros(n, bool)
-        new[0] = True
-        for depth, column in enumerate(columns):
-            codes = pc.fill_null(column.dictionary_encode().indices, -1).to_numpy()
-            new[1:] |= codes[1:] != codes[:-1]
-            if not depth:
-                continue
-            starts = np.flatnonzero(new)
-            counts = np.add.reduceat(times, starts)
-            kept = (counts >= min_count) | (shared[starts] > depth)
-            kept[[0, -1]] = True
-            at = pa.array(starts[kept & (codes[starts] >= 0)])
-            phrase = pc.binary_join_element_wise(*[c.take(at) for c in columns[1:depth + 1]], " ")
-            words = np.where(pc.equal(phrase, "").to_numpy(zero_copy_only=False), 0, depth)
-            yield pa.RecordBatch.from_arrays(
-                [columns[0].take(at), phrase, pa.array(words), pa.array(counts[kept & (codes[starts] >= 0)])],
-                ["lang", "phrase", "words", "times"])
+    rows = group.to_pylist()
+    heads, tails, times = _added(*[np.concatenate([_unpack(row[c], row["size"], dtype) for row in rows])
+                                   for c, dtype in (("heads", np.uint64), ("tails", np.uint64), ("times", np.int64))])
+    hashes = np.append(np.uint64(0), vocabulary.hashes).view(np.int64)
+    parts = []
+    for depth, own in ((2, tails & np.uint64(0)), (3, tails >> _HALF << _HALF), (4, tails)):
+        starts = np.flatnonzero(_changes(heads) | _changes(own))
+        counts = np.add.reduceat(times, starts)
+        long_enough = (own[starts] & (_LOW if depth == 4 else ~_LOW) > 0) | (depth == 2)
+        kept = long_enough & ((counts >= min_count) | (depth == 2 and rows[0]["group"] % 2 == 1))
+        at = starts[kept]
+        words = [x.astype(np.int64) for pair in (heads[at], own[at]) for x in (pair >> _HALF, pair & _LOW)]
+        parts.append(pa.table([*[hashes[w] for w in words], np.full(len(at), depth), counts[kept]],
+                              [*_WORDS, "words", "times"]))
+    return pa.concat_tables(parts)
 
 
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, budget: int = GROUP_SUFFIXES,
@@ -283,23 +237,32 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, budget: int = GRO
 
     The empty phrase has the number of words of its language.
     """
-    sc = docs.sparkSession.sparkContext
+    spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(lang), F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
                         F.coalesce(F.col(text), F.lit("")).alias("text"))
-    # A fixed number of parts, 3 MB together.
-    parts = dict((r["part"], bytes(r["counts"])) for r in texts
-                 .mapInArrow(_count_prefixes, "part int, counts binary").repartition("part")
-                 .mapInArrow(partial(_add_counters, min_count=min_count), "part int, counts binary")
-                 .collect())
-    frequent = np.frombuffer(b"".join(parts.get(i, b"") for i in range(_PARTS)), np.uint8)
-    slots = [np.frombuffer(parts.get(_PARTS + i, bytes(8 * _SLOTS)), np.int64) for i in (0, 1)]
-    prefixes = sc.broadcast(Prefixes(frequent, np.stack([np.append(0, np.cumsum(s)) for s in slots])))
-    return (texts.mapInArrow(partial(_suffixes, prefixes=prefixes, budget=budget), _SUFFIX)
-            .repartition("group").sortWithinPartitions("group", "lang", *_WORDS)
-            .mapInArrow(partial(_nodes, min_count=min_count),
-                        "lang string, phrase string, words bigint, times bigint")
-            .groupBy("lang", "phrase", "words").agg(F.sum("times").alias("times"))
-            .where((F.col("times") >= min_count) | (F.col("words") == 0)))
+    counted = materialize(spark, texts.mapInArrow(_count_words, _WORD).groupBy("hash", "lang", "word")
+                          .agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) | (F.col("word") == "")))
+    frequent = counted.where(F.col("word") != "")
+    # 16 bytes for each frequent word.
+    parts = frequent.select("hash", "n").mapInArrow(_pack_vocabulary, "hash binary, n binary").collect()
+    hashes, counts = (np.frombuffer(b"".join(row[c] for row in parts), dtype)
+                      for c, dtype in (("hash", np.uint64), ("n", np.int64)))
+    order = np.argsort(hashes)
+    vocabulary = spark.sparkContext.broadcast(Vocabulary(hashes[order], counts[order]))
+
+    def nodes_of(group: pa.Table) -> pa.Table:
+        return _nodes(group, vocabulary.value, min_count)
+
+    nodes = (texts.mapInArrow(partial(_suffixes, vocabulary=vocabulary, budget=budget), _SUFFIX)
+             .groupBy("group").applyInArrow(nodes_of, _NODE)
+             .groupBy(*_WORDS, "words").agg(F.sum("times").alias("times")).where(F.col("times") >= min_count))
+    spelled = (nodes.select("times", "words", F.array(*_WORDS).alias("node"))
+               .select("*", F.posexplode(F.slice("node", F.lit(1), F.col("words").cast("int"))).alias("at", "hash"))
+               .join(frequent.drop("n"), "hash").groupBy("node", "words", "times")
+               .agg(F.first("lang").alias("lang"), F.sort_array(F.collect_list(F.struct("at", "word"))).alias("spelled")))
+    return (spelled.select("lang", F.array_join("spelled.word", " ").alias("phrase"), "words", "times")
+            .unionByName(counted.select("lang", F.col("word").alias("phrase"),
+                                        (F.col("word") != "").cast("bigint").alias("words"), F.col("n").alias("times"))))
 
 
 def _part(start: Column | int, length: Column | int) -> Column:

@@ -3,7 +3,10 @@
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from gridpulse.llm import phrases
@@ -68,3 +71,20 @@ def test_products_beyond_64_bits(spark):
 def test_empty_table(spark):
     counts = phrases.phrase_counts(spark.createDataFrame([], SCHEMA)).checkpoint()
     assert phrases.collocations(counts).count() == 0
+
+
+def test_what_is_sent_grows_with_the_texts():
+    """All words are frequent, so every suffix counts; each costs a few bytes at any size."""
+    rng, sent = random.Random(3), []
+    for n in (100, 500):
+        texts = [" ".join(f"word{rng.randrange(2000)}" for _ in range(200)) for _ in range(n)]
+        block = pa.RecordBatch.from_pydict({"lang": ["en"] * n, "text": texts})
+        words = pa.Table.from_batches(phrases._count_words(iter([block]))).to_pandas()
+        words = words[words["word"] != ""]
+        hashes = words["hash"].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(hashes)
+        known = phrases.Vocabulary(hashes[order], words["n"].to_numpy(np.int64)[order])
+        batches = list(phrases._suffixes(iter([block]), SimpleNamespace(value=known), 10**6))
+        assert sum(sum(b.column("size").to_pylist()) for b in batches) > 190 * n
+        sent.append(sum(b.nbytes for b in batches) / (200 * n))
+    assert sent[1] < 1.1 * sent[0] < 11
