@@ -58,6 +58,19 @@ def valid_rows(versions: DataFrame) -> DataFrame:
             .select("poll_id", "objectid", "s.*", *extra))
 
 
+def accepted_rows(cleaned: DataFrame, several: DataFrame) -> DataFrame:
+    """The same rows as ``valid_rows`` of all versions, given the ``repeated_keys``.
+
+    A key's only row in a poll is accepted where it lies; just the others are shuffled and compared.
+    """
+    keys = broadcast_if_small(several.select(F.col("poll_id").alias("_poll"), F.col("objectid").alias("_key")))
+    repeated = F.col("poll_id").eqNullSafe(F.col("_poll")) & (F.col("objectid") == F.col("_key"))
+    columns = ["poll_id", *STATE_COLUMNS]
+    alone = cleaned.where(F.col("objectid").isNotNull()).join(keys, repeated, "left_anti")
+    compared = poll_versions(cleaned.join(keys, repeated, "left_semi"), partitions=key_partitions(cleaned))
+    return alone.select(*columns).unionByName(valid_rows(compared).select(*columns))
+
+
 def latest_state(valid: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Per objectid, the valid row of its highest poll, with ``last_poll_id``."""
     payload = F.struct(*_VALUE_COLUMNS, *extra, F.col("poll_id").alias("last_poll_id"))

@@ -15,13 +15,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridpulse.operators.cleaning import clean_features
 from gridpulse.operators.sizing import broadcast_if_small
-from gridpulse.operators.snapshots import (key_partitions, latest_state, poll_versions,
+from gridpulse.operators.snapshots import (accepted_rows, latest_state, poll_versions,
                                            refused_counts, repeated_keys, valid_rows)
 from gridpulse.operators.upsert import upsert_by_version
 from gridpulse.plans import inputs
@@ -42,9 +42,6 @@ _QUARANTINE_SCHEMA = T.StructType([
 ])
 _ROW_SCHEMA = T.StructType([T.StructField("poll_id", T.LongType())]
                              + [f for f in OUTAGE_TABLE.fields if f.name != "last_poll_id"])
-# Marks each record's newest staged row, so that the upsert need not search for it.
-_NEWEST = "is_newest"
-_STAGE_SCHEMA = T.StructType(_ROW_SCHEMA.fields + [T.StructField(_NEWEST, T.BooleanType())])
 
 
 class IngestJob:
@@ -88,19 +85,18 @@ class IngestJob:
         rows = new if again is None else new.unionByName(known.join(polls, "poll_id", "left_semi"))
 
         # Stage: the accepted rows of this run's polls, replacing the previous batch.
-        in_order = Window.partitionBy("objectid").orderBy("poll_id")
-        staged = write(valid_rows(poll_versions(rows, partitions=key_partitions(rows)))
-                       .withColumn(_NEWEST, F.lead("poll_id").over(in_order).isNull()), STAGE, _STAGE_SCHEMA)
-        stage = staged.drop(_NEWEST)
-        if stage.isEmpty() and store.exists(STAGE):
-            write(store.read(STAGE, _STAGE_SCHEMA), STAGE, _STAGE_SCHEMA)
         several = materialize(self.spark, repeated_keys(rows))
+        stage = write(accepted_rows(rows, several), STAGE, _ROW_SCHEMA)
+        if stage.isEmpty() and store.exists(STAGE):
+            write(store.read(STAGE, _ROW_SCHEMA), STAGE, _ROW_SCHEMA)
         write(store.read(QUARANTINE, _QUARANTINE_SCHEMA).join(polls, "poll_id", "left_anti")
               .unionByName(refused_counts(rows, several)), QUARANTINE, _QUARANTINE_SCHEMA)
 
         before = self.target()
-        updates = staged.where(_NEWEST).withColumnRenamed("poll_id", "last_poll_id").drop(_NEWEST)
-        changed, kept = updates.select("objectid"), before
+        newest = materialize(self.spark, stage.groupBy("objectid").agg(F.max("poll_id").alias("last_poll_id")))
+        updates = (stage.join(broadcast_if_small(newest), "objectid")
+                   .where(F.col("poll_id").eqNullSafe(F.col("last_poll_id"))).drop("poll_id"))
+        changed, kept = newest.select("objectid"), before
         if again is not None:
             # A row that a later part of its poll contradicts gives way to the poll before.
             refused = materialize(self.spark, before.join(
@@ -116,7 +112,7 @@ class IngestJob:
                     latest_state(valid_rows(poll_versions(history))))
                 changed = changed.union(refused).distinct()
         after = write(upsert_by_version(kept, updates), TARGET, OUTAGE_TABLE)
-        self.publish_dependents(before, after, changed, rows, stage,
+        self.publish_dependents(before, after, broadcast_if_small(changed), rows, stage,
                                 new if landed is None else landed.unionByName(new), unit)
         store.commit(unit)
         return True

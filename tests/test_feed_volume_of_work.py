@@ -62,3 +62,14 @@ def test_hourly_volume_needs_no_copy_of_rows_per_distinct_count(spark):
     volume = hourly_volume(log)
     assert [tuple(r)[1:] for r in volume.collect()] == [(2, 7, 1, 3)]
     assert "Expand" not in plan(volume)
+
+
+def test_rows_alone_in_their_poll_are_accepted_without_a_shuffle(spark, cleaned):
+    rows = cleaned.unionByName(cleaned.limit(1).withColumn("poll_id", F.lit(None).cast("long")))
+    rows = rows.unionByName(rows.where("poll_id IS NULL")).localCheckpoint()
+    accepted = snapshots.accepted_rows(rows, snapshots.repeated_keys(rows).localCheckpoint())
+    expected = snapshots.valid_rows(snapshots.poll_versions(rows)).select(*accepted.columns)
+    assert sorted(map(str, accepted.collect())) == sorted(map(str, expected.collect()))
+    assert accepted.count() == 4
+    single, compared = accepted._jdf.queryExecution().optimizedPlan().children().mkString("\n@").split("\n@")
+    assert "Repartition" not in single and "Repartition" in compared
