@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from gridpulse.operators import snapshots
 from gridpulse.operators.versions import VERSIONS, extend_versions
 from gridpulse.plans import feed_health
+from gridpulse.plans.ingest import IngestJob
 from gridpulse.schemas import OUTAGE_FEED, STATE_COLUMNS
+from gridpulse.sources.tables import TableStore
 from gridpulse.streaming.volume_stream import hourly_volume
 
 
@@ -73,3 +75,14 @@ def test_rows_alone_in_their_poll_are_accepted_without_a_shuffle(spark, cleaned)
     assert accepted.count() == 4
     single, compared = accepted._jdf.queryExecution().optimizedPlan().children().mkString("\n@").split("\n@")
     assert "Repartition" not in single and "Repartition" in compared
+
+
+def test_tables_that_follow_need_no_shuffle_to_find_touched_records(spark, tmp_path):
+    plans = []
+
+    class Follower(IngestJob):
+        def publish_dependents(self, before, after, changed, *rest):
+            plans.append(plan(after.join(changed, "objectid", "left_semi")))
+    blank = (None,) * len(OUTAGE_FEED["attributes"].dataType.fields)
+    Follower(TableStore(spark, str(tmp_path))).apply(spark.createDataFrame([(1, None, (7, *blank[1:]), None)], OUTAGE_FEED))
+    assert "strategy=broadcast" in plans[0]
