@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridpulse.operators.sizing import broadcast_if_small
+from gridpulse.operators.sizing import broadcast_if_small, is_small
 from gridpulse.schemas import STATE_COLUMNS
 
 ROWS_PER_PARTITION = 1_000_000
@@ -62,10 +62,13 @@ def accepted_rows(cleaned: DataFrame, several: DataFrame) -> DataFrame:
     """The same rows as ``valid_rows`` of all versions, given the ``repeated_keys``.
 
     A key's only row in a poll is accepted where it lies; just the others are shuffled and compared.
+    With too many of these for a broadcast, all rows are compared, which shuffles them once.
     """
-    keys = broadcast_if_small(several.select(F.col("poll_id").alias("_poll"), F.col("objectid").alias("_key")))
-    repeated = F.col("poll_id").eqNullSafe(F.col("_poll")) & (F.col("objectid") == F.col("_key"))
     columns = ["poll_id", *STATE_COLUMNS]
+    if not is_small(several):
+        return valid_rows(poll_versions(cleaned, partitions=key_partitions(cleaned))).select(*columns)
+    keys = F.broadcast(several.select(F.col("poll_id").alias("_poll"), F.col("objectid").alias("_key")))
+    repeated = F.col("poll_id").eqNullSafe(F.col("_poll")) & (F.col("objectid") == F.col("_key"))
     alone = cleaned.where(F.col("objectid").isNotNull()).join(keys, repeated, "left_anti")
     compared = poll_versions(cleaned.join(keys, repeated, "left_semi"), partitions=key_partitions(cleaned))
     return alone.select(*columns).unionByName(valid_rows(compared).select(*columns))

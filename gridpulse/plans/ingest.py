@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridpulse.operators.cleaning import clean_features
-from gridpulse.operators.sizing import broadcast_if_small
+from gridpulse.operators.sizing import broadcast_if_small, is_small
 from gridpulse.operators.snapshots import (accepted_rows, latest_state, poll_versions,
                                            refused_counts, repeated_keys, valid_rows)
 from gridpulse.operators.upsert import upsert_by_version
@@ -94,8 +94,12 @@ class IngestJob:
 
         before = self.target()
         newest = materialize(self.spark, stage.groupBy("objectid").agg(F.max("poll_id").alias("last_poll_id")))
-        updates = (stage.join(broadcast_if_small(newest), "objectid")
-                   .where(F.col("poll_id").eqNullSafe(F.col("last_poll_id"))).drop("poll_id"))
+        if is_small(newest):
+            updates = (stage.join(F.broadcast(newest), "objectid")
+                       .where(F.col("poll_id").eqNullSafe(F.col("last_poll_id"))).drop("poll_id"))
+        else:
+            # A join would shuffle every row; the upsert keeps one per record in each task before it shuffles.
+            updates = stage.withColumnRenamed("poll_id", "last_poll_id")
         changed, kept = newest.select("objectid"), before
         if again is not None:
             # A row that a later part of its poll contradicts gives way to the poll before.

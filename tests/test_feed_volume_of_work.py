@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridpulse.operators import snapshots
+from gridpulse.operators.upsert import upsert_by_version
 from gridpulse.operators.versions import VERSIONS, extend_versions
-from gridpulse.plans import feed_health
+from gridpulse.plans import feed_health, ingest
 from gridpulse.plans.ingest import IngestJob
 from gridpulse.schemas import OUTAGE_FEED, STATE_COLUMNS
 from gridpulse.sources.tables import TableStore
@@ -77,6 +78,16 @@ def test_rows_alone_in_their_poll_are_accepted_without_a_shuffle(spark, cleaned)
     assert "Repartition" not in single and "Repartition" in compared
 
 
+def test_many_repeated_keys_shuffle_rows_once(cleaned, monkeypatch):
+    several = snapshots.repeated_keys(cleaned).localCheckpoint()
+    expected = sorted(map(str, snapshots.accepted_rows(cleaned, several).collect()))
+    monkeypatch.setattr(snapshots, "is_small", lambda df: False, raising=False)
+    monkeypatch.setattr(snapshots, "broadcast_if_small", lambda df: df)
+    accepted = snapshots.accepted_rows(cleaned, several)
+    assert sorted(map(str, accepted.collect())) == expected
+    assert "Join" not in plan(accepted)
+
+
 def test_tables_that_follow_need_no_shuffle_to_find_touched_records(spark, tmp_path):
     plans = []
 
@@ -86,3 +97,30 @@ def test_tables_that_follow_need_no_shuffle_to_find_touched_records(spark, tmp_p
     blank = (None,) * len(OUTAGE_FEED["attributes"].dataType.fields)
     Follower(TableStore(spark, str(tmp_path))).apply(spark.createDataFrame([(1, None, (7, *blank[1:]), None)], OUTAGE_FEED))
     assert "strategy=broadcast" in plans[0]
+
+
+@pytest.fixture
+def update_plans(monkeypatch):
+    """Plans of the rows that upserts get, in jobs whose records are too many for a broadcast."""
+    plans = []
+
+    def upsert(target, updates):
+        plans.append(plan(updates))
+        return upsert_by_version(target, updates)
+    monkeypatch.setattr(ingest, "is_small", lambda df: False, raising=False)
+    monkeypatch.setattr(ingest, "broadcast_if_small", lambda df: df)
+    monkeypatch.setattr(ingest, "upsert_by_version", upsert)
+    return plans
+
+
+def feed(spark, *rows):
+    blank = (None,) * len(OUTAGE_FEED["attributes"].dataType.fields)
+    return spark.createDataFrame([(poll, None, (key, *blank[1:]), None) for poll, key in rows], OUTAGE_FEED)
+
+
+def test_newest_rows_of_many_records_need_no_join(spark, tmp_path, update_plans):
+    job = IngestJob(TableStore(spark, str(tmp_path)))
+    job.apply(feed(spark, (1, 7), (2, 7), (2, 8), (None, 8), (None, 9)))
+    job.apply(feed(spark, (3, 8), (4, 8)))
+    assert {r["objectid"]: r["last_poll_id"] for r in job.target().collect()} == {7: 2, 8: 4, 9: None}
+    assert len(update_plans) == 2 and not any("Join" in p for p in update_plans)
