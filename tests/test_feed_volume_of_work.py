@@ -10,6 +10,7 @@ from gridpulse.plans import feed_health, ingest
 from gridpulse.plans.ingest import IngestJob
 from gridpulse.schemas import OUTAGE_FEED, STATE_COLUMNS
 from gridpulse.sources.tables import TableStore
+from gridpulse.streaming.feed_stream import COUNTY_OPEN, FeedStreamJob
 from gridpulse.streaming.volume_stream import hourly_volume
 
 
@@ -124,3 +125,11 @@ def test_newest_rows_of_many_records_need_no_join(spark, tmp_path, update_plans)
     job.apply(feed(spark, (3, 8), (4, 8)))
     assert {r["objectid"]: r["last_poll_id"] for r in job.target().collect()} == {7: 2, 8: 4, 9: None}
     assert len(update_plans) == 2 and not any("Join" in p for p in update_plans)
+
+
+def test_county_counts_of_many_records_need_no_join_of_all_rows(spark, tmp_path, update_plans):
+    job = FeedStreamJob(TableStore(spark, str(tmp_path)), county_counts=True)
+    job.apply(feed(spark, (1, 7), (2, 7), (2, 8)))
+    job.apply(feed(spark, (3, 8), (3, 9), (4, 9)))
+    assert [tuple(r) for r in job.store.read(COUNTY_OPEN).collect()] == [("Unknown", 3, 0)]
+    assert len(update_plans) == 2 and not any("Join" in p for p in update_plans)
